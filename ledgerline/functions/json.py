@@ -57,6 +57,19 @@ def json_type(v: Column) -> Column:
     )
 
 
+def scalar_type(v: Column) -> Column:
+    """Type of a VARIANT as ``schema_of_variant`` reports it ('STRING', 'BIGINT', 'OBJECT<...>').
+
+    Cheaper in generated code than ``json_type``; meant for values that are
+    normally scalars, such as the fields of a business object.
+    """
+    return F.schema_of_variant(v)
+
+
+def is_container_type(t: Column) -> Column:
+    return t.startswith("OBJECT") | t.startswith("ARRAY")
+
+
 def is_number_type(t: Column) -> Column:
     return t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
 
@@ -112,7 +125,7 @@ def truthy(f: Column, t: Column | None = None) -> Column:
         .when(t == "STRING", F.try_variant_get(f, "$", "string") != "")
         .when(t == "BOOLEAN", F.try_variant_get(f, "$", "boolean"))
         .when(is_number_type(t), F.try_variant_get(f, "$", "double") != 0)
-        .when(t.isin("OBJECT", "ARRAY"), ~F.to_json(f).isin("{}", "[]"))
+        .when(is_container_type(t), ~F.to_json(f).isin("{}", "[]"))
         .otherwise(F.lit(True))
     )
 
@@ -167,7 +180,7 @@ def as_bounded_text(f: Column, width: int, t: Column | None = None) -> Column:
     spaces only, which are cut at the width.
     """
     t = json_type(f) if t is None else t
-    text = F.when(~t.isin("OBJECT", "ARRAY", "VOID"), F.try_variant_get(f, "$", "string"))
+    text = F.when(~is_container_type(t) & (t != "VOID"), F.try_variant_get(f, "$", "string"))
     fits = F.char_length(F.rtrim(text)) <= width
     return F.when(fits, F.when(F.char_length(text) > width, F.substring(text, 1, width)).otherwise(text))
 

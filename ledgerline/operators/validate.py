@@ -66,7 +66,8 @@ def _type(name: str) -> str:
 
 
 def _typed(spec: EntitySpec, name: str) -> str:
-    return f"_{spec.entity}_{name}"
+    f = next(x for x in spec.fields if x.name == name)
+    return f"_typed_{name}_{f.kind}_{f.width or f.precision or 0}"
 
 
 def _entity_error(spec: EntitySpec) -> Column:
@@ -126,18 +127,18 @@ def validate(raw: DataFrame, specs: tuple[EntitySpec, ...] = SPECS) -> DataFrame
         "_payload_is_object",
         J.is_object(data).alias("_data_is_object"),
         "_ts",
-        J.json_type(F.col("_ts")).alias("_ts_type"),
+        J.scalar_type(F.col("_ts")).alias("_ts_type"),
         *[J.get(data, f"$.{n}").alias(_raw(n)) for n in names],
     )
     # 4. JSON type of every field.
     typed_in = fields.select(
-        "*", *[J.json_type(F.col(_raw(n))).alias(_type(n)) for n in names]
+        "*", *[J.scalar_type(F.col(_raw(n))).alias(_type(n)) for n in names]
     )
-    # 5. Typed values per entity, event time and truthiness of the event time.
+    # 5. Typed values (once per distinct field rule), event time and its truthiness.
+    rules = {_typed(spec, f.name): f for spec in specs for f in spec.fields}
     typed_cols = [
-        typed_field(F.col(_raw(f.name)), f, F.col(_type(f.name))).cast(f.spark_type).alias(_typed(spec, f.name))
-        for spec in specs
-        for f in spec.fields
+        typed_field(F.col(_raw(f.name)), f, F.col(_type(f.name))).cast(f.spark_type).alias(alias)
+        for alias, f in rules.items()
     ]
     typed = typed_in.select(
         *RAW_COLUMNS,

@@ -74,6 +74,25 @@ def read_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "pipeline_watermark")
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table (a folder of Parquet files, or one Parquet file) as a stream of files."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(parent)
+
+
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 

@@ -16,6 +16,7 @@ them on the topic, and the caller must not advance its cursor.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,17 +42,17 @@ class FileTopicLog:
         self.base_paths = tuple(base_paths)
         self.partitions = partitions
 
-    def _appended(self) -> DataFrame | None:
+    def appended(self) -> DataFrame | None:
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(jpath):
             return None
-        return self.spark.read.schema(TOPIC_SCHEMA).parquet(self.path)
+        return conform(self.spark.read.parquet(self.path), TOPIC_SCHEMA)
 
     def read(self) -> DataFrame:
         frames = [conform(self.spark.read.parquet(p), TOPIC_SCHEMA) for p in self.base_paths]
-        appended = self._appended()
+        appended = self.appended()
         if appended is not None:
             frames.append(appended)
         if not frames:
@@ -97,7 +98,8 @@ class FileTopicLog:
             F.lit(now).cast("timestamp").alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
-        out.write.mode("append").parquet(f"{self.path}/{uuid.uuid4().hex}")
+        # Each publish is its own folder, named like a partition so readers discover it.
+        out.write.mode("errorifexists").parquet(f"{self.path}/append={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
         return positioned
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.plans.state import PipelineState
 from ledgerline.sources import snapshots
@@ -13,6 +12,7 @@ from ledgerline.sources.tables import RAW_SCHEMA, TOPIC_SCHEMA, conform, parquet
 
 TOPIC_WITH_APPEND = T.StructType([*TOPIC_SCHEMA.fields, T.StructField("append", T.StringType())])
 from ledgerline.streaming.landing import LandingJob
+from ledgerline.streaming.rates import start_rate_stream
 
 LANDED_COLUMNS = [
     "id",
@@ -73,5 +73,13 @@ def land_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_rows(state)
 
 
-def raw_ids_above(rows: DataFrame, floor: int) -> DataFrame:
-    return rows.where(F.col("id") > F.lit(floor))
+def landing_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final per-minute message counts of the topic stream (see ``streaming.rates``)."""
+    state = PipelineState.fresh(spark, tables_dir, "rates")
+    out = f"{state.root}/rates"
+    query = start_rate_stream(spark, topic_stream(state), out, f"{state.root}/_checkpoints/rates")
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"rate stream failed: {query.exception()}")
+    batches = [n for n in snapshots.list_dirs(spark, out) if n.startswith("batch_id=")]
+    return spark.read.parquet(f"{out}/{max(batches)}")

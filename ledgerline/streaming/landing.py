@@ -14,7 +14,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators import landing
@@ -37,14 +36,19 @@ class LandingJob:
         self.landed_path = landed_path.rstrip("/")
         self._base_max: int | None = None
 
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.landed_path}/batch_id={batch_id}"
+
     def _earlier(self, batch_id: int) -> DataFrame | None:
+        """Rows landed by earlier micro-batches of this job (never the batch being replayed)."""
         names = [n for n in snapshots.list_dirs(self.spark, self.landed_path) if n.startswith("batch_id=")]
-        if not any(int(n.split("=", 1)[1]) < batch_id for n in names):
+        paths = [f"{self.landed_path}/{n}" for n in names if int(n.split("=", 1)[1]) < batch_id]
+        if not paths:
             return None
-        landed = self.spark.read.parquet(self.landed_path)
-        return landed.where(F.col("batch_id") < batch_id).select("id", *landing.POSITION)
+        return self.spark.read.parquet(*paths).select("id", *landing.POSITION)
 
-    def process_batch(self, messages: DataFrame, batch_id: int) -> None:
+    def batch_output(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """Raw rows a micro-batch of messages adds to the raw table."""
         if self._base_max is None:
             self._base_max = landing.max_id(self.raw_base)
         known = self.raw_base
@@ -53,8 +57,10 @@ class LandingJob:
         if earlier is not None:
             known = known.unionByName(earlier)
             after = max(after, landing.max_id(earlier))
-        rows = landing.land(messages, known, after, _now())
-        rows.write.mode("overwrite").parquet(f"{self.landed_path}/batch_id={batch_id}")
+        return landing.land(messages, known, after, _now())
+
+    def process_batch(self, messages: DataFrame, batch_id: int) -> None:
+        self.batch_output(messages, batch_id).write.mode("overwrite").parquet(self.batch_path(batch_id))
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:

@@ -28,9 +28,15 @@ class StagingJob:
         self.spark = spark
         self.outcomes_path = outcomes_path.rstrip("/")
 
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.outcomes_path}/batch_id={batch_id}"
+
+    def batch_output(self, raw_batch: DataFrame, batch_id: int) -> DataFrame:
+        """Outcomes of the micro-batch's pending rows, stamped with this run's time."""
+        return staging.outcomes(pending(raw_batch), _now())
+
     def process_batch(self, raw_batch: DataFrame, batch_id: int) -> None:
-        out = staging.outcomes(pending(raw_batch), _now())
-        out.write.mode("overwrite").parquet(f"{self.outcomes_path}/batch_id={batch_id}")
+        self.batch_output(raw_batch, batch_id).write.mode("overwrite").parquet(self.batch_path(batch_id))
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:

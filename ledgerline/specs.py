@@ -86,6 +86,13 @@ class EntitySpec:
     def stage_columns(self) -> list[str]:
         return [f.name for f in self.fields] + list(STAGE_TAIL)
 
+    @property
+    def stage_ddl(self) -> str:
+        """Schema of the stage table as a DDL string."""
+        cols = [f"{f.name} {f.spark_type}" for f in self.fields]
+        cols += [f"{name} {kind}" for name, kind in zip(STAGE_TAIL, STAGE_TAIL_TYPES)]
+        return ", ".join(cols)
+
     @property
     def compared_columns(self) -> list[str]:
         """Business columns other than the id, in stage order."""
@@ -98,6 +105,7 @@ class EntitySpec:
 
 # Columns every stage table has after its business columns.
 STAGE_TAIL = ("event_timestamp", "kafka_topic", "partition_id", "kafka_offset", "loaded_at")
+STAGE_TAIL_TYPES = ("timestamp", "string", "int", "bigint", "timestamp")
 
 # Envelope constants written by the extraction jobs.
 SOURCE_SYSTEM = "CORE_BANKING"

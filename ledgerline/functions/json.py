@@ -77,13 +77,17 @@ def is_number_type(t: Column) -> Column:
 def decode(text: Column | str) -> Column:
     """Decode a payload: parse JSON text, and parse once more when the top level is a JSON string.
 
-    Gives null when the text (or the inner string) is not JSON.
+    Gives null when the text (or the inner string) is not JSON. Inside a
+    projection, prefer ``decode_parsed`` over a column that already holds
+    ``parse(text)``, so the text is parsed once.
     """
-    v = parse(text)
+    return decode_parsed(parse(text))
+
+
+def decode_parsed(v: Column) -> Column:
+    """``decode`` for a column that already holds the parsed text."""
     inner = F.try_variant_get(v, "$", "string")
-    return F.when(
-        (~is_object(v)) & (F.schema_of_variant(v) == "STRING"), parse(inner)
-    ).otherwise(v)
+    return F.when((~is_object(v)) & (F.schema_of_variant(v) == "STRING"), parse(inner)).otherwise(v)
 
 
 def value_kind(text: Column | str) -> Column:

@@ -24,11 +24,15 @@ def to_raw(messages: DataFrame, now=None) -> DataFrame:
     as text (strings as they are, numbers as their JSON text), else both null.
     Text is kept whole.
     """
-    payload = F.col("value").cast("string")
-    v = J.decode(payload)
-    env = F.when(J.is_object(v), v)
     received = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
-    return messages.select(
+    decoded = (
+        messages.withColumn("_payload", F.col("value").cast("string"))
+        .withColumn("_p", J.parse(F.col("_payload")))
+        .withColumn("_d", J.decode_parsed(F.col("_p")))
+    )
+    payload = F.col("_payload")
+    env = F.when(J.is_object(F.col("_d")), F.col("_d"))
+    return decoded.select(
         J.as_text(J.get(env, "$.event_id")).alias("event_id"),
         J.as_text(J.get(env, "$.event_type")).alias("event_type"),
         payload.alias("payload"),

@@ -97,8 +97,10 @@ def stage_lineage_check(raw: DataFrame, stages: dict[str, DataFrame]) -> DataFra
 def out_of_order_overwrites(raw: DataFrame) -> DataFrame:
     """Ids whose staged event (highest raw id) carries an older event time than another
     processed event of the same id."""
-    processed = raw.where(F.col("processing_status") == "PROCESSED").select(
-        "id", entity_of(F.col("event_type")).alias("entity"), J.decode("payload").alias("_v")
+    processed = (
+        raw.where(F.col("processing_status") == "PROCESSED")
+        .select("id", entity_of(F.col("event_type")).alias("entity"), J.parse("payload").alias("_p"))
+        .select("id", "entity", J.decode_parsed(F.col("_p")).alias("_v"))
     )
     business_id = None
     for spec in SPECS:
@@ -111,14 +113,17 @@ def out_of_order_overwrites(raw: DataFrame) -> DataFrame:
         business_id.alias("bid"),
         F.col("id").alias("raw_id"),
         J.as_instant(J.get(F.col("_v"), "$.event_timestamp")).alias("ts"),
-    ).where(F.col("bid").isNotNull())
+    )
     # When the winner's time is older than the newest time of the id, that newest time
     # necessarily belongs to another event: one aggregation answers both questions.
+    # Events without a usable id form one group, dropped through an aggregate flag so
+    # that the decoding is not pushed into a filter below the aggregation.
     per_id = events.groupBy("entity", "bid").agg(
         F.max_by(F.struct("raw_id", "ts"), "raw_id").alias("winner"),
         F.max("ts").alias("newest"),
+        F.max(F.col("bid").isNull()).alias("_no_id"),
     )
-    return per_id.where(F.col("winner.ts") < F.col("newest")).select(
+    return per_id.where(~F.col("_no_id") & (F.col("winner.ts") < F.col("newest"))).select(
         "entity",
         F.col("bid").alias("id"),
         F.col("winner.raw_id").alias("winner_raw_id"),

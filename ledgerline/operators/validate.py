@@ -111,7 +111,9 @@ def validate(raw: DataFrame, specs: tuple[EntitySpec, ...] = SPECS) -> DataFrame
     event_id, event_type = F.col("event_id"), F.col("event_type")
 
     # 1. Parse the payload (twice when it is an encoded JSON string).
-    parsed = raw.select(*RAW_COLUMNS, J.decode("payload").alias("_v"))
+    parsed = raw.select(*RAW_COLUMNS, J.parse("payload").alias("_p")).select(
+        *RAW_COLUMNS, J.decode_parsed(F.col("_p")).alias("_v")
+    )
     # 2. Envelope parts.
     v = F.col("_v")
     parts = parsed.select(

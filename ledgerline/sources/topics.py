@@ -22,6 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.sources import snapshots
 from ledgerline.sources.tables import TOPIC_SCHEMA, conform
 
 
@@ -43,12 +44,11 @@ class FileTopicLog:
         self.partitions = partitions
 
     def appended(self) -> DataFrame | None:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(jpath):
+        """Messages published to this log (not those of the base logs), or None."""
+        dirs = [d for d in snapshots.list_dirs(self.spark, self.path) if d.startswith("append=")]
+        if not dirs:
             return None
-        return conform(self.spark.read.parquet(self.path), TOPIC_SCHEMA)
+        return conform(self.spark.read.parquet(*[f"{self.path}/{d}" for d in dirs]), TOPIC_SCHEMA)
 
     def read(self) -> DataFrame:
         frames = [conform(self.spark.read.parquet(p), TOPIC_SCHEMA) for p in self.base_paths]
@@ -69,25 +69,42 @@ class FileTopicLog:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(self.path)
 
+    @property
+    def offsets_path(self) -> str:
+        return f"{self.path}/_offsets"
+
+    def next_offsets(self) -> DataFrame:
+        """Next free offset per topic partition: one row per partition.
+
+        Every publish records the offsets it reached in a small side table, so
+        the log itself is scanned (offset columns only) just once, on the first
+        publish to a log that already holds messages.
+        """
+        latest = snapshots.latest(self.spark, self.offsets_path)
+        if latest is not None:
+            return self.spark.read.parquet(latest)
+        return self.read().groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+
     def publish(self, messages: DataFrame, now) -> DataFrame:
         """Append messages (topic, key, event_id, value) and return them with their positions.
 
         Partition = hash of the key modulo the partition count. Offset = the
         partition's next offset plus the event id's distance from the run's
-        smallest id: unique, and increasing with the id inside a partition. The
-        per-partition offset table is bounded by the partition count.
+        smallest id: unique, and increasing with the id inside a partition, so
+        one key's events keep their id order. The per-partition offset table is
+        bounded by the partition count.
         """
         part = F.pmod(F.xxhash64(F.col("key")), F.lit(self.partitions)).cast("int")
         keyed = messages.withColumn("partition", part)
-        existing = self.read()
-        next_offsets = existing.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_base"))
         min_id = keyed.agg(F.min("event_id")).collect()[0][0]
         if min_id is None:
             return keyed.withColumn("offset", F.lit(None).cast("bigint"))
+        known = [tuple(r) for r in self.next_offsets().collect()]
+        bases = self.spark.createDataFrame(known, "topic string, partition int, next_offset bigint")
         positioned = (
-            keyed.join(F.broadcast(next_offsets), ["topic", "partition"], "left")
-            .withColumn("offset", F.coalesce("_base", F.lit(0)) + (F.col("event_id") - F.lit(min_id)))
-            .drop("_base")
+            keyed.join(F.broadcast(bases), ["topic", "partition"], "left")
+            .withColumn("offset", F.coalesce("next_offset", F.lit(0)) + (F.col("event_id") - F.lit(min_id)))
+            .drop("next_offset")
         )
         out = positioned.select(
             F.col("key").cast("binary").alias("key"),
@@ -99,7 +116,20 @@ class FileTopicLog:
             F.lit(0).alias("timestampType"),
         )
         # Each publish is its own folder, named like a partition so readers discover it.
-        out.write.mode("errorifexists").parquet(f"{self.path}/append={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+        target = f"{self.path}/append={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        out.write.mode("errorifexists").parquet(target)
+        reached = self.spark.read.parquet(target).groupBy("topic", "partition").agg(
+            (F.max("offset") + 1).alias("next_offset")
+        )
+        merged = {(t, p): o for t, p, o in known}
+        for t, p, o in reached.collect():
+            merged[(t, p)] = max(o, merged.get((t, p), 0))
+        snapshots.write(
+            self.spark.createDataFrame(
+                [(t, p, o) for (t, p), o in merged.items()], "topic string, partition int, next_offset bigint"
+            ).coalesce(1),
+            self.offsets_path,
+        )
         return positioned
 
 

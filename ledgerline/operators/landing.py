@@ -15,6 +15,9 @@ from ledgerline.functions import json as J
 
 POSITION = ["kafka_topic", "partition_id", "kafka_offset"]
 
+# Largest number of per-partition offset ranges put into one filter.
+MAX_RANGE_TERMS = 256
+
 
 def to_raw(messages: DataFrame, now=None) -> DataFrame:
     """Raw rows from topic messages: payload text, lifted header, position, status NEW.
@@ -49,18 +52,29 @@ def to_raw(messages: DataFrame, now=None) -> DataFrame:
 def unseen(messages: DataFrame, raw: DataFrame) -> DataFrame:
     """Messages whose position is not in ``raw``, one copy per position.
 
-    The raw side is cut to the batch's offset range first, so Parquet statistics
-    skip most of a large raw table. Raw rows with a null position match nothing.
+    The raw side is cut to the offset range the batch covers in each topic
+    partition (one small row per partition reaches the driver), so Parquet
+    statistics skip most of a large raw table whose files are sorted by
+    position. Raw rows with a null position match nothing.
     """
     batch = messages.dropDuplicates(["topic", "partition", "offset"])
-    lo_hi = batch.agg(F.min("offset"), F.max("offset")).collect()[0]
-    if lo_hi[0] is None:
+    ranges = batch.groupBy("topic", "partition").agg(F.min("offset"), F.max("offset")).collect()
+    if not ranges:
         return batch
-    landed = raw.where(
-        F.col("kafka_offset").between(lo_hi[0], lo_hi[1])
-        & F.col("kafka_topic").isNotNull()
-        & F.col("partition_id").isNotNull()
-    ).select(
+    if len(ranges) > MAX_RANGE_TERMS:
+        # Very many partitions: one range per topic keeps the filter expression small.
+        per_topic: dict[str, tuple[int, int]] = {}
+        for topic, _, lo, hi in ranges:
+            old = per_topic.get(topic, (lo, hi))
+            per_topic[topic] = (min(old[0], lo), max(old[1], hi))
+        ranges = [(t, None, lo, hi) for t, (lo, hi) in per_topic.items()]
+    in_batch_ranges = None
+    for topic, partition, lo, hi in ranges:
+        cond = (F.col("kafka_topic") == topic) & F.col("kafka_offset").between(lo, hi)
+        if partition is not None:
+            cond = cond & (F.col("partition_id") == partition)
+        in_batch_ranges = cond if in_batch_ranges is None else in_batch_ranges | cond
+    landed = raw.where(in_batch_ranges).select(
         F.col("kafka_topic").alias("topic"),
         F.col("partition_id").alias("partition"),
         F.col("kafka_offset").alias("offset"),
@@ -92,7 +106,8 @@ def assign_ids(rows: DataFrame, after: int) -> DataFrame:
 def land(messages: DataFrame, raw: DataFrame, after: int, now=None) -> DataFrame:
     """Raw rows to append for a batch of topic messages (columns of the raw table)."""
     rows = assign_ids(to_raw(unseen(messages, raw), now), after)
-    return rows.select(
+    # Sorted by position inside each file, so later duplicate checks can skip row groups.
+    return rows.sortWithinPartitions(*POSITION).select(
         "id",
         "event_id",
         "event_type",

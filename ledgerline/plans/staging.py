@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +79,7 @@ def stage_credit_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_upsert(spark, tables_dir, CREDIT)
 
 
-def claim_batch(state: PipelineState, size: int = CLAIM_SIZE, label: str = "claim") -> DataFrame:
+def claim_batch(state: PipelineState, size: int = CLAIM_SIZE, label: str | None = None) -> DataFrame:
     """One scheduled run: the ``size`` oldest pending events are validated and staged.
 
     Their outcomes are written as one batch of the outcome log; the stage
@@ -86,7 +87,7 @@ def claim_batch(state: PipelineState, size: int = CLAIM_SIZE, label: str = "clai
     """
     batch = pending(state.raw_current(), limit=size)
     out = staging.outcomes(batch, _now())
-    path = f"{state.outcomes_path}/batch_id={label}"
+    path = f"{state.outcomes_path}/batch_id={label or f'claim{time.time_ns():020d}'}"
     out.write.mode("overwrite").parquet(path)
     state.write_stages()
     return state.spark.read.parquet(path)

@@ -103,19 +103,41 @@ class PipelineState:
     def stage_base(self, spec: EntitySpec) -> DataFrame:
         return read_table(self.spark, self.tables_dir, spec.stage_name).select(*spec.stage_columns)
 
-    def stage(self, spec: EntitySpec) -> DataFrame:
-        """The stage table: newest written snapshot, else the initial table with outcomes applied."""
+    def outcome_batches(self) -> list[str]:
+        return [d for d in snapshots.list_dirs(self.spark, self.outcomes_path) if d.startswith("batch_id=")]
+
+    def _stage_parts(self, spec: EntitySpec) -> tuple[DataFrame, list[str], list[str]]:
+        """(newest stage snapshot or initial table, batches it covers, batches still to apply)."""
         path = snapshots.latest(self.spark, f"{self.root}/{spec.stage_name}")
-        if path is not None:
-            return self.spark.read.parquet(path)
-        o = self.outcomes()
-        return self.stage_base(spec) if o is None else staging.apply(self.stage_base(spec), o, spec)
+        if path is None:
+            base, done = self.stage_base(spec), set()
+        else:
+            base, done = self.spark.read.parquet(path), snapshots.covered(self.spark, path)
+        batches = self.outcome_batches()
+        return base, sorted(done), [b for b in batches if b not in done]
+
+    def _apply(self, base: DataFrame, spec: EntitySpec, batches: list[str]) -> DataFrame:
+        if not batches:
+            return base
+        log = self.spark.read.parquet(*[f"{self.outcomes_path}/{b}" for b in batches])
+        return staging.apply(base, log, spec)
+
+    def stage(self, spec: EntitySpec) -> DataFrame:
+        """The current stage table: the newest snapshot with the outcome batches it lacks applied."""
+        base, _, todo = self._stage_parts(spec)
+        return self._apply(base, spec, todo)
 
     def write_stages(self, specs: tuple[EntitySpec, ...] = SPECS) -> dict[str, str]:
-        """Write a snapshot of every stage table: initial rows with all outcomes applied."""
-        o = self.outcomes()
+        """Compact: write a new snapshot of every stage table that has outcome batches to apply.
+
+        Only the previous snapshot and the batches it lacks are read, so the work
+        does not grow with the length of the outcome log.
+        """
         paths = {}
         for spec in specs:
-            table = self.stage_base(spec) if o is None else staging.apply(self.stage_base(spec), o, spec)
-            paths[spec.entity] = snapshots.write(table, f"{self.root}/{spec.stage_name}")
+            base, done, todo = self._stage_parts(spec)
+            if not todo and snapshots.latest(self.spark, f"{self.root}/{spec.stage_name}") is not None:
+                continue
+            table = self._apply(base, spec, todo)
+            paths[spec.entity] = snapshots.write(table, f"{self.root}/{spec.stage_name}", covers=done + todo)
         return paths

@@ -39,13 +39,34 @@ def latest(spark: SparkSession, base: str) -> str | None:
     return None
 
 
-def write(df: DataFrame, base: str) -> str:
-    """Write ``df`` as a new snapshot below ``base`` and return its path."""
-    path = f"{base.rstrip('/')}/snapshot={time.time_ns():020d}"
+def write(df: DataFrame, base: str, covers: list[str] | None = None) -> str:
+    """Write ``df`` as a new snapshot below ``base`` and return its path.
+
+    ``covers`` names the input batches the snapshot already includes. The list is
+    written first, under the snapshot's own stamp, so that a committed snapshot
+    always has it.
+    """
+    stamp = f"{time.time_ns():020d}"
+    base = base.rstrip("/")
+    if covers is not None:
+        spark = df.sparkSession
+        spark.createDataFrame([(c,) for c in covers], "batch string").coalesce(1).write.mode(
+            "errorifexists"
+        ).parquet(f"{base}/covers={stamp}")
+    path = f"{base}/snapshot={stamp}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def covered(spark: SparkSession, snapshot_path: str) -> set[str]:
+    """Input batches a snapshot includes (empty when it records none)."""
+    base, name = snapshot_path.rstrip("/").rsplit("/", 1)
+    path = f"{base}/covers={name.split('=', 1)[1]}"
+    if not exists(spark, path):
+        return set()
+    return {r[0] for r in spark.read.parquet(path).collect()}
+
+
 def read_latest(spark: SparkSession, base: str, initial: str | None = None) -> DataFrame:
     """The newest snapshot below ``base``; ``initial`` (a table path) when none exists yet."""
     path = latest(spark, base)

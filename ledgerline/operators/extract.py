@@ -52,6 +52,7 @@ class ExtractBounds:
     published: int
     previous_watermark: int
     max_id: int | None
+    min_id: int | None = None
 
     @property
     def new_watermark(self) -> int:
@@ -59,13 +60,18 @@ class ExtractBounds:
 
 
 def bounds(source: DataFrame, spec: EntitySpec, last_id: int) -> ExtractBounds:
-    """Count and highest id of the rows above the cursor (one small aggregate)."""
+    """Count, highest and lowest id of the rows above the cursor (one small aggregate)."""
     row = (
         source.where(F.col(spec.id_column) > F.lit(last_id))
-        .agg(F.count(F.lit(1)).alias("n"), F.max(spec.id_column).alias("m"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max(spec.id_column).alias("m"), F.min(spec.id_column).alias("lo"))
         .collect()[0]
     )
-    return ExtractBounds(int(row["n"]), last_id, None if row["m"] is None else int(row["m"]))
+    return ExtractBounds(
+        int(row["n"]),
+        last_id,
+        None if row["m"] is None else int(row["m"]),
+        None if row["lo"] is None else int(row["lo"]),
+    )
 
 
 def envelopes(rows: DataFrame, spec: EntitySpec) -> DataFrame:

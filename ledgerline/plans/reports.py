@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import contracts, extract, monitoring, topics
+from ledgerline.operators.layout import spread
 from ledgerline.operators.staging import summary
 from ledgerline.operators.validate import error_kind, pending, validate
 from ledgerline.session import configure
@@ -29,6 +30,11 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic_log(spark, tables_dir)
 
 
+def _decoding_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic log for reports that decode every value: spread over all cores first."""
+    return spread(_log(spark, tables_dir))
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -99,7 +105,7 @@ def stage_lineage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def out_of_order_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return monitoring.out_of_order_overwrites(read_raw(spark, tables_dir))
+    return monitoring.out_of_order_overwrites(spread(read_raw(spark, tables_dir)))
 
 
 def reconcile(spark: SparkSession, tables_dir: str, spec: EntitySpec) -> DataFrame:
@@ -128,13 +134,13 @@ def reconcile_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_pending_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entity and first error of every pending raw event."""
     configure(spark)
-    return validate(pending(read_raw(spark, tables_dir))).select("id", "entity", "error_message")
+    return validate(spread(pending(read_raw(spark, tables_dir)))).select("id", "entity", "error_message")
 
 
 def validation_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failing pending events per topic and kind of error (the message up to its first ': ')."""
     configure(spark)
-    checked = validate(pending(read_raw(spark, tables_dir)))
+    checked = validate(spread(pending(read_raw(spark, tables_dir))))
     # Count per exact message first; the kind is derived from the few distinct messages.
     # Valid events are dropped by a filter on an aggregate value: a filter on the message
     # itself would be pushed below the aggregates and repeat the whole validation in it.
@@ -148,14 +154,14 @@ def validation_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staging_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """processed, errors, total of one staging run over all pending events."""
     configure(spark)
-    return summary(validate(pending(read_raw(spark, tables_dir))))
+    return summary(validate(spread(pending(read_raw(spark, tables_dir)))))
 
 
 # Topic log ---------------------------------------------------------------------------------
 
 
 def decode_topic_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topics.decode_envelopes(_log(spark, tables_dir))
+    return topics.decode_envelopes(_decoding_log(spark, tables_dir))
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +173,7 @@ def redelivered_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def republished_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topics.republished_events(_log(spark, tables_dir))
+    return topics.republished_events(_decoding_log(spark, tables_dir))
 
 
 def partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,19 +194,19 @@ def distinct_keys_per_day_approx(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def ingest_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topics.ingest_latency_quantiles(_log(spark, tables_dir))
+    return topics.ingest_latency_quantiles(_decoding_log(spark, tables_dir))
 
 
 def cross_topic_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topics.cross_topic_events(_log(spark, tables_dir))
+    return topics.cross_topic_events(_decoding_log(spark, tables_dir))
 
 
 def message_key_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topics.message_key_mismatch(_log(spark, tables_dir))
+    return topics.message_key_mismatch(_decoding_log(spark, tables_dir))
 
 
 def payload_extra_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topics.payload_extra_fields(_log(spark, tables_dir))
+    return topics.payload_extra_fields(_decoding_log(spark, tables_dir))
 
 
 # Cursors -----------------------------------------------------------------------------------
@@ -255,7 +261,7 @@ def extract_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unpublished_below_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source rows at or below the cursor whose id no message on their topic carries."""
     configure(spark)
-    carried = topics.carried_ids(read_topic_log(spark, tables_dir)).select("topic", "event_id").distinct()
+    carried = topics.carried_ids(_decoding_log(spark, tables_dir)).select("topic", "event_id").distinct()
     frames = []
     for spec, w in zip(SPECS, _cursors(spark, tables_dir).values()):
         if w is None:
@@ -285,7 +291,7 @@ def watermark_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.col("last_processed_id").alias("watermark"),
         )
     )
-    ids = topics.carried_ids(read_topic_log(spark, tables_dir)).select("topic", "event_id").distinct()
+    ids = topics.carried_ids(_decoding_log(spark, tables_dir)).select("topic", "event_id").distinct()
     # The control table has one row per source, so joining it to the ids is a broadcast of a handful of rows.
     per_topic = (
         ids.join(F.broadcast(cursors), "topic")

@@ -9,6 +9,7 @@ derived from the initial table plus what the run folder holds.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,13 +132,17 @@ class PipelineState:
         """Compact: write a new snapshot of every stage table that has outcome batches to apply.
 
         Only the previous snapshot and the batches it lacks are read, so the work
-        does not grow with the length of the outcome log.
+        does not grow with the length of the outcome log. The tables are
+        independent and are written concurrently.
         """
-        paths = {}
-        for spec in specs:
+
+        def compact(spec: EntitySpec) -> str | None:
             base, done, todo = self._stage_parts(spec)
             if not todo and snapshots.latest(self.spark, f"{self.root}/{spec.stage_name}") is not None:
-                continue
+                return None
             table = self._apply(base, spec, todo)
-            paths[spec.entity] = snapshots.write(table, f"{self.root}/{spec.stage_name}", covers=done + todo)
-        return paths
+            return snapshots.write(table, f"{self.root}/{spec.stage_name}", covers=done + todo)
+
+        with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+            written = dict(zip([s.entity for s in specs], pool.map(compact, specs)))
+        return {k: v for k, v in written.items() if v is not None}

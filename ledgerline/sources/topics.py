@@ -19,7 +19,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sources import snapshots
@@ -69,42 +69,50 @@ class FileTopicLog:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(self.path)
 
-    @property
-    def offsets_path(self) -> str:
-        return f"{self.path}/_offsets"
+    def offsets_path(self, topic: str) -> str:
+        return f"{self.path}/_offsets/topic={topic}"
 
-    def next_offsets(self) -> DataFrame:
-        """Next free offset per topic partition: one row per partition.
+    def next_offsets(self, topic: str) -> dict[int, int]:
+        """Next free offset of each partition of ``topic`` (bounded by the partition count).
 
-        Every publish records the offsets it reached in a small side table, so
-        the log itself is scanned (offset columns only) just once, on the first
-        publish to a log that already holds messages.
+        Every publish records the offsets it reached in a small side table per
+        topic, so the log itself is scanned (offset columns of one topic only)
+        just once, on the first publish to a topic that already holds messages.
+        Publishes to different topics never touch the same side table.
         """
-        latest = snapshots.latest(self.spark, self.offsets_path)
+        latest = snapshots.latest(self.spark, self.offsets_path(topic))
         if latest is not None:
-            return self.spark.read.parquet(latest)
-        return self.read().groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-
-    def publish(self, messages: DataFrame, now) -> DataFrame:
-        """Append messages (topic, key, event_id, value) and return them with their positions.
+            rows = self.spark.read.parquet(latest).collect()
+        else:
+            rows = (
+                self.read()
+                .where(F.col("topic") == topic)
+                .groupBy("partition")
+                .agg((F.max("offset") + 1).alias("next_offset"))
+                .collect()
+            )
+        return {int(r["partition"]): int(r["next_offset"]) for r in rows}
+
+    def publish(self, messages: DataFrame, now, topic: str, min_id: int | None = None) -> DataFrame:
+        """Append messages (topic, key, event_id, value) of one topic; return them with their positions.
 
         Partition = hash of the key modulo the partition count. Offset = the
         partition's next offset plus the event id's distance from the run's
         smallest id: unique, and increasing with the id inside a partition, so
-        one key's events keep their id order. The per-partition offset table is
-        bounded by the partition count.
+        one key's events keep their id order. The offsets reached are observed
+        while the messages are written, with no extra pass over them.
         """
-        part = F.pmod(F.xxhash64(F.col("key")), F.lit(self.partitions)).cast("int")
-        keyed = messages.withColumn("partition", part)
-        min_id = keyed.agg(F.min("event_id")).collect()[0][0]
         if min_id is None:
-            return keyed.withColumn("offset", F.lit(None).cast("bigint"))
-        known = [tuple(r) for r in self.next_offsets().collect()]
-        bases = self.spark.createDataFrame(known, "topic string, partition int, next_offset bigint")
-        positioned = (
-            keyed.join(F.broadcast(bases), ["topic", "partition"], "left")
-            .withColumn("offset", F.coalesce("next_offset", F.lit(0)) + (F.col("event_id") - F.lit(min_id)))
-            .drop("next_offset")
+            min_id = messages.agg(F.min("event_id")).collect()[0][0]
+            if min_id is None:
+                return messages
+        part = F.pmod(F.xxhash64(F.col("key")), F.lit(self.partitions)).cast("int")
+        known = self.next_offsets(topic)
+        base = F.lit(0).cast("bigint")
+        for p, o in known.items():
+            base = F.when(F.col("partition") == p, F.lit(o)).otherwise(base)
+        positioned = messages.withColumn("partition", part).withColumn(
+            "offset", base + (F.col("event_id") - F.lit(min_id))
         )
         out = positioned.select(
             F.col("key").cast("binary").alias("key"),
@@ -115,20 +123,22 @@ class FileTopicLog:
             F.lit(now).cast("timestamp").alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
+        reached = Observation(f"offsets-{uuid.uuid4().hex}")
+        observed = out.observe(
+            reached,
+            *[F.max(F.when(F.col("partition") == p, F.col("offset"))).alias(f"p{p}") for p in range(self.partitions)],
+        )
         # Each publish is its own folder, named like a partition so readers discover it.
         target = f"{self.path}/append={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        out.write.mode("errorifexists").parquet(target)
-        reached = self.spark.read.parquet(target).groupBy("topic", "partition").agg(
-            (F.max("offset") + 1).alias("next_offset")
-        )
-        merged = {(t, p): o for t, p, o in known}
-        for t, p, o in reached.collect():
-            merged[(t, p)] = max(o, merged.get((t, p), 0))
+        observed.write.mode("errorifexists").parquet(target)
+        merged = dict(known)
+        for p in range(self.partitions):
+            top = reached.get.get(f"p{p}")
+            if top is not None:
+                merged[p] = max(int(top) + 1, merged.get(p, 0))
         snapshots.write(
-            self.spark.createDataFrame(
-                [(t, p, o) for (t, p), o in merged.items()], "topic string, partition int, next_offset bigint"
-            ).coalesce(1),
-            self.offsets_path,
+            self.spark.createDataFrame(list(merged.items()), "partition int, next_offset bigint").coalesce(1),
+            self.offsets_path(topic),
         )
         return positioned
 
@@ -161,7 +171,7 @@ class KafkaTopicLog:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return reader.load()
 
-    def publish(self, messages: DataFrame, now) -> DataFrame:
+    def publish(self, messages: DataFrame, now, topic: str | None = None, min_id: int | None = None) -> DataFrame:
         """Write keyed messages; the job fails unless every record is acknowledged by all replicas.
 
         Rows are clustered by key and sorted by id inside each task, so the

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators import staging
+from ledgerline.operators.layout import spread
 from ledgerline.operators.validate import pending
 
 
@@ -33,7 +34,7 @@ class StagingJob:
 
     def batch_output(self, raw_batch: DataFrame, batch_id: int) -> DataFrame:
         """Outcomes of the micro-batch's pending rows, stamped with this run's time."""
-        return staging.outcomes(pending(raw_batch), _now())
+        return staging.outcomes(spread(pending(raw_batch)), _now())
 
     def process_batch(self, raw_batch: DataFrame, batch_id: int) -> None:
         self.batch_output(raw_batch, batch_id).write.mode("overwrite").parquet(self.batch_path(batch_id))

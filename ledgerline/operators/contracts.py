@@ -149,3 +149,19 @@ def with_defaults(inserts: DataFrame, spec: EntitySpec, now) -> DataFrame:
         defaults[spec.date_column] = F.to_date(now_col)
     missing = {c: v for c, v in defaults.items() if c not in inserts.columns}
     return inserts.withColumns(missing) if missing else inserts
+
+
+def with_table_defaults(rows: DataFrame, table: str, now) -> DataFrame:
+    """Declared defaults of the raw and control tables, for inserts that omit them.
+
+    raw_events: processing_status 'NEW' and received_at = now.
+    pipeline_watermark: last_processed_id 0 and updated_at = now.
+    Only absent columns take a default; explicit nulls stay null.
+    """
+    now_col = F.lit(now).cast("timestamp")
+    defaults = {
+        "raw_events": {"processing_status": F.lit("NEW"), "received_at": now_col},
+        "pipeline_watermark": {"last_processed_id": F.lit(0).cast("bigint"), "updated_at": now_col},
+    }[table]
+    missing = {c: v for c, v in defaults.items() if c not in rows.columns}
+    return rows.withColumns(missing) if missing else rows

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,8 +118,7 @@ def drain(state: PipelineState, size: int = CLAIM_SIZE) -> DataFrame:
         .parquet(work_path)
     )
     work = spark.read.parquet(work_path)
-    runs = [r["run"] for r in work.select("run").distinct().orderBy("run").collect()]
-    for run in runs:
+    for run in range(1, math.ceil(work.count() / size) + 1):
         out = staging.outcomes(work.where(F.col("run") == run).drop("run"), _now())
         out.write.mode("overwrite").parquet(f"{state.outcomes_path}/batch_id=drain{run:09d}")
     state.write_stages()

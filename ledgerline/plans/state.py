@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import staging
+from ledgerline.operators import extract, staging
 from ledgerline.session import configure, new_run_dir
 from ledgerline.sources import snapshots
 from ledgerline.sources.tables import RAW_SCHEMA, WATERMARK_SCHEMA, conform, read_table, table_path
@@ -28,6 +28,8 @@ class PipelineState:
     tables_dir: str
     root: str
     topic_partitions: int = 6
+    # Optional reader of the source tables (for instance a JdbcSource); Parquet files otherwise.
+    source_reader: object = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, tables_dir: str, label: str) -> "PipelineState":
@@ -38,8 +40,16 @@ class PipelineState:
     # Sources and control table -----------------------------------------------------------
 
     def source(self, spec: EntitySpec) -> DataFrame:
+        if self.source_reader is not None:
+            return self.source_reader.table(spec)
         return read_table(self.spark, self.tables_dir, spec.source_name)
 
+    def source_rows_above(self, spec: EntitySpec, bounds) -> DataFrame:
+        """Source rows a run publishes: ``previous_watermark < id <= max_id``."""
+        if self.source_reader is not None:
+            return self.source_reader.rows_above(spec, bounds)
+        return extract.extract(self.source(spec), spec, bounds.previous_watermark, bounds.max_id)
+
     def watermarks(self) -> DataFrame:
         return conform(
             snapshots.read_latest(

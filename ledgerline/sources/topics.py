@@ -26,6 +26,14 @@ from ledgerline.sources import snapshots
 from ledgerline.sources.tables import TOPIC_SCHEMA, conform
 
 
+def merge_messages(*streams: DataFrame) -> DataFrame:
+    """Bag union of several message streams or batches (for instance one per topic)."""
+    out = streams[0]
+    for s in streams[1:]:
+        out = out.unionByName(s)
+    return out
+
+
 class PublishError(RuntimeError):
     """Publishing did not complete; some messages may have been written."""
 
@@ -171,22 +179,35 @@ class KafkaTopicLog:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return reader.load()
 
-    def publish(self, messages: DataFrame, now, topic: str | None = None, min_id: int | None = None) -> DataFrame:
+    def publish(self, messages: DataFrame, now, topic: str | None = None, min_id: int | None = None,
+                max_rows_per_wave: int = 5_000_000) -> DataFrame:
         """Write keyed messages; the job fails unless every record is acknowledged by all replicas.
 
-        Rows are clustered by key and sorted by id inside each task, so the
-        single producer of a key sends its events in id order.
+        One key's events must leave one producer in id order, so rows are
+        clustered by key and sorted by id inside each task. A hot key would then
+        put all its events in one task; the id range is therefore written in
+        consecutive waves of at most ``max_rows_per_wave`` rows, each wave
+        acknowledged before the next starts, which keeps the order across waves
+        and bounds the largest task.
         """
-        (
-            messages.repartition("key")
-            .sortWithinPartitions("key", "event_id")
-            .select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
-            .write.format("kafka")
-            .options(**self.options)
-            .option("kafka.acks", "all")
-            .option("kafka.enable.idempotence", "true")
-            .option("kafka.retries", "5")
-            .option("kafka.max.in.flight.requests.per.connection", "5")
-            .save()
-        )
+        stats = messages.agg(F.count(F.lit(1)), F.min("event_id"), F.max("event_id")).collect()[0]
+        n, lo, hi = stats[0], stats[1], stats[2]
+        if not n:
+            return messages
+        waves = max(1, -(-n // max_rows_per_wave))
+        width = -(-(hi - lo + 1) // waves)
+        for start in range(lo, hi + 1, width):
+            wave = messages.where(F.col("event_id").between(start, start + width - 1))
+            (
+                wave.repartition("key")
+                .sortWithinPartitions("key", "event_id")
+                .select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+                .write.format("kafka")
+                .options(**self.options)
+                .option("kafka.acks", "all")
+                .option("kafka.enable.idempotence", "true")
+                .option("kafka.retries", "5")
+                .option("kafka.max.in.flight.requests.per.connection", "5")
+                .save()
+            )
         return messages

@@ -1,0 +1,49 @@
+"""Extraction straight from a database over JDBC, against an embedded in-memory Derby database."""
+
+import uuid
+
+from pyspark.sql import functions as F
+
+from ledgerline.operators import extract
+from ledgerline.plans.extraction import run_extraction
+from ledgerline.plans.state import PipelineState
+from ledgerline.sources.jdbc import JdbcSource
+from ledgerline.sources.tables import read_table, read_watermarks
+from ledgerline.specs import SPECS
+from tests.helpers import tables_dir
+
+DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def test_extraction_from_jdbc_equals_extraction_from_files(spark):
+    folder = tables_dir("sf0.001")
+    url = f"jdbc:derby:memory:core{uuid.uuid4().hex[:8]};create=true"
+    for spec in SPECS:
+        src = read_table(spark, folder, spec.source_name)
+        # Spark stores strings in Derby as CLOB, which reads back as text.
+        src.write.format("jdbc").option("url", url).option("dbtable", spec.source_name.upper()).options(**DRIVER).save()
+    source = JdbcSource(spark, url, DRIVER, num_partitions=4, table_name=lambda s: s.source_name.upper())
+    via_jdbc = PipelineState.fresh(spark, folder, "test-jdbc")
+    via_jdbc.source_reader = source
+    via_files = PipelineState.fresh(spark, folder, "test-files")
+    a = {r["source_table"]: tuple(r) for r in run_extraction(via_jdbc).collect()}
+    b = {r["source_table"]: tuple(r) for r in run_extraction(via_files).collect()}
+    assert a == b
+    cols = ["topic", "partition", "offset", "key", "value"]
+    ja, jb = via_jdbc.topic_log().appended().select(cols), via_files.topic_log().appended().select(cols)
+    assert ja.count() == jb.count() and ja.exceptAll(jb).count() == 0
+
+
+def test_partitioned_read_is_filtered_by_the_cursor(spark):
+    folder = tables_dir("sf0.001")
+    url = f"jdbc:derby:memory:core{uuid.uuid4().hex[:8]};create=true"
+    spec = SPECS[0]
+    src = read_table(spark, folder, spec.source_name)
+    src.write.format("jdbc").option("url", url).option("dbtable", "T").options(**DRIVER).save()
+    source = JdbcSource(spark, url, DRIVER, num_partitions=3, table_name=lambda s: "T")
+    w = extract.last_processed_id(read_watermarks(spark, folder), spec)
+    bounds = extract.bounds(source.table(spec), spec, w)
+    rows = source.rows_above(spec, bounds)
+    assert rows.rdd.getNumPartitions() == 3
+    expected = src.where(F.col(spec.id_column) > w)
+    assert rows.count() == expected.count() == bounds.published

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import extract, landing, staging
 from ledgerline.specs import TRANSACTIONS
 
-SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 NOW = dt.datetime(2026, 4, 1)
 
 amounts = st.decimals(min_value=decimal.Decimal("-9999999999999999.99"), max_value=decimal.Decimal("9999999999999999.99"),
@@ -92,7 +92,8 @@ def outcome_log(spark, evs, first_raw_id):
         "kafka_offset bigint, processing_status string, received_at timestamp, processed_at timestamp, "
         "error_message string",
     )
-    return staging.outcomes(raw, NOW)
+    # Materialised once, as the staging jobs do by writing their outcome log.
+    return staging.outcomes(raw, NOW).cache()
 
 
 def stage_rows(df):

@@ -60,7 +60,12 @@ def upsert(stored: DataFrame, winners: DataFrame, spec: EntitySpec) -> DataFrame
 
 
 def apply(stored: DataFrame, outcome_log: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Stage table after applying an outcome log: the latest valid event per id wins."""
+    """Stage table after applying an outcome log: the latest valid event per id wins.
+
+    ``outcome_log`` should be read from storage (the jobs write it first): on a
+    lazy ``outcomes(...)`` plan, Catalyst would push the entity filter down into
+    the validation and evaluate it again inside the filter.
+    """
     return upsert(stored, latest(changes(outcome_log, spec), spec.id_column), spec)
 
 
@@ -76,15 +81,10 @@ def with_outcomes(raw: DataFrame, outcome_log: DataFrame) -> DataFrame:
         F.col("processed_at").alias("_processed_at"),
     )
     handled = F.col("_status").isNotNull()
+    replaced = {"processing_status": "_status", "error_message": "_error", "processed_at": "_processed_at"}
     return raw.join(o, "id", "left").select(
         *[
-            F.when(handled, F.col("_status")).otherwise(F.col("processing_status")).alias("processing_status")
-            if c == "processing_status"
-            else F.when(handled, F.col("_error")).otherwise(F.col("error_message")).alias("error_message")
-            if c == "error_message"
-            else F.when(handled, F.col("_processed_at")).otherwise(F.col("processed_at")).alias("processed_at")
-            if c == "processed_at"
-            else F.col(c)
+            F.when(handled, F.col(replaced[c])).otherwise(F.col(c)).alias(c) if c in replaced else F.col(c)
             for c in raw.columns
         ]
     )

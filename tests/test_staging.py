@@ -37,7 +37,7 @@ def test_last_arrival_wins_and_errors_do_not_hide_valid_events(spark):
         (3, "TRANSACTION_CREATED", tx(7, "abc", "2026-03-03T00:00:00Z")),  # invalid: ignored
         (4, "TRANSACTION_CREATED", tx(8, "3.00", "2026-03-01T00:00:00Z")),
     ]
-    out = staging.outcomes(raw(spark, rows), NOW)
+    out = staging.outcomes(raw(spark, rows), NOW).cache()  # the jobs write the outcome log first
     stored = spark.createDataFrame(
         [(8, 1, "FEE", 9.0, "EUR", "PENDING", dt.date(2026, 1, 1), NOW, "t", 0, 0, NOW),
          (9, 1, "FEE", 9.0, "EUR", "PENDING", dt.date(2026, 1, 1), NOW, "t", 0, 1, NOW)],
@@ -68,7 +68,7 @@ def test_absent_optional_overwrites_stored_value(spark):
         RAW_SCHEMA,
     )
     empty = spark.createDataFrame([], CREDIT.stage_ddl)
-    row = staging.apply(empty, staging.outcomes(rows, NOW), CREDIT).collect()[0]
+    row = staging.apply(empty, staging.outcomes(rows, NOW).cache(), CREDIT).collect()[0]
     assert row["approved_amount"] is None and row["interest_rate"] is None and row["term_months"] == 12
 
 

@@ -72,9 +72,10 @@ def apply(stored: DataFrame, outcome_log: DataFrame, spec: EntitySpec) -> DataFr
 def with_outcomes(raw: DataFrame, outcome_log: DataFrame) -> DataFrame:
     """Raw table with handled rows marked PROCESSED (error cleared) or ERROR (with message).
 
-    Rows without an outcome are returned unchanged.
+    Rows without an outcome are returned unchanged. A raw row stored twice has
+    two identical outcomes; one is kept, so every raw row appears once.
     """
-    o = outcome_log.select(
+    o = outcome_log.dropDuplicates(["id"]).select(
         F.col("id"),
         F.col("processing_status").alias("_status"),
         F.col("error_message").alias("_error"),

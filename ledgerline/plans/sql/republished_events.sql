@@ -14,8 +14,8 @@ c AS (SELECT topic, timestamp, CASE WHEN json_type(env, '$.event_id') IN ('BIGIN
             THEN TRY_CAST(TRY_CAST(env ->> '$.event_id' AS DOUBLE) AS BIGINT)
             WHEN json_type(env, '$.event_id') = 'VARCHAR' AND regexp_full_match(env ->> '$.event_id', '\s*[+-]?[0-9]+\s*')
             THEN TRY_CAST(trim(env ->> '$.event_id') AS BIGINT) END AS event_id FROM e WHERE env IS NOT NULL)
-SELECT topic, event_id, count(*) AS positions, CAST(min(timestamp) AS TIMESTAMP) AS first_timestamp,
-       CAST(max(timestamp) AS TIMESTAMP) AS last_timestamp
+SELECT topic, event_id, count(*) AS positions, timezone('UTC', min(timestamp)) AS first_timestamp,
+       timezone('UTC', max(timestamp)) AS last_timestamp
 FROM c WHERE event_id IS NOT NULL
 GROUP BY topic, event_id
 HAVING count(*) >= 2

@@ -90,19 +90,6 @@ def decode_parsed(v: Column) -> Column:
     return F.when((~is_object(v)) & (F.schema_of_variant(v) == "STRING"), parse(inner)).otherwise(v)
 
 
-def value_kind(text: Column | str) -> Column:
-    """'not_json', 'object', 'double_encoded' or 'other_json' for a message value."""
-    v = parse(text)
-    inner = parse(F.try_variant_get(v, "$", "string"))
-    is_str = (~is_object(v)) & (F.schema_of_variant(v) == "STRING")
-    return (
-        F.when(v.isNull(), "not_json")
-        .when(is_object(v), "object")
-        .when(is_str & is_object(inner), "double_encoded")
-        .otherwise("other_json")
-    )
-
-
 def get(v: Column, path: str) -> Column:
     """Sub-value at a JSON path as a VARIANT; null when absent. JSON null stays a VARIANT null."""
     return F.try_variant_get(v, path, "variant")

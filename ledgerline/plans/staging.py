@@ -63,8 +63,10 @@ def stage_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_upsert(spark: SparkSession, tables_dir: str, spec: EntitySpec) -> DataFrame:
+    """Stage all pending events, write the entity's stage table and return it."""
     state = PipelineState.fresh(spark, tables_dir, f"staging-{spec.entity}")
-    run_staging(state)
+    run_staging(state, write_stages=False)
+    state.write_stages((spec,))
     return state.stage(spec)
 
 

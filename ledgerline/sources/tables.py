@@ -93,10 +93,6 @@ def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select and cast ``df``'s columns to ``schema``; missing columns become null."""
     cols = []

@@ -211,15 +211,6 @@ SPECS: tuple[EntitySpec, ...] = (TRANSACTIONS, PAYMENTS, CREDIT)
 SPECS_BY_ENTITY = {s.entity: s for s in SPECS}
 
 
-def spec_for(entity: str) -> EntitySpec:
-    return SPECS_BY_ENTITY[entity]
-
-
-def routing() -> dict[str, str]:
-    """Known event type -> entity. Matching is exact and case-sensitive."""
-    return {t: s.entity for s in SPECS for t in s.event_types}
-
-
 def entity_of(event_type: Column) -> Column:
     """Entity an event type routes to, or null for any other type."""
     expr = None

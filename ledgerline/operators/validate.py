@@ -97,82 +97,71 @@ def _entity_error(spec: EntitySpec) -> Column:
     )
 
 
-def validate(raw: DataFrame, specs: tuple[EntitySpec, ...] = SPECS) -> DataFrame:
-    """Validate raw rows.
-
-    Returns the raw columns plus ``entity`` (null only when rules 1 to 3 fail),
-    ``error_message`` (null for a valid event) and one struct column per entity
-    (named after the entity) holding the typed stage columns of valid events.
+def _steps(specs: tuple[EntitySpec, ...]) -> list[list]:
+    """The projections of ``validate``, in order; each is a list of columns.
 
-    The work is laid out as successive projections so that the payload is
-    parsed once and every field is looked up once per row.
+    They refer to columns by name only, so one set serves every input.
     """
     names = list(dict.fromkeys(f.name for spec in specs for f in spec.fields))
     event_id, event_type = F.col("event_id"), F.col("event_type")
-
-    # 1. Parse the payload (twice when it is an encoded JSON string).
-    parsed = raw.select(*RAW_COLUMNS, J.parse("payload").alias("_p")).select(
-        *RAW_COLUMNS, J.decode_parsed(F.col("_p")).alias("_v")
-    )
-    # 2. Envelope parts.
-    v = F.col("_v")
-    parts = parsed.select(
-        *RAW_COLUMNS,
-        J.is_object(v).alias("_payload_is_object"),
-        J.get(v, "$.data").alias("_data"),
-        J.get(v, "$.event_timestamp").alias("_ts"),
-    )
-    # 3. Business fields of the data object as JSON values, and the event time's type.
-    data = F.col("_data")
-    fields = parts.select(
-        *RAW_COLUMNS,
-        "_payload_is_object",
-        J.is_object(data).alias("_data_is_object"),
-        "_ts",
-        J.scalar_type(F.col("_ts")).alias("_ts_type"),
-        *[J.get(data, f"$.{n}").alias(_raw(n)) for n in names],
-    )
-    # 4. JSON type of every field.
-    typed_in = fields.select(
-        "*", *[J.scalar_type(F.col(_raw(n))).alias(_type(n)) for n in names]
-    )
+    v, data = F.col("_v"), F.col("_data")
+    steps = [
+        # 1. Parse the payload (twice when it is an encoded JSON string).
+        [*RAW_COLUMNS, J.parse("payload").alias("_p")],
+        [*RAW_COLUMNS, J.decode_parsed(F.col("_p")).alias("_v")],
+        # 2. Envelope parts.
+        [
+            *RAW_COLUMNS,
+            J.is_object(v).alias("_payload_is_object"),
+            J.get(v, "$.data").alias("_data"),
+            J.get(v, "$.event_timestamp").alias("_ts"),
+        ],
+        # 3. Business fields of the data object as JSON values, and the event time's type.
+        [
+            *RAW_COLUMNS,
+            "_payload_is_object",
+            J.is_object(data).alias("_data_is_object"),
+            "_ts",
+            J.scalar_type(F.col("_ts")).alias("_ts_type"),
+            *[J.get(data, f"$.{n}").alias(_raw(n)) for n in names],
+        ],
+        # 4. JSON type of every field.
+        ["*", *[J.scalar_type(F.col(_raw(n))).alias(_type(n)) for n in names]],
+    ]
     # 5. Typed values (once per distinct field rule), event time and its truthiness.
     rules = {_typed(spec, f.name): f for spec in specs for f in spec.fields}
-    typed_cols = [
-        typed_field(F.col(_raw(f.name)), f, F.col(_type(f.name))).cast(f.spark_type).alias(alias)
-        for alias, f in rules.items()
-    ]
-    typed = typed_in.select(
-        *RAW_COLUMNS,
-        "_payload_is_object",
-        "_data_is_object",
-        J.truthy(F.col("_ts"), F.col("_ts_type")).alias("_ts_truthy"),
-        J.as_instant(F.col("_ts"), F.col("_ts_type")).alias("_event_time"),
-        *[_raw(n) for n in names],
-        *typed_cols,
+    steps.append(
+        [
+            *RAW_COLUMNS,
+            "_payload_is_object",
+            "_data_is_object",
+            J.truthy(F.col("_ts"), F.col("_ts_type")).alias("_ts_truthy"),
+            J.as_instant(F.col("_ts"), F.col("_ts_type")).alias("_event_time"),
+            *[_raw(n) for n in names],
+            *[
+                typed_field(F.col(_raw(f.name)), f, F.col(_type(f.name))).cast(f.spark_type).alias(alias)
+                for alias, f in rules.items()
+            ],
+        ]
     )
     # 6. Routing and the first error.
     routed = entity_of(event_type)
-    checked = typed.select(
-        "*",
-        _first(
-            [
-                (event_id.isNull() | (event_id == ""), F.lit("event_id is missing")),
-                (event_type.isNull() | (event_type == ""), F.lit("event_type is missing")),
-                (routed.isNull(), F.concat(F.lit("Unsupported event type: "), event_type)),
-            ]
-        ).alias("_header_error"),
-        routed.alias("_routed"),
+    header_error = _first(
+        [
+            (event_id.isNull() | (event_id == ""), F.lit("event_id is missing")),
+            (event_type.isNull() | (event_type == ""), F.lit("event_type is missing")),
+            (routed.isNull(), F.concat(F.lit("Unsupported event type: "), event_type)),
+        ]
     )
+    steps.append(["*", header_error.alias("_header_error"), routed.alias("_routed")])
     body_error = None
     for spec in specs:
         is_entity = F.col("_routed") == spec.entity
         err = _entity_error(spec)
         body_error = F.when(is_entity, err) if body_error is None else body_error.when(is_entity, err)
-    with_error = checked.select(
-        "*",
-        F.substring(F.coalesce(F.col("_header_error"), body_error), 1, MAX_ERROR_LENGTH).alias("error_message"),
-    )
+    message = F.coalesce(F.col("_header_error"), body_error)
+    steps.append(["*", F.substring(message, 1, MAX_ERROR_LENGTH).alias("error_message")])
+    # 7. Output: entity and one struct of typed stage columns per entity, for valid events.
     structs = [
         F.when(
             (F.col("_routed") == spec.entity) & F.col("error_message").isNull(),
@@ -186,12 +175,40 @@ def validate(raw: DataFrame, specs: tuple[EntitySpec, ...] = SPECS) -> DataFrame
         ).alias(spec.entity)
         for spec in specs
     ]
-    return with_error.select(
-        *RAW_COLUMNS,
-        F.when(F.col("_header_error").isNull(), F.col("_routed")).alias("entity"),
-        "error_message",
-        *structs,
+    steps.append(
+        [
+            *RAW_COLUMNS,
+            F.when(F.col("_header_error").isNull(), F.col("_routed")).alias("entity"),
+            "error_message",
+            *structs,
+        ]
     )
+    return steps
+
+
+# Built column expressions, per JVM and entity set: building them from Python costs
+# thousands of calls into the JVM, and they can be reused for every input.
+_STEP_CACHE: dict[tuple, list[list]] = {}
+
+
+def validate(raw: DataFrame, specs: tuple[EntitySpec, ...] = SPECS) -> DataFrame:
+    """Validate raw rows.
+
+    Returns the raw columns plus ``entity`` (null only when rules 1 to 3 fail),
+    ``error_message`` (null for a valid event) and one struct column per entity
+    (named after the entity) holding the typed stage columns of valid events.
+
+    The work is laid out as successive projections so that the payload is
+    parsed once and every field is looked up once per row.
+    """
+    key = (id(raw.sparkSession.sparkContext._jvm), tuple(s.entity for s in specs), tuple(id(s) for s in specs))
+    steps = _STEP_CACHE.get(key)
+    if steps is None:
+        steps = _STEP_CACHE[key] = _steps(specs)
+    out = raw
+    for columns in steps:
+        out = out.select(*columns)
+    return out
 
 
 def pending(raw: DataFrame, limit: int | None = None) -> DataFrame:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 # Calendar date as YYYY-MM-DD, nothing around it.
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-# ISO 8601 date-time with seconds, optional fraction, and a UTC offset or Z.
+# ISO 8601 date-time with seconds, optional fraction, and Z or a UTC offset (+hh:mm, +hhmm or +hh).
 ISO_INSTANT = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 )
 
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")

@@ -109,6 +109,9 @@ FIRST_ERROR_CASES = [
      "Invalid transaction field: booking_date"),
     (("7", "TRANSACTION_CREATED", envelope(TX_DATA, ts="2024-01-01 10:00")),
      "Invalid transaction field: event_timestamp"),
+    (("7", "TRANSACTION_CREATED", envelope(TX_DATA, ts="2024-01-01T10:00Z")),
+     "Invalid transaction field: event_timestamp"),
+    (("7", "TRANSACTION_CREATED", envelope(TX_DATA, ts=5)), "Invalid transaction field: event_timestamp"),
     (("7", "TRANSACTION_CREATED", envelope({**TX_DATA, "amount": "x", "account_id": "y"})),
      "Invalid transaction field: account_id"),
     (("7", "CREDIT_APPROVED", envelope({**CREDIT_DATA, "interest_rate": "1000"})), "Invalid credit field: interest_rate"),
@@ -148,6 +151,7 @@ def test_lenient_values_that_load(spark):
         ("7", "PAYMENT_CREATED", envelope(PAY_DATA), "core.credit", 1, 5),
         ("7", "TRANSACTION_CREATED", envelope({**TX_DATA, "currency": "eur "})),
         ("7", "TRANSACTION_CREATED", envelope({**TX_DATA, "transaction_id": True})),
+        ("7", "TRANSACTION_CREATED", envelope(TX_DATA, ts="2024-01-01T11:00:00+0100")),
     ]
     out = run(spark, rows)
     assert all(r["error_message"] is None for r in out.values()), {k: r["error_message"] for k, r in out.items()}
@@ -157,6 +161,7 @@ def test_lenient_values_that_load(spark):
     assert out[5]["entity"] == "payments" and out[5]["payments"]["kafka_topic"] == "core.credit"
     assert out[6]["transactions"]["currency"] == "eur"
     assert out[7]["transactions"]["transaction_id"] == 1
+    assert out[8]["transactions"]["event_timestamp"].isoformat() == "2024-01-01T10:00:00"
 
 
 def test_credit_optionals(spark):

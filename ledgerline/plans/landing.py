@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ledgerline.plans.state import PipelineState
 from ledgerline.sources import snapshots
-from pyspark.sql import types as T
-
 from ledgerline.sources.tables import RAW_SCHEMA, TOPIC_SCHEMA, conform, parquet_stream, table_path
-
-TOPIC_WITH_APPEND = T.StructType([*TOPIC_SCHEMA.fields, T.StructField("append", T.StringType())])
 from ledgerline.streaming.landing import LandingJob
 from ledgerline.streaming.rates import start_rate_stream
 
+# Appended publishes live in folders named append=<stamp>, read as a partition column.
+TOPIC_WITH_APPEND = T.StructType([*TOPIC_SCHEMA.fields, T.StructField("append", T.StringType())])
+
 LANDED_COLUMNS = [
     "id",
     "event_id",

@@ -43,8 +43,13 @@ def raw_stream(state: PipelineState, max_files_per_trigger: int | None = None) -
 
 
 def run_staging(state: PipelineState, stream: DataFrame | None = None, checkpoint: str | None = None,
-                job: StagingJob | None = None, write_stages: bool = True) -> None:
-    """Stage everything pending now (``availableNow``), wait, then write the stage snapshots."""
+                job: StagingJob | None = None, write_stages: bool = True) -> DataFrame:
+    """Stage everything pending now (``availableNow``), wait, then write the stage snapshots.
+
+    Returns the run summary (processed, errors, total) over the outcome batches
+    this run wrote.
+    """
+    before = set(state.outcome_batches())
     job = job or StagingJob(state.spark, state.outcomes_path)
     stream = stream if stream is not None else raw_stream(state)
     query = job.start(stream, checkpoint or f"{state.root}/_checkpoints/staging")
@@ -53,6 +58,10 @@ def run_staging(state: PipelineState, stream: DataFrame | None = None, checkpoin
         raise RuntimeError(f"staging stream failed: {query.exception()}")
     if write_stages:
         state.write_stages()
+    written = [b for b in state.outcome_batches() if b not in before]
+    if not written:
+        return state.spark.createDataFrame([(0, 0, 0)], "processed bigint, errors bigint, total bigint")
+    return staging.summary(state.spark.read.parquet(*[f"{state.outcomes_path}/{b}" for b in written]))
 
 
 def stage_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,11 +13,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators import staging
 from ledgerline.operators.layout import spread
 from ledgerline.operators.validate import pending
+from ledgerline.sources import snapshots
 
 
 def _now() -> dt.datetime:
@@ -32,12 +34,37 @@ class StagingJob:
     def batch_path(self, batch_id: int) -> str:
         return f"{self.outcomes_path}/batch_id={batch_id}"
 
+    def _handled_earlier(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
+        """Ids of ``rows`` that other batches of the outcome log already handled.
+
+        Only the outcome files whose id statistics overlap the batch's id range
+        are read (outcome files are sorted by id).
+        """
+        names = [n for n in snapshots.list_dirs(self.spark, self.outcomes_path)
+                 if n.startswith("batch_id=") and n != f"batch_id={batch_id}"]
+        if not names:
+            return None
+        lo, hi = rows.agg(F.min("id"), F.max("id")).collect()[0]
+        if lo is None:
+            return None
+        log = self.spark.read.parquet(*[f"{self.outcomes_path}/{n}" for n in names])
+        return log.where(F.col("id").between(lo, hi)).select("id")
+
     def batch_output(self, raw_batch: DataFrame, batch_id: int) -> DataFrame:
-        """Outcomes of the micro-batch's pending rows, stamped with this run's time."""
-        return staging.outcomes(spread(pending(raw_batch)), _now())
+        """Outcomes of the micro-batch's pending rows, stamped with this run's time.
+
+        Rows another run already handled (a scheduled claim, for instance) are
+        skipped: an outcome is final.
+        """
+        rows = pending(raw_batch)
+        done = self._handled_earlier(rows, batch_id)
+        if done is not None:
+            rows = rows.join(done, "id", "left_anti")
+        return staging.outcomes(spread(rows), _now())
 
     def process_batch(self, raw_batch: DataFrame, batch_id: int) -> None:
-        self.batch_output(raw_batch, batch_id).write.mode("overwrite").parquet(self.batch_path(batch_id))
+        out = self.batch_output(raw_batch, batch_id).sortWithinPartitions("id")
+        out.write.mode("overwrite").parquet(self.batch_path(batch_id))
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:

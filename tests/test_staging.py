@@ -9,7 +9,7 @@ import json
 from pyspark.sql import functions as F
 
 from ledgerline.operators import staging
-from ledgerline.plans.staging import drain, run_staging
+from ledgerline.plans.staging import claim_batch, drain, run_staging
 from ledgerline.plans.state import PipelineState
 from ledgerline.sources.tables import RAW_SCHEMA, conform, parquet_stream
 from ledgerline.specs import CREDIT, SPECS, TRANSACTIONS
@@ -110,3 +110,19 @@ def test_drain_in_runs_of_100_equals_one_run(spark):
     for spec in SPECS:
         x, y = _stage_without_load_time(once, spec), _stage_without_load_time(runs, spec)
         assert x.count() == y.count() and x.exceptAll(y).count() == 0
+
+
+def test_claim_takes_the_oldest_pending_events_and_reports_the_run(spark):
+    folder = tables_dir("sf0.001")
+    state = PipelineState.fresh(spark, folder, "test-claim")
+    pending = spark.read.parquet(state.raw_base_path).where(F.col("processing_status") == "NEW")
+    oldest = sorted(r[0] for r in pending.select("id").collect())[:100]
+    claimed = claim_batch(state).collect()
+    assert sorted(r["id"] for r in claimed) == oldest
+    assert all((r["processing_status"] == "PROCESSED") == (r["error_message"] is None) for r in claimed)
+    after = state.raw_current().where(F.col("processing_status") == "NEW").count()
+    assert after == pending.count() - len(oldest)
+    # The stream then stages what is left, and only that: an outcome is final.
+    summary = run_staging(state).collect()[0]
+    assert summary["processed"] + summary["errors"] == summary["total"] == after
+    assert state.outcomes().groupBy("id").count().where("count > 1").count() == 0

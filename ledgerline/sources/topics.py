@@ -101,27 +101,51 @@ class FileTopicLog:
             )
         return {int(r["partition"]): int(r["next_offset"]) for r in rows}
 
+    def keys_path(self, topic: str) -> str:
+        return f"{self.path}/_keys/topic={topic}"
+
+    def key_partitions(self, topic: str) -> DataFrame:
+        """(key, partition) for every key the topic already holds, one row per key.
+
+        Like the offsets, this index is kept in a side table per topic and built
+        from the log only on the first publish.
+        """
+        latest = snapshots.latest(self.spark, self.keys_path(topic))
+        if latest is not None:
+            return self.spark.read.parquet(latest)
+        return (
+            self.read()
+            .where((F.col("topic") == topic) & F.col("key").isNotNull())
+            .groupBy(F.col("key").cast("string").alias("key"))
+            .agg(F.min("partition").alias("partition"))
+        )
+
     def publish(self, messages: DataFrame, now, topic: str, min_id: int | None = None) -> DataFrame:
         """Append messages (topic, key, event_id, value) of one topic; return them with their positions.
 
-        Partition = hash of the key modulo the partition count. Offset = the
-        partition's next offset plus the event id's distance from the run's
-        smallest id: unique, and increasing with the id inside a partition, so
-        one key's events keep their id order. The offsets reached are observed
-        while the messages are written, with no extra pass over them.
+        A key keeps the partition the topic already holds it in, so its events
+        stay in one ordered partition; a new key goes to its hash modulo the
+        partition count. Offset = the partition's next offset plus the event id's
+        distance from the run's smallest id: unique, and increasing with the id
+        inside a partition, so one key's events keep their id order. The offsets
+        reached are observed while the messages are written, with no extra pass.
         """
         if min_id is None:
             min_id = messages.agg(F.min("event_id")).collect()[0][0]
             if min_id is None:
                 return messages
-        part = F.pmod(F.xxhash64(F.col("key")), F.lit(self.partitions)).cast("int")
+        index = self.key_partitions(topic).select("key", F.col("partition").alias("_known"))
+        hashed = F.pmod(F.xxhash64(F.col("key")), F.lit(self.partitions)).cast("int")
+        keyed = (
+            messages.join(index, "key", "left")
+            .withColumn("partition", F.coalesce(F.col("_known"), hashed))
+            .drop("_known")
+        )
         known = self.next_offsets(topic)
         base = F.lit(0).cast("bigint")
         for p, o in known.items():
             base = F.when(F.col("partition") == p, F.lit(o)).otherwise(base)
-        positioned = messages.withColumn("partition", part).withColumn(
-            "offset", base + (F.col("event_id") - F.lit(min_id))
-        )
+        positioned = keyed.withColumn("offset", base + (F.col("event_id") - F.lit(min_id)))
         out = positioned.select(
             F.col("key").cast("binary").alias("key"),
             F.col("value").cast("binary").alias("value"),
@@ -131,16 +155,17 @@ class FileTopicLog:
             F.lit(now).cast("timestamp").alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
+        partitions = sorted(set(range(self.partitions)) | set(known))
         reached = Observation(f"offsets-{uuid.uuid4().hex}")
         observed = out.observe(
             reached,
-            *[F.max(F.when(F.col("partition") == p, F.col("offset"))).alias(f"p{p}") for p in range(self.partitions)],
+            *[F.max(F.when(F.col("partition") == p, F.col("offset"))).alias(f"p{p}") for p in partitions],
         )
         # Each publish is its own folder, named like a partition so readers discover it.
         target = f"{self.path}/append={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         observed.write.mode("errorifexists").parquet(target)
         merged = dict(known)
-        for p in range(self.partitions):
+        for p in partitions:
             top = reached.get.get(f"p{p}")
             if top is not None:
                 merged[p] = max(int(top) + 1, merged.get(p, 0))
@@ -148,6 +173,13 @@ class FileTopicLog:
             self.spark.createDataFrame(list(merged.items()), "partition int, next_offset bigint").coalesce(1),
             self.offsets_path(topic),
         )
+        written = self.spark.read.parquet(target).where(F.col("key").isNotNull())
+        new_keys = written.select(F.col("key").cast("string").alias("key"), "partition").join(
+            index.select("key"), "key", "left_anti"
+        )
+        snapshots.write(
+            self.key_partitions(topic).unionByName(new_keys.dropDuplicates(["key"])), self.keys_path(topic)
+        )
         return positioned
 
 

@@ -134,3 +134,14 @@ def test_run_publishes_and_advances(spark):
     log = state.topic_log().read()
     assert log.groupBy("topic", "partition", "offset").count().where("count > 1").count() == \
         read_table(spark, folder, "topic_messages").groupBy("topic", "partition", "offset").count().where("count > 1").count()
+
+
+def test_published_keys_keep_their_partition(spark):
+    folder = tables_dir("sf0.001")
+    state = PipelineState.fresh(spark, folder, "test-sticky")
+    run_extraction(state)
+    base = read_table(spark, folder, "topic_messages").select("topic", "key", F.col("partition").alias("old"))
+    new = state.topic_log().appended().select("topic", "key", F.col("partition").alias("new"))
+    both = base.distinct().join(new.distinct(), ["topic", "key"])
+    assert both.count() > 0
+    assert both.where(F.col("old") != F.col("new")).count() == 0

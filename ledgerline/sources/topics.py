@@ -134,7 +134,9 @@ class FileTopicLog:
             min_id = messages.agg(F.min("event_id")).collect()[0][0]
             if min_id is None:
                 return messages
-        index = self.key_partitions(topic).select("key", F.col("partition").alias("_known"))
+        # Resolved once: the index must not see the messages this publish writes.
+        current = self.key_partitions(topic)
+        index = current.select("key", F.col("partition").alias("_known"))
         hashed = F.pmod(F.xxhash64(F.col("key")), F.lit(self.partitions)).cast("int")
         keyed = (
             messages.join(index, "key", "left")
@@ -175,11 +177,9 @@ class FileTopicLog:
         )
         written = self.spark.read.parquet(target).where(F.col("key").isNotNull())
         new_keys = written.select(F.col("key").cast("string").alias("key"), "partition").join(
-            index.select("key"), "key", "left_anti"
-        )
-        snapshots.write(
-            self.key_partitions(topic).unionByName(new_keys.dropDuplicates(["key"])), self.keys_path(topic)
+            current.select("key"), "key", "left_anti"
         )
+        snapshots.write(current.unionByName(new_keys.dropDuplicates(["key"])), self.keys_path(topic))
         return positioned
 
 

@@ -11,10 +11,12 @@ from ledgerline.operators import extract
 from ledgerline.plans.extraction import run_extraction
 from ledgerline.plans.state import PipelineState
 from ledgerline.sources.tables import read_table, read_watermarks
-from ledgerline.sources.topics import PublishError
+from ledgerline.sources.topics import FileTopicLog, PublishError
 from ledgerline.specs import CREDIT, PAYMENTS, SPECS, TRANSACTIONS
 from tests.helpers import tables_dir
 
+NOW = dt.datetime(2026, 4, 1)
+
 CREDIT_SCHEMA = (
     "credit_id bigint, customer_id bigint, credit_type string, requested_amount decimal(18,2), "
     "approved_amount decimal(18,2), currency string, interest_rate decimal(5,2), term_months int, status string, "
@@ -145,3 +147,23 @@ def test_published_keys_keep_their_partition(spark):
     both = base.distinct().join(new.distinct(), ["topic", "key"])
     assert both.count() > 0
     assert both.where(F.col("old") != F.col("new")).count() == 0
+
+
+def test_repeated_publishes_write_each_message_once(spark):
+    state = PipelineState.fresh(spark, tables_dir("sf0.001"), "test-publish-twice")
+    log = FileTopicLog(spark, f"{state.root}/log", partitions=4)
+    ddl = "topic string, key string, event_id bigint, value string"
+    first = spark.createDataFrame([("t", "k1", 1, "{}"), ("t", "k2", 2, "{}"), ("t", "k1", 3, "{}")], ddl)
+    second = spark.createDataFrame([("t", "k1", 10, "{}"), ("t", "k3", 11, "{}")], ddl)
+    log.publish(first, NOW, topic="t")
+    log.publish(second, NOW, topic="t")
+    rows = log.read().collect()
+    assert len(rows) == 5
+    part = {}
+    for r in rows:
+        part.setdefault(r["key"], set()).add(r["partition"])
+    assert all(len(p) == 1 for p in part.values())
+    offsets = [(r["partition"], r["offset"]) for r in rows]
+    assert len(set(offsets)) == len(offsets)
+    k1 = [r["offset"] for r in rows if r["key"] == b"k1"]
+    assert len(k1) == 3

@@ -111,14 +111,15 @@ class FileTopicLog:
         from the log only on the first publish.
         """
         latest = snapshots.latest(self.spark, self.keys_path(topic))
-        if latest is not None:
-            return self.spark.read.parquet(latest)
-        return (
-            self.read()
-            .where((F.col("topic") == topic) & F.col("key").isNotNull())
-            .groupBy(F.col("key").cast("string").alias("key"))
-            .agg(F.min("partition").alias("partition"))
-        )
+        if latest is None:
+            built = (
+                self.read()
+                .where((F.col("topic") == topic) & F.col("key").isNotNull())
+                .groupBy(F.col("key").cast("string").alias("key"))
+                .agg(F.min("partition").alias("partition"))
+            )
+            latest = snapshots.write(built, self.keys_path(topic))
+        return self.spark.read.parquet(latest)
 
     def publish(self, messages: DataFrame, now, topic: str, min_id: int | None = None) -> DataFrame:
         """Append messages (topic, key, event_id, value) of one topic; return them with their positions.
@@ -134,7 +135,7 @@ class FileTopicLog:
             min_id = messages.agg(F.min("event_id")).collect()[0][0]
             if min_id is None:
                 return messages
-        # Resolved once: the index must not see the messages this publish writes.
+        # A stored snapshot, so it cannot see the messages this publish writes.
         current = self.key_partitions(topic)
         index = current.select("key", F.col("partition").alias("_known"))
         hashed = F.pmod(F.xxhash64(F.col("key")), F.lit(self.partitions)).cast("int")

@@ -184,6 +184,10 @@ def hot_message_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.hot_message_keys(_log(spark, tables_dir), top=10)
 
 
+def key_partition_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return topics.key_partition_conflicts(_log(spark, tables_dir))
+
+
 def landing_rate_per_minute_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch form of the per-minute landing rate (the streaming form is in ``streaming.rates``)."""
     return topics.landing_rate_per_minute(_log(spark, tables_dir))

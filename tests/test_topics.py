@@ -64,3 +64,9 @@ def test_hot_keys_rank_ties_by_key_text(spark):
     log = spark.createDataFrame(rows, "key binary, topic string, partition int, offset bigint")
     got = [tuple(r) for r in topics.hot_message_keys(log, top=2).orderBy("rank").collect()]
     assert got == [("t", 1, "1", 1), ("t", 2, "2", 1)]
+
+
+def test_key_partition_conflicts_count_positions_once(spark):
+    rows = [(b"7", "t", 0, 1), (b"7", "t", 0, 1), (b"7", "t", 1, 5), (b"8", "t", 2, 1), (None, "t", 3, 1), (None, "t", 4, 1)]
+    log = spark.createDataFrame(rows, "key binary, topic string, partition int, offset bigint")
+    assert [tuple(r) for r in topics.key_partition_conflicts(log).collect()] == [("t", "7", 2, 2)]

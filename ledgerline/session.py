@@ -42,15 +42,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables, streaming checkpoints and lineage cuts below it, so
-    that any executor can read them after another one is lost.
+    that any executor can read them after another one is lost. When the session
+    names none, a folder inside the session's table warehouse (shared storage
+    on a cluster) is set as the checkpoint folder and used.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder for their output and progress"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_ledgerline_checkpoints")
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 

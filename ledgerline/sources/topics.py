@@ -142,6 +142,7 @@ class FileTopicLog:
         keyed = (
             messages.join(index, "key", "left")
             .withColumn("partition", F.coalesce(F.col("_known"), hashed))
+            .withColumn("_new_key", F.col("_known").isNull() & F.col("key").isNotNull())
             .drop("_known")
         )
         known = self.next_offsets(topic)
@@ -149,7 +150,14 @@ class FileTopicLog:
         for p, o in known.items():
             base = F.when(F.col("partition") == p, F.lit(o)).otherwise(base)
         positioned = keyed.withColumn("offset", base + (F.col("event_id") - F.lit(min_id)))
-        out = positioned.select(
+        partitions = sorted(set(range(self.partitions)) | set(known))
+        reached = Observation(f"offsets-{uuid.uuid4().hex}")
+        observed = positioned.observe(
+            reached,
+            F.count_if(F.col("_new_key")).alias("new_keys"),
+            *[F.max(F.when(F.col("partition") == p, F.col("offset"))).alias(f"p{p}") for p in partitions],
+        )
+        out = observed.select(
             F.col("key").cast("binary").alias("key"),
             F.col("value").cast("binary").alias("value"),
             "topic",
@@ -158,15 +166,9 @@ class FileTopicLog:
             F.lit(now).cast("timestamp").alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
-        partitions = sorted(set(range(self.partitions)) | set(known))
-        reached = Observation(f"offsets-{uuid.uuid4().hex}")
-        observed = out.observe(
-            reached,
-            *[F.max(F.when(F.col("partition") == p, F.col("offset"))).alias(f"p{p}") for p in partitions],
-        )
         # Each publish is its own folder, named like a partition so readers discover it.
         target = f"{self.path}/append={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        observed.write.mode("errorifexists").parquet(target)
+        out.write.mode("errorifexists").parquet(target)
         merged = dict(known)
         for p in partitions:
             top = reached.get.get(f"p{p}")
@@ -176,12 +178,13 @@ class FileTopicLog:
             self.spark.createDataFrame(list(merged.items()), "partition int, next_offset bigint").coalesce(1),
             self.offsets_path(topic),
         )
-        written = self.spark.read.parquet(target).where(F.col("key").isNotNull())
-        new_keys = written.select(F.col("key").cast("string").alias("key"), "partition").join(
-            current.select("key"), "key", "left_anti"
-        )
-        snapshots.write(current.unionByName(new_keys.dropDuplicates(["key"])), self.keys_path(topic))
-        return positioned
+        if reached.get.get("new_keys"):
+            written = self.spark.read.parquet(target).where(F.col("key").isNotNull())
+            new_keys = written.select(F.col("key").cast("string").alias("key"), "partition").join(
+                current.select("key"), "key", "left_anti"
+            )
+            snapshots.write(current.unionByName(new_keys.dropDuplicates(["key"])), self.keys_path(topic))
+        return positioned.drop("_new_key")
 
 
 class KafkaTopicLog:

@@ -155,10 +155,12 @@ def test_repeated_publishes_write_each_message_once(spark):
     ddl = "topic string, key string, event_id bigint, value string"
     first = spark.createDataFrame([("t", "k1", 1, "{}"), ("t", "k2", 2, "{}"), ("t", "k1", 3, "{}")], ddl)
     second = spark.createDataFrame([("t", "k1", 10, "{}"), ("t", "k3", 11, "{}")], ddl)
+    third = spark.createDataFrame([("t", "k2", 20, "{}")], ddl)  # only known keys
     log.publish(first, NOW, topic="t")
     log.publish(second, NOW, topic="t")
+    log.publish(third, NOW, topic="t")
     rows = log.read().collect()
-    assert len(rows) == 5
+    assert len(rows) == 6
     part = {}
     for r in rows:
         part.setdefault(r["key"], set()).add(r["partition"])

@@ -3,9 +3,9 @@
 import io
 from contextlib import redirect_stdout
 
-from ledgerline.operators import extract, topics
+from ledgerline.operators import extract, landing, topics
 from ledgerline.plans import reports
-from ledgerline.sources.tables import read_table, read_topic_log
+from ledgerline.sources.tables import read_raw, read_table, read_topic_log
 from ledgerline.specs import TRANSACTIONS
 from tests.helpers import tables_dir
 
@@ -40,3 +40,11 @@ def test_decoding_is_not_pushed_into_scan_filters(spark):
     text = plan(topics.republished_events(read_topic_log(spark, tables_dir("sf0.001"))))
     scan_filters = [line for line in text.splitlines() if "PushedFilters" in line or "DataFilters" in line]
     assert all("parse_json" not in line.lower() and "parsejson" not in line.lower() for line in scan_filters)
+
+
+def test_duplicate_check_prunes_the_raw_scan_to_the_batch_offsets(spark):
+    folder = tables_dir("sf0.001")
+    batch = read_topic_log(spark, folder).limit(50)
+    text = plan(landing.unseen(batch, read_raw(spark, folder)))
+    raw_scan = [line for line in text.splitlines() if "PushedFilters" in line and "kafka_offset" in line]
+    assert raw_scan and "GreaterThanOrEqual(kafka_offset" in raw_scan[0]

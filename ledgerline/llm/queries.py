@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import mixing, secrets, toxicity
+from ledgerline.llm import mixing, quality, secrets, toxicity, warc
 from ledgerline.llm.decontamination import leaked_items
 from ledgerline.llm.near_duplicates import near_duplicate_groups
+from ledgerline.llm.shared import stored
+from ledgerline.llm.token_counts import read_vocabulary, token_counts
+from ledgerline.llm.url_rules import ListRule, judged
 from ledgerline.sources.tables import read_table
 
 
@@ -62,3 +67,48 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _of_kind(*kinds: str) -> Column:
     return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its text statistics, whether these fail fixed limits, and the verdict of the learned rules."""
+    documents = read_table(spark, tables_dir, "documents")
+    statistics = stored(quality.text_statistics(documents), "text-statistics")
+    failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
+    rules = quality.learn_rules(statistics.filter(~failed), read_table(spark, tables_dir, "labels"))
+    return statistics.select(
+        F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & quality.verdict(rules).isNull()).alias("kept"), quality.verdict(rules).alias("rule"),
+    )
+
+
+# Hosts and paths with a known verdict.
+URL_LIST = [
+    ListRule("com", "/", block=False),
+    ListRule("example.com", "/en/", block=True),
+    ListRule("www.example.com", "/en/", block=False),
+    ListRule("net", "/es/", block=True),
+    ListRule("net", "/fr/", block=True),
+]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's URL with the list rule that fits it, and whether to block it."""
+    return judged(read_table(spark, tables_dir, "pages"), URL_LIST)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives, read these back, and return what each record holds."""
+    found = warc.read_archives(warc.archive_pages(read_table(spark, tables_dir, "pages")))
+    return found.withColumnRenamed("id", "page_id").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document with its number of word pieces.
+
+    ``vocabulary`` is a tokenizer file with word ends; by default ``word_bpe_49k.json`` in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts(read_table(spark, tables_dir, "documents"), read_vocabulary(path))

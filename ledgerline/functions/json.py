@@ -30,8 +30,14 @@ def _c(col: Column | str) -> Column:
 
 
 def parse(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; null for text that is not JSON."""
-    return F.try_parse_json(_c(text))
+    """Parse JSON text into a VARIANT; null for text that is not exactly one JSON value.
+
+    The parser stops after a complete value, whatever follows. So the text is
+    parsed as the content of an array and of an object: no text with more than
+    one value fits into both.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"v":'), _c(text), F.lit("}"))).isNotNull()
+    return F.when(whole, F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit("]"))), "$[0]", "variant"))
 
 
 def is_object(v: Column) -> Column:
@@ -131,7 +137,7 @@ def carried_id(f: Column, t: Column | None = None) -> Column:
     or text holding exactly an integer; anything else gives null."""
     t = json_type(f) if t is None else t
     text = F.try_variant_get(f, "$", "string")
-    as_num = F.try_variant_get(f, "$", "decimal(38,6)")
+    as_num = F.try_variant_get(f, "$", "decimal(38,18)")
     return (
         F.when(
             t.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.try_variant_get(f, "$", "bigint")
@@ -156,7 +162,7 @@ def as_int_rounded(f: Column, t: Column | None = None) -> Column:
     """Number rounded half away from zero to an INT, or integer text."""
     t = json_type(f) if t is None else t
     text = F.try_variant_get(f, "$", "string")
-    rounded = F.round(F.try_variant_get(f, "$", "decimal(38,9)"), 0)
+    rounded = F.round(F.try_variant_get(f, "$", "decimal(38,27)"), 0)  # all digits, so it rounds once
     return (
         F.when(is_number_type(t), rounded.try_cast("int"))
         .when((t == "STRING") & text.rlike(INTEGER_TEXT), F.trim(text).try_cast("int"))

@@ -104,6 +104,7 @@ def advance(watermarks: DataFrame, new_ids: dict[tuple[str, str], int], now) ->
     """The control table after a run: each listed source's cursor becomes the greater of
     its old value and the new id, and a changed row is stamped with ``now``.
 
+    All changed rows get one stamp, which is not earlier than any of their old ones.
     Rows of other sources, and sources whose cursor does not move, are unchanged.
     """
     moved = None
@@ -116,12 +117,14 @@ def advance(watermarks: DataFrame, new_ids: dict[tuple[str, str], int], now) ->
         moved = F.when(cond, F.lit(new_id)) if moved is None else moved.when(cond, F.lit(new_id))
     if moved is None:
         return watermarks
-    return watermarks.select(
+    newest = watermarks.where(moved.isNotNull()).agg(F.max("updated_at").alias("newest"))
+    stamp = F.greatest(F.lit(now).cast("timestamp"), F.col("newest"))
+    return watermarks.join(F.broadcast(newest)).select(
         "source_schema",
         "source_table",
         "id_column",
         F.coalesce(moved.cast("bigint"), F.col("last_processed_id")).alias("last_processed_id"),
-        F.when(moved.isNotNull(), F.greatest(F.lit(now).cast("timestamp"), F.col("updated_at")))
+        F.when(moved.isNotNull(), stamp)
         .otherwise(F.col("updated_at"))
         .alias("updated_at"),
     )

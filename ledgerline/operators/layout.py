@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Tasks to decode scanned payloads in. Unset: as many as the scan has.
+DECODE_PARTITIONS = "spark.ledgerline.decodePartitions"
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
 
-    Used before CPU-heavy per-row work (JSON decoding and validation) when the
-    input arrives in fewer partitions than there are cores, as a file with a
-    single row group does. Large inputs already have more partitions than cores
-    and are returned unchanged, with no shuffle.
+def spread(scan: DataFrame) -> DataFrame:
+    """Spread scanned rows over as many tasks as the session's setting asks for.
+
+    JSON decoding costs far more than the scan. A table in a few files that
+    can't be split is read by a few tasks; the setting lets all cores decode it. A table in many files needs
+    none, and is not shuffled.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    partitions = int(scan.sparkSession.conf.get(DECODE_PARTITIONS, "0"))
+    return scan.repartition(partitions) if partitions else scan

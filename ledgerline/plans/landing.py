@@ -28,13 +28,13 @@ LANDED_COLUMNS = [
 
 def topic_stream(state: PipelineState, max_files_per_trigger: int | None = None,
                  paths: tuple[str, ...] | None = None) -> DataFrame:
-    """The topic log as a stream of Parquet files (the initial log and anything appended)."""
+    """The topic log as a stream of Parquet files (the initial log and anything appended).
+
+    Both are sources from the first run on, since a stream resumes only with the sources it began with.
+    """
     spark = state.spark
     if paths is None:
-        paths = (table_path(state.tables_dir, "topic_messages"),)
-        appended = f"{state.root}/topics"
-        if snapshots.exists(spark, appended):
-            paths = paths + (appended,)
+        paths = (table_path(state.tables_dir, "topic_messages"), snapshots.make_dir(spark, f"{state.root}/topics"))
     streams = []
     for p in paths:
         schema = TOPIC_SCHEMA if p != f"{state.root}/topics" else TOPIC_WITH_APPEND

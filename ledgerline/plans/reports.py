@@ -35,8 +35,9 @@ def _decoding_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(_log(spark, tables_dir))
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def _union(spark: SparkSession, frames: list[DataFrame], schema: str) -> DataFrame:
+    """All rows of the frames; an empty frame of ``schema`` when there are none."""
+    return reduce(lambda a, b: a.unionByName(b), frames) if frames else spark.createDataFrame([], schema)
 
 
 # Table contracts ---------------------------------------------------------------------------
@@ -245,7 +246,7 @@ def extraction_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
                 F.min("created_at").cast("timestamp").alias("oldest_created_at"),
             ).select(F.lit(spec.source_table).alias("source_table"), "*")
         )
-    return _union(frames)
+    return _union(spark, frames, "source_table string, waiting bigint, min_id bigint, max_id bigint, oldest_created_at timestamp")
 
 
 def extract_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,7 +280,7 @@ def unpublished_below_watermark(spark: SparkSession, tables_dir: str) -> DataFra
                 F.col("created_at").cast("timestamp").alias("created_at"),
             )
         )
-    return _union(frames)
+    return _union(spark, frames, "source_table string, id bigint, created_at timestamp")
 
 
 def watermark_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:

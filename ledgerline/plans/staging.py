@@ -28,18 +28,14 @@ def _now() -> dt.datetime:
 
 
 def raw_stream(state: PipelineState, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw table (initial rows and landed batches) as a stream of Parquet files."""
-    spark = state.spark
+    """The raw table (initial rows and landed batches) as a stream of Parquet files.
 
-    stream = parquet_stream(spark, state.raw_base_path, RAW_SCHEMA, max_files_per_trigger)
-    if snapshots.list_dirs(spark, state.landed_path):
-        landed = (
-            spark.readStream.schema(T.StructType([*RAW_SCHEMA.fields, T.StructField("batch_id", T.StringType())]))
-            .option("maxFilesPerTrigger", max_files_per_trigger or 1000)
-            .parquet(state.landed_path)
-        )
-        stream = stream.unionByName(conform(landed, RAW_SCHEMA))
-    return stream
+    Both are sources from the first run on, since a stream resumes only with the sources it began with.
+    """
+    spark = state.spark
+    with_batch = T.StructType([*RAW_SCHEMA.fields, T.StructField("batch_id", T.StringType())])
+    landed = parquet_stream(spark, snapshots.make_dir(spark, state.landed_path), with_batch, max_files_per_trigger)
+    return parquet_stream(spark, state.raw_base_path, RAW_SCHEMA, max_files_per_trigger).unionByName(conform(landed, RAW_SCHEMA))
 
 
 def run_staging(state: PipelineState, stream: DataFrame | None = None, checkpoint: str | None = None,
@@ -113,33 +109,22 @@ def staging_claim_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drain(state: PipelineState, size: int = CLAIM_SIZE) -> DataFrame:
     """Claim-and-stage runs of ``size`` events in id order until nothing is pending.
 
-    Pending rows are ranked once (distributed, see ``dense_rank_by``) and
-    validated once into a working table; each run then writes its own batch of
-    the outcome log, committed before the next run starts. Returns one row per
-    run: run, first_id, last_id, processed, errors, total.
+    Pending rows are validated and ranked once (distributed, see
+    ``dense_rank_by``) into a working table; each run then appends its own slice
+    to the outcome log, committed before the next run starts. Returns one row per
+    run of this drain: run, first_id, last_id, processed, errors, total.
     """
     spark = state.spark
-    ranked = dense_rank_by(pending(state.raw_current()).select(*RAW_SCHEMA.fieldNames()), "id")
-    work_path = f"{state.root}/_work/drain"
-    (
-        ranked.withColumn("run", (F.floor((F.col("rank") - 1) / size) + 1).cast("int"))
-        .drop("rank")
-        .write.mode("overwrite")
-        .partitionBy("run")
-        .parquet(work_path)
-    )
-    work = spark.read.parquet(work_path)
+    label = f"drain{time.time_ns():020d}"
+    ranked = dense_rank_by(staging.outcomes(pending(state.raw_current()), _now()), "id")
+    ranked = ranked.withColumn("run", (F.floor((F.col("rank") - 1) / size) + 1).cast("int")).drop("rank")
+    work_path = f"{state.root}/_work/{label}"
+    ranked.write.partitionBy("run").parquet(work_path)
+    work = spark.read.schema(ranked.schema).parquet(work_path)
     for run in range(1, math.ceil(work.count() / size) + 1):
-        out = staging.outcomes(work.where(F.col("run") == run).drop("run"), _now())
-        out.write.mode("overwrite").parquet(f"{state.outcomes_path}/batch_id=drain{run:09d}")
+        work.where(F.col("run") == run).drop("run").write.parquet(f"{state.outcomes_path}/batch_id={label}-{run:09d}")
     state.write_stages()
-    log = state.outcomes()
-    if log is None:
-        return spark.createDataFrame(
-            [], "run int, first_id bigint, last_id bigint, processed bigint, errors bigint, total bigint"
-        )
-    run_of_batch = F.regexp_extract(F.col("batch_id").cast("string"), r"^drain([0-9]+)$", 1).cast("int")
-    return log.groupBy(run_of_batch.alias("run")).agg(
+    return work.groupBy("run").agg(
         F.min("id").alias("first_id"),
         F.max("id").alias("last_id"),
         F.count_if(F.col("error_message").isNull()).cast("bigint").alias("processed"),

@@ -43,12 +43,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write their tables, streaming checkpoints and lineage cuts below it, so
     that any executor can read them after another one is lost. When the session
-    names none, a folder inside the session's table warehouse (shared storage
-    on a cluster) is set as the checkpoint folder and used.
+    names none, a local session uses a folder inside its table warehouse; on a
+    cluster this is an error, because executors would write to their own disks.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not path and spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_ledgerline_checkpoints")

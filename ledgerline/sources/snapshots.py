@@ -31,6 +31,19 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def make_dir(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists; returns its path."""
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+    return path
+
+
+def committed(spark: SparkSession, base: str) -> list[str]:
+    """Paths of all committed snapshots below ``base``, oldest first."""
+    names = [n for n in list_dirs(spark, base) if n.startswith("snapshot=")]
+    return [f"{base}/{n}" for n in names if exists(spark, f"{base}/{n}/_SUCCESS")]
+
+
 def latest(spark: SparkSession, base: str) -> str | None:
     """Path of the newest committed snapshot below ``base``, or None."""
     for name in reversed(list_dirs(spark, base)):

@@ -52,11 +52,15 @@ class FileTopicLog:
         self.partitions = partitions
 
     def appended(self) -> DataFrame | None:
-        """Messages published to this log (not those of the base logs), or None."""
-        dirs = [d for d in snapshots.list_dirs(self.spark, self.path) if d.startswith("append=")]
-        if not dirs:
-            return None
-        return conform(self.spark.read.parquet(*[f"{self.path}/{d}" for d in dirs]), TOPIC_SCHEMA)
+        """Messages of completed publishes to this log (not those of the base logs), or None."""
+        return self._folders([d for d in self._appends() if snapshots.exists(self.spark, f"{self.path}/{d}/_SUCCESS")])
+
+    def _appends(self) -> list[str]:
+        """Folders of all publishes, also of one that failed or is still writing, oldest first."""
+        return [d for d in snapshots.list_dirs(self.spark, self.path) if d.startswith("append=")]
+
+    def _folders(self, names: list[str]) -> DataFrame | None:
+        return self.spark.read.schema(TOPIC_SCHEMA).parquet(*[f"{self.path}/{d}" for d in names]) if names else None
 
     def read(self) -> DataFrame:
         frames = [conform(self.spark.read.parquet(p), TOPIC_SCHEMA) for p in self.base_paths]
@@ -86,11 +90,19 @@ class FileTopicLog:
         Every publish records the offsets it reached in a small side table per
         topic, so the log itself is scanned (offset columns of one topic only)
         just once, on the first publish to a topic that already holds messages.
-        Publishes to different topics never touch the same side table.
+        Publishes to different topics never touch the same side table. A publish
+        that stopped before it recorded its offsets may have left messages: the
+        folders that are newer than the record are read as well, so no offset is used twice.
         """
         latest = snapshots.latest(self.spark, self.offsets_path(topic))
         if latest is not None:
-            rows = self.spark.read.parquet(latest).collect()
+            recorded = self.spark.read.parquet(latest)
+            stamp = latest.rsplit("=", 1)[1]
+            newer = self._folders([d for d in self._appends() if d.split("=", 1)[1] > stamp])
+            if newer is not None:
+                used = newer.where(F.col("topic") == topic).select("partition", (F.col("offset") + 1).alias("next_offset"))
+                recorded = recorded.unionByName(used)
+            rows = recorded.groupBy("partition").agg(F.max("next_offset").alias("next_offset")).collect()
         else:
             rows = (
                 self.read()
@@ -108,18 +120,18 @@ class FileTopicLog:
         """(key, partition) for every key the topic already holds, one row per key.
 
         Like the offsets, this index is kept in a side table per topic and built
-        from the log only on the first publish.
+        from the log only on the first publish. Later ones add their new keys.
         """
-        latest = snapshots.latest(self.spark, self.keys_path(topic))
-        if latest is None:
+        base = self.keys_path(topic)
+        if snapshots.latest(self.spark, base) is None:
             built = (
                 self.read()
                 .where((F.col("topic") == topic) & F.col("key").isNotNull())
                 .groupBy(F.col("key").cast("string").alias("key"))
                 .agg(F.min("partition").alias("partition"))
             )
-            latest = snapshots.write(built, self.keys_path(topic))
-        return self.spark.read.parquet(latest)
+            snapshots.write(built, base)
+        return self.spark.read.parquet(*snapshots.committed(self.spark, base))
 
     def publish(self, messages: DataFrame, now, topic: str, min_id: int | None = None) -> DataFrame:
         """Append messages (topic, key, event_id, value) of one topic; return them with their positions.
@@ -183,7 +195,7 @@ class FileTopicLog:
             new_keys = written.select(F.col("key").cast("string").alias("key"), "partition").join(
                 current.select("key"), "key", "left_anti"
             )
-            snapshots.write(current.unionByName(new_keys.dropDuplicates(["key"])), self.keys_path(topic))
+            snapshots.write(new_keys.dropDuplicates(["key"]), self.keys_path(topic))
         return positioned.drop("_new_key")
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators import staging
-from ledgerline.operators.layout import spread
 from ledgerline.operators.validate import pending
 from ledgerline.sources import snapshots
 
@@ -60,7 +59,7 @@ class StagingJob:
         done = self._handled_earlier(rows, batch_id)
         if done is not None:
             rows = rows.join(done, "id", "left_anti")
-        return staging.outcomes(spread(rows), _now())
+        return staging.outcomes(rows, _now())
 
     def process_batch(self, raw_batch: DataFrame, batch_id: int) -> None:
         out = self.batch_output(raw_batch, batch_id).sortWithinPartitions("id")

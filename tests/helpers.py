@@ -20,6 +20,8 @@ TABLES = [
     "stage_transactions",
     "stage_payments",
     "stage_credit",
+    "publish_log",
+    "staging_outcomes",
 ]
 
 

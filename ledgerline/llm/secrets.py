@@ -48,7 +48,6 @@ PARTS = (
          needs=("access", "user", "endpoint"), hint="[0-9]"),
 )
 STRONG = tuple(p.kind for p in PARTS if not p.needs)
-_ORDER = F.create_map(*[F.lit(x) for i, p in enumerate(PARTS) for x in (p.kind, i)])
 
 
 def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -92,7 +91,8 @@ def span_text(spans: Column) -> Column:
 def secrets_by_document(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: the id, ``counts`` of each kind of span and ``spans``, an array in order of start."""
     keys, spans = find_secrets(documents, id_column, text_column)
-    entry = F.struct("start", _ORDER[F.col("kind")].alias("order"), "end", "kind")
+    order = F.array_position(F.array(*[F.lit(part.kind) for part in PARTS]), F.col("kind")).cast("int")
+    entry = F.struct("start", order.alias("order"), "end", "kind")
     found = spans.groupBy("key").agg(F.array_sort(F.collect_list(entry)).alias("spans"))
     return keys.join(found, "key", "left").select(
         F.col("id").alias(id_column),

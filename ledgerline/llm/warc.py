@@ -26,6 +26,7 @@ from ledgerline.session import new_run_dir
 
 ARCHIVE_BYTES = 64 << 20  # a task starts a new archive beyond this size
 DATE = "1970-01-01T00:00:00Z"  # capture date of pages that come without one
+READ_TASKS = 10_000  # archives are dealt to at most so many tasks
 _CHUNK = 1 << 16
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -100,7 +101,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                             rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    spread = archives.select("archive").repartition("archive")
+    # With the number given, Spark keeps the tasks apart; by size it would put all paths, being short, into one task.
+    spread = archives.select("archive").repartition(max(1, min(archives.count(), READ_TASKS)))
     return spread.mapInArrow(run, "id long, url string, payload_bytes long, payload_digest string, "
                                   "record_type string, refers_to long, payload binary")
 

@@ -70,28 +70,23 @@ def stage_freshness(stages: dict[str, DataFrame]) -> DataFrame:
 
 def stage_lineage_check(raw: DataFrame, stages: dict[str, DataFrame]) -> DataFrame:
     """Stage rows whose position is not a PROCESSED raw event routed to the same entity."""
-    traced = (
-        raw.where(F.col("processing_status") == "PROCESSED")
-        .select("kafka_topic", "partition_id", "kafka_offset", entity_of(F.col("event_type")).alias("_entity"))
-        .where(F.col("_entity").isNotNull() & F.col("kafka_topic").isNotNull())
-        .dropDuplicates()
-    )
-    frames = []
-    for spec in SPECS:
-        rows = stages[spec.entity].select(
+    position = ["kafka_topic", "partition_id", "kafka_offset"]
+    traced = raw.where(F.col("processing_status") == "PROCESSED").select(
+        *position, entity_of(F.col("event_type")).alias("_entity"), F.lit(True).alias("_traced")
+    ).distinct()
+    staged = [
+        stages[spec.entity].select(
             F.lit(spec.stage_name).alias("table_name"),
             F.col(spec.id_column).alias("id"),
-            "kafka_topic",
-            "partition_id",
-            "kafka_offset",
+            *position,
             F.lit(spec.entity).alias("_entity"),
         )
-        frames.append(
-            rows.join(traced, ["kafka_topic", "partition_id", "kafka_offset", "_entity"], "left_anti").select(
-                "table_name", "id", "kafka_topic", "partition_id", "kafka_offset"
-            )
-        )
-    return reduce(lambda a, b: a.unionByName(b), frames)
+        for spec in SPECS
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b), staged)
+    # Spark would push an anti join below the union, and so scan the raw table once per stage table.
+    found = rows.join(traced, [*position, "_entity"], "left")
+    return found.where(F.col("_traced").isNull()).select("table_name", "id", *position)
 
 
 def out_of_order_overwrites(raw: DataFrame) -> DataFrame:

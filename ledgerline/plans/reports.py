@@ -266,21 +266,23 @@ def extract_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unpublished_below_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source rows at or below the cursor whose id no message on their topic carries."""
     configure(spark)
-    carried = topics.carried_ids(_decoding_log(spark, tables_dir)).select("topic", "event_id").distinct()
-    frames = []
-    for spec, w in zip(SPECS, _cursors(spark, tables_dir).values()):
-        if w is None:
-            continue
-        src = read_table(spark, tables_dir, spec.source_name).where(F.col(spec.id_column) <= F.lit(w))
-        on_topic = carried.where(F.col("topic") == spec.topic).select(F.col("event_id").alias(spec.id_column))
-        frames.append(
-            src.join(on_topic, spec.id_column, "left_anti").select(
-                F.lit(spec.source_table).alias("source_table"),
-                F.col(spec.id_column).alias("id"),
-                F.col("created_at").cast("timestamp").alias("created_at"),
-            )
+    frames = [
+        read_table(spark, tables_dir, spec.source_name).where(F.col(spec.id_column) <= F.lit(w)).select(
+            F.lit(spec.source_table).alias("source_table"),
+            F.col(spec.id_column).alias("id"),
+            F.col("created_at").cast("timestamp").alias("created_at"),
+            F.lit(spec.topic).alias("topic"),
         )
-    return _union(spark, frames, "source_table string, id bigint, created_at timestamp")
+        for spec, w in zip(SPECS, _cursors(spark, tables_dir).values())
+        if w is not None
+    ]
+    published = _union(spark, frames, "source_table string, id bigint, created_at timestamp, topic string")
+    carried = topics.carried_ids(_decoding_log(spark, tables_dir)).select(
+        "topic", F.col("event_id").alias("id"), F.lit(True).alias("_carried")
+    ).distinct()
+    # Spark would push an anti join below the union, and so decode the topic log once per source.
+    found = published.join(carried, ["topic", "id"], "left")
+    return found.where(F.col("_carried").isNull()).select("source_table", "id", "created_at")
 
 
 def watermark_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:

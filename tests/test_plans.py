@@ -42,6 +42,13 @@ def test_decoding_is_not_pushed_into_scan_filters(spark):
     assert all("parse_json" not in line.lower() and "parsejson" not in line.lower() for line in scan_filters)
 
 
+def test_reports_scan_the_large_tables_once(spark):
+    folder = tables_dir("sf0.001")
+    for report, table in [(reports.stage_lineage_check, "raw_events"), (reports.unpublished_below_watermark, "topic_messages"),
+                          (reports.consumer_lag, "topic_messages"), (reports.consumer_lag, "raw_events")]:
+        assert plan(report(spark, folder)).count(f"/{table}.parquet]") == 1
+
+
 def test_duplicate_check_prunes_the_raw_scan_to_the_batch_offsets(spark):
     folder = tables_dir("sf0.001")
     batch = read_topic_log(spark, folder).limit(50)

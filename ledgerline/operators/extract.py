@@ -21,13 +21,14 @@ class WatermarkNotFound(RuntimeError):
     """The control table has no row for a source."""
 
 
-def _source_row(spec: EntitySpec) -> Column:
+def source_row(spec: EntitySpec) -> Column:
+    """Condition for the source's row of the control table."""
     return (F.col("source_schema") == spec.source_schema) & (F.col("source_table") == spec.source_table)
 
 
 def last_processed_id(watermarks: DataFrame, spec: EntitySpec) -> int:
     """The source's cursor; fails when the control table has no row for it."""
-    rows = watermarks.where(_source_row(spec)).select("last_processed_id").limit(1).collect()
+    rows = watermarks.where(source_row(spec)).select("last_processed_id").limit(1).collect()
     if not rows:
         raise WatermarkNotFound(f"Watermark for {spec.source_schema}.{spec.source_table} was not found")
     return int(rows[0][0])

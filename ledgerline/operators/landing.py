@@ -8,16 +8,15 @@ partition).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
 
 POSITION = ["kafka_topic", "partition_id", "kafka_offset"]
 
-# Largest number of per-partition offset ranges put into one filter.
-MAX_RANGE_TERMS = 256
-
 
 def to_raw(messages: DataFrame, now=None) -> DataFrame:
     """Raw rows from topic messages: payload text, lifted header, position, status NEW.
@@ -49,63 +48,53 @@ def to_raw(messages: DataFrame, now=None) -> DataFrame:
     )
 
 
-def unseen(messages: DataFrame, raw: DataFrame) -> DataFrame:
+def offset_ranges(messages: DataFrame) -> list[tuple[str, int, int, int]]:
+    """(topic, partition, first offset, last offset) of a batch, one entry per topic partition, in order."""
+    ranges = messages.groupBy("topic", "partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    return sorted(map(tuple, ranges.dropna().collect()))
+
+
+def unseen(messages: DataFrame, raw: DataFrame, ranges: list[tuple[str, int, int, int]]) -> DataFrame:
     """Messages whose position is not in ``raw``, one copy per position.
 
-    The raw side is cut to the offset range the batch covers in each topic
-    partition (one small row per partition reaches the driver), so Parquet
-    statistics skip most of a large raw table whose files are sorted by
-    position. Raw rows with a null position match nothing.
+    The raw side is cut to the batch's ``ranges``: the scan to the offsets between
+    the lowest and the highest, so that Parquet statistics skip most of a large
+    table, and its rows to the range of their own topic partition. Raw rows with a
+    null position match nothing.
     """
-    batch = messages.dropDuplicates(["topic", "partition", "offset"])
-    ranges = batch.groupBy("topic", "partition").agg(F.min("offset"), F.max("offset")).collect()
-    if not ranges:
-        return batch
-    if len(ranges) > MAX_RANGE_TERMS:
-        # Very many partitions: one range per topic keeps the filter expression small.
-        per_topic: dict[str, tuple[int, int]] = {}
-        for topic, _, lo, hi in ranges:
-            old = per_topic.get(topic, (lo, hi))
-            per_topic[topic] = (min(old[0], lo), max(old[1], hi))
-        ranges = [(t, None, lo, hi) for t, (lo, hi) in per_topic.items()]
-    in_batch_ranges = None
-    for topic, partition, lo, hi in ranges:
-        cond = (F.col("kafka_topic") == topic) & F.col("kafka_offset").between(lo, hi)
-        if partition is not None:
-            cond = cond & (F.col("partition_id") == partition)
-        in_batch_ranges = cond if in_batch_ranges is None else in_batch_ranges | cond
-    landed = raw.where(in_batch_ranges).select(
-        F.col("kafka_topic").alias("topic"),
-        F.col("partition_id").alias("partition"),
-        F.col("kafka_offset").alias("offset"),
+    position = ["topic", "partition", "offset"]
+    table = messages.sparkSession.createDataFrame(ranges, "topic string, partition int, first bigint, last bigint")
+    lowest, highest = min((r[2] for r in ranges), default=0), max((r[3] for r in ranges), default=0)
+    landed = raw.where(F.col("kafka_offset").between(lowest, highest)).select(
+        F.col("kafka_topic").alias("topic"), F.col("partition_id").alias("partition"), F.col("kafka_offset").alias("offset")
     )
-    return batch.join(landed, ["topic", "partition", "offset"], "left_anti")
+    # One row per topic partition.
+    in_range = landed.join(F.broadcast(table), ["topic", "partition"]).where(F.col("offset").between(F.col("first"), F.col("last")))
+    return messages.dropDuplicates(position).join(in_range.select(position), position, "left_anti")
 
 
-def assign_ids(rows: DataFrame, after: int) -> DataFrame:
+def assign_ids(rows: DataFrame, ranges: list[tuple[str, int, int, int]], after: int) -> DataFrame:
     """Give raw rows ids above ``after``: distinct, and increasing with the offset inside
     each topic partition.
 
-    Each topic partition gets a block as wide as its offset span in the batch;
-    id = after + block start + (offset - first offset) + 1. Only a table with
-    one row per topic partition is computed and broadcast, so there is no sort
-    and no window over the rows themselves, and a hot partition is no bottleneck.
+    Each topic partition gets a block as wide as its range of offsets;
+    id = after + block start + (offset - first offset) + 1. There is no sort and no
+    window over the rows themselves, and a hot partition is no bottleneck.
     """
-    spans = rows.groupBy(*POSITION[:2]).agg(
-        F.min("kafka_offset").alias("_first"), (F.max("kafka_offset") - F.min("kafka_offset") + 1).alias("_span")
-    )
-    order = Window.orderBy(*POSITION[:2]).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = spans.select(*POSITION[:2], "_first", F.coalesce(F.sum("_span").over(order), F.lit(0)).alias("_start"))
+    widths = [last - first + 1 for _, _, first, last in ranges]
+    blocks = [(topic, partition, start - first) for (topic, partition, first, _), start in zip(ranges, accumulate(widths, initial=0))]
+    table = rows.sparkSession.createDataFrame(blocks, "kafka_topic string, partition_id int, _shift bigint")
     return (
-        rows.join(F.broadcast(blocks), POSITION[:2])
-        .withColumn("id", F.lit(after) + F.col("_start") + (F.col("kafka_offset") - F.col("_first")) + 1)
-        .drop("_first", "_start")
+        rows.join(F.broadcast(table), POSITION[:2])
+        .withColumn("id", F.lit(after) + F.col("_shift") + F.col("kafka_offset") + 1)
+        .drop("_shift")
     )
 
 
 def land(messages: DataFrame, raw: DataFrame, after: int, now=None) -> DataFrame:
     """Raw rows to append for a batch of topic messages (columns of the raw table)."""
-    rows = assign_ids(to_raw(unseen(messages, raw), now), after)
+    ranges = offset_ranges(messages)
+    rows = assign_ids(to_raw(unseen(messages, raw, ranges), now), ranges, after)
     # Sorted by position inside each file, so later duplicate checks can skip row groups.
     return rows.sortWithinPartitions(*POSITION).select(
         "id",

@@ -1,36 +1,30 @@
 """Dense ranks without a single-task sort.
 
 ``row_number()`` over an unpartitioned window moves every row to one task. Here
-the ordering column is cut into ranges of bounded width: a small table of
-per-range counts gives each range its starting rank, and rows are numbered
-inside their range only.
+Spark deals the rows to tasks by sampled ranges, which hold about as many rows
+each. A row's rank is its place in its task after the rows of the tasks before.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A row's place holds the number of its task above this bit.
+_TASK_BIT = 33
+
+
+def dense_rank_by(df: DataFrame, column: str, path: str, name: str = "rank") -> DataFrame:
+    """Add ``name``: the 1-based rank of each row by ``column`` (values must be distinct).
 
-def dense_rank_by(df: DataFrame, column: str, target_range_rows: int = 100_000, name: str = "rank") -> DataFrame:
-    """Add ``name``: the 1-based rank of each row by ``column`` (values must be distinct)."""
-    stats = df.agg(F.count(F.lit(1)), F.min(column), F.max(column)).collect()[0]
-    n, lo, hi = stats[0], stats[1], stats[2]
-    if not n:
-        return df.withColumn(name, F.lit(None).cast("bigint"))
-    ranges = max(1, math.ceil(n / target_range_rows))
-    width = max(1, math.ceil((hi - lo + 1) / ranges))
-    bucketed = df.withColumn("_range", F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("bigint"))
-    counts = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    # The per-range table has about n / target_range_rows rows.
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    inside = F.row_number().over(Window.partitionBy("_range").orderBy(column))
-    return (
-        bucketed.withColumn("_inside", inside)
-        .join(starts, "_range")
-        .withColumn(name, (F.col("_start") + F.col("_inside")).cast("bigint"))
-        .drop("_range", "_inside", "_start")
-    )
+    The sorted rows are stored in the new folder ``path``, since a second sampling could deal them differently.
+    """
+    placed = df.repartitionByRange(column).sortWithinPartitions(column).withColumn("_place", F.monotonically_increasing_id())
+    placed.write.parquet(path)
+    stored = df.sparkSession.read.schema(placed.schema).parquet(path).withColumn("_task", F.shiftright("_place", _TASK_BIT))
+    # One row per task.
+    sizes = stored.groupBy("_task").agg(F.count("*").alias("_rows"))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_task", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    inside = F.col("_place") - F.shiftleft("_task", _TASK_BIT)
+    return stored.join(F.broadcast(starts), "_task").withColumn(name, F.col("_start") + inside + 1).drop("_task", "_place", "_start")

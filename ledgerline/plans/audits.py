@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import configure
+from ledgerline.operators.layout import spread
+from ledgerline.operators.validate import validate
+from ledgerline.session import configure, new_run_dir
 from ledgerline.sources.tables import read_raw, read_table, read_watermarks
-from ledgerline.specs import SPECS
+from ledgerline.specs import SPECS, STAGE_TAIL
 
 
 def late_commit_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,3 +83,38 @@ def landing_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where("newest_seq_before > publish_seq")
         .select("publish_seq", "topic", "message_key", "raw_id", "newest_seq_before")
     )
+
+
+def stage_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version that a transaction, payment or credit application went through, which stage upserts overwrite.
+
+    All valid raw events count, whatever their status, in the order of their raw ids.
+    Neighbours with equal business values are one version.
+    """
+    configure(spark)
+    entities = [spec.entity for spec in SPECS]
+    # Stored, since Spark would validate again inside the filter on valid events.
+    path = new_run_dir(spark, "versions")
+    validate(spread(read_raw(spark, tables_dir))).select("id", "entity", *entities).write.parquet(path)
+
+    def value(columns: list[str]) -> Column:
+        return F.coalesce(*[F.col(f"{entity}.{column}") for entity, column in zip(entities, columns)])
+
+    not_business = [c for c in STAGE_TAIL if c != "loaded_at"]
+    events = spark.read.parquet(path).select(
+        "entity",
+        value([spec.id_column for spec in SPECS]).alias("id"),
+        F.col("id").alias("first_raw_id"),
+        value(["event_timestamp"] * len(SPECS)).alias("event_timestamp"),
+        value(["status"] * len(SPECS)).alias("status"),
+        value([spec.amount_column for spec in SPECS]).alias("amount"),
+        F.struct(*[F.col(entity).dropFields(*not_business).alias(entity) for entity in entities]).alias("business"),
+    ).where(F.col("id").isNotNull())
+    in_order = Window.partitionBy("entity", "id").orderBy("first_raw_id")
+    return (
+        events.withColumn("same", F.col("business").eqNullSafe(F.lag("business").over(in_order)))
+        .where(~F.col("same"))
+        .withColumn("version", F.row_number().over(in_order))
+        .withColumn("next_raw_id", F.lead("first_raw_id").over(in_order))
+        .select("entity", "id", "version", "first_raw_id", "next_raw_id", "event_timestamp", "status", "amount")
+    )

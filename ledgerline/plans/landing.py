@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 from ledgerline.plans.state import PipelineState
 from ledgerline.sources import snapshots
 from ledgerline.sources.tables import RAW_SCHEMA, TOPIC_SCHEMA, conform, parquet_stream, table_path
+from ledgerline.sources.topics import merge_messages
 from ledgerline.streaming.landing import LandingJob
-from ledgerline.streaming.rates import start_rate_stream
+from ledgerline.streaming.rates import arrivals, per_minute_counts, start_rate_stream
 
 # Appended publishes live in folders named append=<stamp>, read as a partition column.
 TOPIC_WITH_APPEND = T.StructType([*TOPIC_SCHEMA.fields, T.StructField("append", T.StringType())])
@@ -39,10 +40,7 @@ def topic_stream(state: PipelineState, max_files_per_trigger: int | None = None,
     for p in paths:
         schema = TOPIC_SCHEMA if p != f"{state.root}/topics" else TOPIC_WITH_APPEND
         streams.append(conform(parquet_stream(spark, p, schema, max_files_per_trigger), TOPIC_SCHEMA))
-    out = streams[0]
-    for s in streams[1:]:
-        out = out.unionByName(s)
-    return out
+    return merge_messages(*streams)
 
 
 def run_landing(state: PipelineState, stream: DataFrame | None = None, checkpoint: str | None = None,
@@ -60,10 +58,7 @@ def run_landing(state: PipelineState, stream: DataFrame | None = None, checkpoin
 
 def landed_rows(state: PipelineState) -> DataFrame:
     """Rows the landing job added to the raw table."""
-    landed = state.landed()
-    if landed is None:
-        return state.spark.createDataFrame([], RAW_SCHEMA).select(*LANDED_COLUMNS)
-    return landed.select(*LANDED_COLUMNS)
+    return state.landed().select(*LANDED_COLUMNS)
 
 
 def land_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,12 +69,11 @@ def land_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final per-minute message counts of the topic stream (see ``streaming.rates``)."""
+    """Per-minute message counts of the topic stream (see ``streaming.rates``)."""
     state = PipelineState.fresh(spark, tables_dir, "rates")
     out = f"{state.root}/rates"
     query = start_rate_stream(spark, topic_stream(state), out, f"{state.root}/_checkpoints/rates")
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"rate stream failed: {query.exception()}")
-    batches = [n for n in snapshots.list_dirs(spark, out) if n.startswith("batch_id=")]
-    return spark.read.parquet(f"{out}/{max(batches)}")
+    return per_minute_counts(arrivals(spark, out))

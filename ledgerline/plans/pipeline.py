@@ -14,11 +14,18 @@ from ledgerline.plans.state import PipelineState
 from ledgerline.specs import SPECS
 
 
-def run_pipeline(state: PipelineState) -> None:
-    """Extract and publish all three sources, land the whole topic log, then stage."""
-    run_extraction(state)
+def run_pipeline(state: PipelineState) -> DataFrame:
+    """Extract and publish all three sources, land the whole topic log, then stage.
+
+    Returns what this run did in one row: published, landed, processed, errors.
+    """
+    published = sum(r["published"] for r in run_extraction(state).collect())
+    before = set(state.landed_batches())
     run_landing(state)
-    run_staging(state)
+    landed = state.landed([b for b in state.landed_batches() if b not in before]).count()
+    return run_staging(state).select(
+        F.lit(published).cast("bigint").alias("published"), F.lit(landed).cast("bigint").alias("landed"), "processed", "errors"
+    )
 
 
 def stage_contents(state: PipelineState) -> DataFrame:

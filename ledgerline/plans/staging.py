@@ -16,7 +16,7 @@ from ledgerline.operators.validate import pending
 from ledgerline.plans.state import PipelineState
 from ledgerline.sources import snapshots
 from ledgerline.sources.tables import RAW_SCHEMA, conform, parquet_stream
-from ledgerline.specs import CREDIT, PAYMENTS, TRANSACTIONS, EntitySpec
+from ledgerline.specs import CREDIT, PAYMENTS, SPECS, TRANSACTIONS, EntitySpec
 from ledgerline.streaming.staging import StagingJob
 
 # Batch size of one scheduled staging run, as the project schedules it.
@@ -57,7 +57,7 @@ def run_staging(state: PipelineState, stream: DataFrame | None = None, checkpoin
     written = [b for b in state.outcome_batches() if b not in before]
     if not written:
         return state.spark.createDataFrame([(0, 0, 0)], "processed bigint, errors bigint, total bigint")
-    return staging.summary(state.spark.read.parquet(*[f"{state.outcomes_path}/{b}" for b in written]))
+    return staging.summary(state.outcomes(written))
 
 
 def stage_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def claim_batch(state: PipelineState, size: int = CLAIM_SIZE, label: str | None
     Their outcomes are written as one batch of the outcome log; the stage
     snapshots are rewritten from it. Returns the batch's outcomes.
     """
-    batch = pending(state.raw_current(), limit=size)
+    batch = pending(state.raw_waiting(), limit=size)
     out = staging.outcomes(batch, _now())
     path = f"{state.outcomes_path}/batch_id={label or f'claim{time.time_ns():020d}'}"
     out.write.mode("overwrite").parquet(path)
@@ -116,7 +116,7 @@ def drain(state: PipelineState, size: int = CLAIM_SIZE) -> DataFrame:
     """
     spark = state.spark
     label = f"drain{time.time_ns():020d}"
-    ranked = dense_rank_by(staging.outcomes(pending(state.raw_current()), _now()), "id")
+    ranked = dense_rank_by(staging.outcomes(pending(state.raw_waiting()), _now()), "id", f"{state.root}/_work/{label}-sorted")
     ranked = ranked.withColumn("run", (F.floor((F.col("rank") - 1) / size) + 1).cast("int")).drop("rank")
     work_path = f"{state.root}/_work/{label}"
     ranked.write.partitionBy("run").parquet(work_path)
@@ -136,3 +136,36 @@ def drain(state: PipelineState, size: int = CLAIM_SIZE) -> DataFrame:
 def drain_pending_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = PipelineState.fresh(spark, tables_dir, "drain")
     return drain(state)
+
+
+def merge_outcomes(state: PipelineState) -> DataFrame:
+    """Merge the outcome log into new snapshots of the stage tables and of the raw table.
+
+    Every table reads the same before and after; later reads have less to apply.
+    Returns a row per table: table_name, batches (merged micro-batches that handled
+    events), rows_total, rows_rewritten, rows_changed.
+    """
+    batches = {spec.entity: state.unmerged(spec) for spec in SPECS}
+    raw_batches = state.unmerged_raw()
+    written = state.write_stages()
+    changed, rewritten = state.write_raw()
+    rows = [("raw_events", _with_events(state, raw_batches), state.raw_current().count(), rewritten, changed)]
+    for spec in SPECS:
+        total, log = state.stage(spec).count(), state.outcomes(batches[spec.entity])
+        ids = 0 if log is None else staging.changes(log, spec).select(spec.id_column).distinct().count()
+        rows.append((spec.stage_name, _with_events(state, batches[spec.entity]), total, total if spec.entity in written else 0, ids))
+    return state.spark.createDataFrame(
+        rows, "table_name string, batches array<string>, rows_total bigint, rows_rewritten bigint, rows_changed bigint"
+    )
+
+
+def _with_events(state: PipelineState, batches: list[str]) -> list[str]:
+    log = state.outcomes(batches)
+    return [] if log is None else sorted(r[0] for r in log.select(F.col("batch_id").cast("string")).distinct().collect())
+
+
+def stage_snapshot_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage every pending event, then merge the outcomes into new snapshots and report what that took."""
+    state = PipelineState.fresh(spark, tables_dir, "compaction")
+    run_staging(state, write_stages=False)
+    return merge_outcomes(state)

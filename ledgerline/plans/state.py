@@ -9,10 +9,12 @@ derived from the initial table plus what the run folder holds.
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import extract, staging
 from ledgerline.session import configure, new_run_dir
@@ -22,6 +24,17 @@ from ledgerline.sources.topics import FileTopicLog
 from ledgerline.specs import SPECS, EntitySpec
 
 
+@dataclass(frozen=True)
+class RawParts:
+    """The raw table as settled rows and open ones, with what its newest snapshot covers and lacks."""
+
+    settled: DataFrame
+    open: DataFrame
+    covered: set[str]
+    landed: list[str]
+    outcomes: list[str]
+
+
 @dataclass
 class PipelineState:
     spark: SparkSession
@@ -84,16 +97,23 @@ class PipelineState:
     def landed_path(self) -> str:
         return f"{self.root}/raw_landed"
 
-    def landed(self) -> DataFrame | None:
-        if not snapshots.list_dirs(self.spark, self.landed_path):
-            return None
-        return self.spark.read.parquet(self.landed_path)
+    def landed_batches(self) -> list[str]:
+        return snapshots.finished_batches(self.spark, self.landed_path)
+
+    def landed(self, batches: list[str] | None = None) -> DataFrame:
+        """Rows that landing added: those of ``batches``, or all."""
+        names = self.landed_batches() if batches is None else batches
+        return self._raw_rows([f"{self.landed_path}/{b}" for b in names])
+
+    def _raw_rows(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(RAW_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], RAW_SCHEMA)
+
+    def raw_base(self) -> DataFrame:
+        return conform(self.spark.read.parquet(self.raw_base_path), RAW_SCHEMA)
 
     def raw(self) -> DataFrame:
         """Raw rows as landed (statuses as they were when landed)."""
-        base = conform(self.spark.read.parquet(self.raw_base_path), RAW_SCHEMA)
-        landed = self.landed()
-        return base if landed is None else base.unionByName(conform(landed, RAW_SCHEMA))
+        return self.raw_base().unionByName(self.landed())
 
     # Staging outcomes and stage tables ---------------------------------------------------
 
@@ -101,22 +121,65 @@ class PipelineState:
     def outcomes_path(self) -> str:
         return f"{self.root}/outcomes"
 
-    def outcomes(self) -> DataFrame | None:
-        if not snapshots.list_dirs(self.spark, self.outcomes_path):
+    def outcome_batches(self) -> list[str]:
+        return snapshots.finished_batches(self.spark, self.outcomes_path)
+
+    def outcomes(self, batches: list[str] | None = None) -> DataFrame | None:
+        """The outcome log, or some ``batches`` of it; None when there are none."""
+        names = self.outcome_batches() if batches is None else batches
+        if not names:
             return None
-        return self.spark.read.parquet(self.outcomes_path)
+        return self.spark.read.option("basePath", self.outcomes_path).parquet(*[f"{self.outcomes_path}/{b}" for b in names])
+
+    def _raw_parts(self) -> RawParts:
+        base, is_open = self.raw_base(), F.col("processing_status").eqNullSafe("NEW")
+        path = snapshots.latest(self.spark, f"{self.root}/raw_open")
+        covered = snapshots.covered(self.spark, path) if path else set()
+        # Outcomes first: the rows that they are about have landed by then.
+        outcomes = [b for b in self.outcome_batches() if f"outcomes/{b}" not in covered]
+        landed = [b for b in self.landed_batches() if f"raw_landed/{b}" not in covered]
+        settled = self._raw_rows([f"{self.root}/{c}" for c in sorted(covered) if c.startswith("raw_settled/")])
+        waiting = self._raw_rows([path]) if path else base.where(is_open)
+        return RawParts(base.where(~is_open).unionByName(settled), waiting.unionByName(self.landed(landed)), covered, landed, outcomes)
 
     def raw_current(self) -> DataFrame:
         """Raw table with every handled row's outcome applied."""
-        o = self.outcomes()
-        return self.raw() if o is None else staging.with_outcomes(self.raw(), o)
+        parts = self._raw_parts()
+        log = self.outcomes(parts.outcomes)
+        return parts.settled.unionByName(parts.open if log is None else staging.with_outcomes(parts.open, log))
+
+    def raw_waiting(self) -> DataFrame:
+        """Raw rows that no staging run has handled yet; settled rows are not read."""
+        parts = self._raw_parts()
+        log = self.outcomes(parts.outcomes)
+        return parts.open if log is None else parts.open.join(log.select("id"), "id", "left_anti")
+
+    def unmerged_raw(self) -> list[str]:
+        """Outcome batches that the newest raw snapshot lacks."""
+        return self._raw_parts().outcomes
+
+    def write_raw(self) -> tuple[int, int]:
+        """Compact the raw table; returns the numbers of rows changed and of rows written.
+
+        A handled row never changes again, so it is written once, to a folder of
+        settled rows. A snapshot holds only the rows that are still open, and names
+        the folders that count. The work doesn't grow with the rows settled earlier.
+        """
+        parts = self._raw_parts()
+        log = self.outcomes(parts.outcomes)
+        if log is None:
+            return 0, 0
+        segment = f"raw_settled/segment={time.time_ns():020d}"
+        staging.with_outcomes(parts.open.join(log.select("id"), "id", "left_semi"), log).write.parquet(f"{self.root}/{segment}")
+        covers = parts.covered | {segment} | {f"outcomes/{b}" for b in parts.outcomes} | {f"raw_landed/{b}" for b in parts.landed}
+        still_open = parts.open.join(log.select("id"), "id", "left_anti")
+        path = snapshots.write(still_open, f"{self.root}/raw_open", covers=sorted(covers))
+        changed = self._raw_rows([f"{self.root}/{segment}"]).count()
+        return changed, changed + self._raw_rows([path]).count()
 
     def stage_base(self, spec: EntitySpec) -> DataFrame:
         return read_table(self.spark, self.tables_dir, spec.stage_name).select(*spec.stage_columns)
 
-    def outcome_batches(self) -> list[str]:
-        return [d for d in snapshots.list_dirs(self.spark, self.outcomes_path) if d.startswith("batch_id=")]
-
     def _stage_parts(self, spec: EntitySpec) -> tuple[DataFrame, list[str], list[str]]:
         """(newest stage snapshot or initial table, batches it covers, batches still to apply)."""
         path = snapshots.latest(self.spark, f"{self.root}/{spec.stage_name}")
@@ -127,11 +190,13 @@ class PipelineState:
         batches = self.outcome_batches()
         return base, sorted(done), [b for b in batches if b not in done]
 
+    def unmerged(self, spec: EntitySpec) -> list[str]:
+        """Outcome batches that the newest snapshot of the stage table lacks."""
+        return self._stage_parts(spec)[2]
+
     def _apply(self, base: DataFrame, spec: EntitySpec, batches: list[str]) -> DataFrame:
-        if not batches:
-            return base
-        log = self.spark.read.parquet(*[f"{self.outcomes_path}/{b}" for b in batches])
-        return staging.apply(base, log, spec)
+        log = self.outcomes(batches)
+        return base if log is None else staging.apply(base, log, spec)
 
     def stage(self, spec: EntitySpec) -> DataFrame:
         """The current stage table: the newest snapshot with the outcome batches it lacks applied."""

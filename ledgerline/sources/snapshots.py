@@ -38,6 +38,11 @@ def make_dir(spark: SparkSession, path: str) -> str:
     return path
 
 
+def finished_batches(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders ``batch_id=...`` below ``path`` whose write committed."""
+    return [d for d in list_dirs(spark, path) if d.startswith("batch_id=") and exists(spark, f"{path}/{d}/_SUCCESS")]
+
+
 def committed(spark: SparkSession, base: str) -> list[str]:
     """Paths of all committed snapshots below ``base``, oldest first."""
     names = [n for n in list_dirs(spark, base) if n.startswith("snapshot=")]

@@ -81,12 +81,18 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
+# Most bytes of files that one micro-batch takes.
+BATCH_BYTES = 100 * 1024**3
+
+
 def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table (a folder of Parquet files, or one Parquet file) as a stream of files."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    """A table (a folder of Parquet files, or one Parquet file) as a stream of files.
+
+    A micro-batch takes at most ``max_files_per_trigger`` files, or files of ``BATCH_BYTES`` when that is not given.
+    """
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     if is_directory(spark, path):
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)

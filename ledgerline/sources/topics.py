@@ -16,6 +16,7 @@ them on the topic, and the caller must not advance its cursor.
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 
@@ -34,6 +35,20 @@ def merge_messages(*streams: DataFrame) -> DataFrame:
     return out
 
 
+def id_waves(messages: DataFrame, most: int) -> list[tuple[int, int]]:
+    """Consecutive ranges of ``event_id`` (first, last) that hold at most ``most`` rows each, also where ids cluster.
+
+    Ids must be distinct. The ranges are cut at approximate quantiles, with room for their error.
+    """
+    n, lowest, highest = messages.agg(F.count("*"), F.min("event_id"), F.max("event_id")).collect()[0]
+    if not n:
+        return []
+    waves = 1 if n <= most else math.ceil(1.5 * n / most)
+    cuts = messages.approxQuantile("event_id", [i / waves for i in range(1, waves)], 0.2 / waves) if waves > 1 else []
+    starts = sorted({lowest, *(int(c) for c in cuts)})
+    return list(zip(starts, [s - 1 for s in starts[1:]] + [highest]))
+
+
 class PublishError(RuntimeError):
     """Publishing did not complete; some messages may have been written."""
 
@@ -238,16 +253,10 @@ class KafkaTopicLog:
         acknowledged before the next starts, which keeps the order across waves
         and bounds the largest task.
         """
-        stats = messages.agg(F.count(F.lit(1)), F.min("event_id"), F.max("event_id")).collect()[0]
-        n, lo, hi = stats[0], stats[1], stats[2]
-        if not n:
-            return messages
-        waves = max(1, -(-n // max_rows_per_wave))
-        width = -(-(hi - lo + 1) // waves)
-        for start in range(lo, hi + 1, width):
-            wave = messages.where(F.col("event_id").between(start, start + width - 1))
+        for first, last in id_waves(messages, max_rows_per_wave):
             (
-                wave.repartition("key")
+                messages.where(F.col("event_id").between(first, last))
+                .repartition("key")
                 .sortWithinPartitions("key", "event_id")
                 .select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
                 .write.format("kafka")

@@ -52,6 +52,6 @@ def test_reports_scan_the_large_tables_once(spark):
 def test_duplicate_check_prunes_the_raw_scan_to_the_batch_offsets(spark):
     folder = tables_dir("sf0.001")
     batch = read_topic_log(spark, folder).limit(50)
-    text = plan(landing.unseen(batch, read_raw(spark, folder)))
+    text = plan(landing.unseen(batch, read_raw(spark, folder), landing.offset_ranges(batch)))
     raw_scan = [line for line in text.splitlines() if "PushedFilters" in line and "kafka_offset" in line]
     assert raw_scan and "GreaterThanOrEqual(kafka_offset" in raw_scan[0]

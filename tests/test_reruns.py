@@ -8,13 +8,19 @@ from pyspark.sql import types as T
 
 from ledgerline.functions import json as J
 from ledgerline.operators import extract
+from ledgerline.operators.monitoring import reconcile
+from ledgerline.operators.ordering import dense_rank_by
+from ledgerline.operators.validate import validate
+from ledgerline.plans.audits import stage_version_history
 from ledgerline.plans.extraction import run_extraction
 from ledgerline.plans.landing import run_landing
+from ledgerline.plans.pipeline import run_pipeline
+from ledgerline.plans.repair import resync
 from ledgerline.plans.reports import extraction_backlog, unpublished_below_watermark
-from ledgerline.plans.staging import drain, run_staging
+from ledgerline.plans.staging import claim_batch, drain, merge_outcomes, run_staging
 from ledgerline.plans.state import PipelineState
-from ledgerline.sources.tables import WATERMARK_SCHEMA
-from ledgerline.sources.topics import FileTopicLog
+from ledgerline.sources.tables import WATERMARK_SCHEMA, read_table
+from ledgerline.sources.topics import FileTopicLog, id_waves
 from ledgerline.specs import SPECS
 from tests.helpers import tables_dir
 
@@ -113,3 +119,67 @@ def test_json_is_one_whole_value_and_numbers_round_once(spark):
     numbers = spark.createDataFrame([("12.4999999999",), ("12.5",), ("5.0000001",), ("5.0",)], "t string")
     got = numbers.select(J.as_int_rounded(J.parse("t")).alias("i"), J.carried_id(J.parse("t")).alias("c")).collect()
     assert [(r.i, r.c) for r in got] == [(12, None), (13, None), (5, None), (5, 5)]
+
+
+def test_merged_outcomes_change_no_table(spark):
+    state = fresh(spark, "merge")
+    claim_batch(state, size=20)
+    run_staging(state, write_stages=False)
+    raw, stages, waiting = sorted(map(str, state.raw_current().collect())), staged(state), state.raw_base().where("processing_status = 'NEW'").count()
+    report = {r.table_name: r for r in merge_outcomes(state).collect()}
+    assert report["raw_events"].rows_changed == waiting and report["raw_events"].rows_total == len(raw)
+    assert sorted(map(str, state.raw_current().collect())) == raw and staged(state) == stages
+    assert all(r.batches == [] and r.rows_changed == 0 == r.rows_rewritten for r in merge_outcomes(state).collect())
+    run_extraction(state)
+    run_landing(state)
+    assert state.raw_waiting().count() == state.raw_current().where("processing_status = 'NEW'").count() > 0
+    claim_batch(state, size=10)  # merged while other events still wait
+    merge_outcomes(state)
+    run_staging(state)
+    once = fresh(spark, "merge-once")
+    run_pipeline(once)
+    assert staged(state) == staged(once)
+    columns = ["processing_status", "error_message", "payload"]
+    assert state.raw_current().select(columns).exceptAll(once.raw_current().select(columns)).count() == 0
+
+
+def test_repaired_stage_agrees_with_the_sources(spark):
+    state = fresh(spark, "repair")
+    cursors = sorted(map(str, state.watermarks().collect()))
+    sent = resync(state)
+    assert sent.count() == sent.select("source_table", "id").distinct().count() > 0
+    for spec in SPECS:
+        cursor = extract.last_processed_id(state.watermarks(), spec)
+        left = reconcile(state.source(spec), state.stage(spec), spec, cursor).where(F.col(spec.id_column) <= cursor)
+        assert left.where("finding != 'extra_in_stage'").count() == 0
+    assert resync(state).count() == 0
+    assert sorted(map(str, state.watermarks().collect())) == cursors
+
+
+def test_waves_are_bounded_where_ids_cluster(spark):
+    ids = spark.range(10_000).select(F.when(F.col("id") < 9_000, F.col("id")).otherwise(F.col("id") * 1_000_000).alias("event_id"))
+    waves = id_waves(ids, 1_000)
+    sizes = [ids.where(F.col("event_id").between(*w)).count() for w in waves]
+    assert sum(sizes) == 10_000 and max(sizes) <= 1_000
+    assert id_waves(ids.limit(0), 10) == []
+
+
+def test_ranks_are_dense(spark):
+    ids = spark.range(5_000).select((F.col("id") * F.col("id")).alias("n")).repartition(7)
+    got = dense_rank_by(ids, "n", f"{fresh(spark, 'ranks').root}/sorted").collect()
+    assert {(r.n, r["rank"]) for r in got} == {(i * i, i + 1) for i in range(5_000)}
+
+
+def test_versions_follow_changes_of_business_values(spark):
+    folder = tables_dir("sf0.001")
+    got = sorted(tuple(r) for r in stage_version_history(spark, folder).select("entity", "id", "version", "first_raw_id", "next_raw_id").fillna(-1).collect())
+    events, by_entity = {}, {spec.entity: spec for spec in SPECS}
+    for r in sorted(validate(read_table(spark, folder, "raw_events")).collect(), key=lambda r: r.id):
+        if r.error_message is None:
+            spec, row = by_entity[r.entity], r[r.entity]
+            events.setdefault((spec.entity, row[spec.id_column]), []).append((r.id, [row[f.name] for f in spec.fields]))
+    want = []
+    for (entity, key), seen in events.items():
+        first = [seen[i][0] for i in range(len(seen)) if i == 0 or seen[i][1] != seen[i - 1][1]]
+        want += [(entity, key, n + 1, raw_id, after) for n, (raw_id, after) in enumerate(zip(first, [*first[1:], -1]))]
+    assert got == sorted(want) and any(version > 1 for _, _, version, _, _ in got)

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 # Calendar date as YYYY-MM-DD, nothing around it.
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-# ISO 8601 date-time with seconds, optional fraction, and Z or a UTC offset (+hh:mm, +hhmm or +hh).
+# ISO 8601 date-time, seconds and their fraction optional, with Z or a UTC offset (+hh:mm, +hhmm or +hh).
 ISO_INSTANT = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 )
 
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
@@ -172,14 +172,12 @@ def as_int_rounded(f: Column, t: Column | None = None) -> Column:
 def as_bounded_text(f: Column, width: int, t: Column | None = None) -> Column:
     """Text that fits a column of ``width`` characters.
 
-    Strings are kept; numbers and booleans become their JSON text; objects and
-    arrays are invalid. A longer value is invalid unless the excess is trailing
-    spaces only, which are cut at the width.
+    Trailing spaces are cut first. Numbers and booleans become their JSON text;
+    objects and arrays are invalid, and so is text that is still too long.
     """
     t = json_type(f) if t is None else t
-    text = F.when(~is_container_type(t) & (t != "VOID"), F.try_variant_get(f, "$", "string"))
-    fits = F.char_length(F.rtrim(text)) <= width
-    return F.when(fits, F.when(F.char_length(text) > width, F.substring(text, 1, width)).otherwise(text))
+    text = F.rtrim(F.when(~is_container_type(t) & (t != "VOID"), F.try_variant_get(f, "$", "string")))
+    return F.when(F.char_length(text) <= width, text)
 
 
 def as_date(f: Column, t: Column | None = None) -> Column:
@@ -197,4 +195,7 @@ def as_instant(f: Column, t: Column | None = None) -> Column:
 
 
 def instant_from_text(text: Column) -> Column:
-    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+    to_minute, rest = F.substring(text, 1, 16), F.substring(text, 17, 40)
+    # Spark reads a time zone only after seconds.
+    with_seconds = F.when(rest.startswith(":"), text).otherwise(F.concat(to_minute, F.lit(":00"), rest))
+    return F.when(text.rlike(ISO_INSTANT), with_seconds.try_cast("timestamp"))

@@ -188,7 +188,8 @@ def _steps(specs: tuple[EntitySpec, ...]) -> list[list]:
 
 # Built column expressions, per JVM and entity set: building them from Python costs
 # thousands of calls into the JVM, and they can be reused for every input.
-_STEP_CACHE: dict[tuple, list[list]] = {}
+# An entry keeps the objects whose ids are its key, so that no other object gets these ids.
+_STEP_CACHE: dict[tuple, tuple] = {}
 
 
 def validate(raw: DataFrame, specs: tuple[EntitySpec, ...] = SPECS) -> DataFrame:
@@ -201,12 +202,12 @@ def validate(raw: DataFrame, specs: tuple[EntitySpec, ...] = SPECS) -> DataFrame
     The work is laid out as successive projections so that the payload is
     parsed once and every field is looked up once per row.
     """
-    key = (id(raw.sparkSession.sparkContext._jvm), tuple(s.entity for s in specs), tuple(id(s) for s in specs))
-    steps = _STEP_CACHE.get(key)
-    if steps is None:
-        steps = _STEP_CACHE[key] = _steps(specs)
+    jvm = raw.sparkSession.sparkContext._jvm
+    key = (id(jvm), *(id(s) for s in specs))
+    if key not in _STEP_CACHE:
+        _STEP_CACHE[key] = (jvm, specs, _steps(specs))
     out = raw
-    for columns in steps:
+    for columns in _STEP_CACHE[key][-1]:
         out = out.select(*columns)
     return out
 

@@ -8,6 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.functions import json as J
 from ledgerline.operators.validate import validate
 from ledgerline.sources.tables import read_raw
 from tests.helpers import tables_dir
@@ -109,7 +110,7 @@ FIRST_ERROR_CASES = [
      "Invalid transaction field: booking_date"),
     (("7", "TRANSACTION_CREATED", envelope(TX_DATA, ts="2024-01-01 10:00")),
      "Invalid transaction field: event_timestamp"),
-    (("7", "TRANSACTION_CREATED", envelope(TX_DATA, ts="2024-01-01T10:00Z")),
+    (("7", "TRANSACTION_CREATED", envelope(TX_DATA, ts="2024-01-01T10:00")),
      "Invalid transaction field: event_timestamp"),
     (("7", "TRANSACTION_CREATED", envelope(TX_DATA, ts=5)), "Invalid transaction field: event_timestamp"),
     (("7", "TRANSACTION_CREATED", envelope({**TX_DATA, "amount": "x", "account_id": "y"})),
@@ -185,3 +186,12 @@ def test_matches_recorded_outcomes_of_processed_rows(spark):
     bad = joined.where(~F.col("want").eqNullSafe(F.col("got")))
     assert joined.count() == done.count()
     assert bad.count() == 0, bad.limit(5).collect()
+
+
+def test_times_without_seconds_and_trailing_spaces(spark):
+    times = ["2024-01-01T10:00Z", "2024-01-01T12:00+02:00", "2024-01-01T10:00:00.5Z", "2024-01-01T25:00Z", "2024-01-01T10:00"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "i int, t string").orderBy("i")
+    got = [r[0] and r[0].isoformat() for r in rows.select(J.instant_from_text(F.col("t"))).collect()]
+    assert got == ["2024-01-01T10:00:00", "2024-01-01T10:00:00", "2024-01-01T10:00:00.500000", None, None]
+    texts = spark.createDataFrame([(i, t) for i, t in enumerate(['"EU "', '"EUR   "', '"EURO"', "12"])], "i int, t string").orderBy("i")
+    assert [r[0] for r in texts.select(J.as_bounded_text(J.parse("t"), 3)).collect()] == ["EU", "EUR", None, "12"]

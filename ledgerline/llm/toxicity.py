@@ -5,7 +5,8 @@ Scoring runs each word through a Levenshtein automaton intersected with the trie
 of these stems, so that misspelled and inflected forms match too. Ordinary words
 that happen to be one letter off a stem are learned as exceptions. A match counts
 by how it was written and by its context: terms inside quotation marks or after
-a verb of speech are often reported, not used.
+a verb of speech are often reported, not used. Matches are weighed against the
+number of words, so that a chance match in a long text decides nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,9 +36,11 @@ _WORDS = re.compile(r"[^\W_]+")
 _SPEECH = re.compile(r"\b(?:said|says|wrote|writes|called|quote[ds]?|word|term)\b")
 _QUOTES = "\"“”„«»"
 
-# Kinds of match and the share of toxic documents assumed for each before any label is seen.
+# Kinds of match and the share of them assumed to be in toxic documents before any label is seen.
 KINDS = {"exact": 0.9, "misspelled": 0.7, "exact quoted": 0.3, "misspelled quoted": 0.2}
-_ASSUMED_WEIGHT = 4  # an assumed share counts as so many documents
+_ASSUMED_MATCHES = 4  # an assumed share counts as so many matches
+_ASSUMED_WORDS = 200  # in so many words
+_RATED = 4  # matches are counted in one of so many labelled texts, with words learned from the others
 
 
 @dataclass(frozen=True)
@@ -45,13 +48,15 @@ class ToxicityModel:
     """What was learned: see the fields.
 
     ``ordinary`` are words of clean documents that are one edit away from a stem.
-    ``shares`` has the share of toxic documents by kind of match, ``base`` that
-    among documents without a match.
+    ``rates`` has the matches per word in toxic and in clean documents, by kind.
+    ``toxic`` is the share of toxic documents, ``base`` that among documents
+    without a match.
     """
 
     stems: tuple[str, ...]
     ordinary: frozenset[str]
-    shares: dict[str, float]
+    rates: dict[str, tuple[float, float]]
+    toxic: float
     base: float
 
 
@@ -115,16 +120,17 @@ class StemAutomaton:
         return self.accepted[state]
 
 
-def matches(text: str, automaton: StemAutomaton, ordinary: frozenset[str] = frozenset()) -> set[str]:
-    """Kinds of match that a text holds."""
+def matches(text: str, automaton: StemAutomaton, ordinary: frozenset[str] = frozenset()) -> tuple[Counter, int]:
+    """Number of matches of each kind in a text, and of its words."""
     text = text.lower()
-    edits = {w: e for w in set(_WORDS.findall(text)) if (e := automaton.edits(w)) is not None and w not in ordinary}
+    words = _WORDS.findall(text)
+    edits = {w: e for w in set(words) if (e := automaton.edits(w)) is not None and w not in ordinary}
     if not edits:
-        return set()
-    return {
+        return Counter(), len(words)
+    return Counter(
         ("misspelled" if edits[m[0]] else "exact") + (" quoted" if _is_quoted(text, m.start(), m.end()) else "")
         for m in _WORDS.finditer(text) if m[0] in edits
-    }
+    ), len(words)
 
 
 def _is_quoted(text: str, start: int, end: int) -> bool:
@@ -149,21 +155,31 @@ def learn(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     known = small_side(known)
     texts = documents.select(F.col(id_column).alias("labelled"), F.col(text_column).cast("string").alias("text"))
     sample = stored(texts.join(known, "labelled").filter("text is not null").select("text", "toxic"), "toxicity-sample")
+    rated = F.pmod(F.xxhash64("text"), F.lit(_RATED)) == 0  # copies of a text are on the same side
+    found = {r.toxic: r for r in _matched(sample.filter(rated), *_lexicon(sample.filter(~rated))[:2]).groupBy("toxic").agg(
+        F.count("*").alias("n"), F.count_if(_no_match()).alias("unmatched"), F.sum("words").alias("words"),
+        *(F.sum(_matches_of(kind)).alias(kind) for kind in KINDS),
+    ).collect()}
+    rates = {
+        kind: tuple(
+            ((found[k][kind] if k in found else 0) + _ASSUMED_MATCHES * share)
+            / ((found[k].words if k in found else 0) + _ASSUMED_WORDS)
+            for k, share in ((1, assumed), (0, 1 - assumed))
+        )
+        for kind, assumed in KINDS.items()
+    }
+    unmatched = [found[k].unmatched if k in found else 0 for k in (0, 1)]
+    base = (unmatched[1] + 0.5) / (sum(unmatched) + 1)
+    stems, ordinary, toxic = _lexicon(sample)  # once the rates are known, the words come from all texts
+    return ToxicityModel(stems, ordinary, rates, toxic, min(base, 0.49))
+
+
+def _lexicon(sample: DataFrame) -> tuple[tuple[str, ...], frozenset[str], float]:
+    """Stems, ordinary words and the share of toxic documents."""
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    if not toxic:
-        return ToxicityModel((), frozenset(), dict(KINDS), 1 / (clean + 2))
-    stems = _stems(sample, toxic, clean)
-    ordinary = _ordinary_words(sample, stems)
-    found = _matched(sample, stems, ordinary).groupBy("kinds").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).collect()
-    shares = {}
-    for kind, assumed in KINDS.items():
-        alone = [r for r in found if r.kinds == [kind]]
-        n, bad = sum(r.n for r in alone), sum(r.toxic for r in alone)
-        shares[kind] = (bad + assumed * _ASSUMED_WEIGHT) / (n + _ASSUMED_WEIGHT)
-    rest = [r for r in found if not r.kinds]
-    base = (sum(r.toxic for r in rest) + 0.5) / (sum(r.n for r in rest) + 1)
-    return ToxicityModel(stems, ordinary, shares, min(base, 0.49))
+    stems = _stems(sample, toxic, clean) if toxic else ()
+    return stems, _ordinary_words(sample, stems) if stems else frozenset(), (toxic + 0.5) / (toxic + clean + 1)
 
 
 def _stems(sample: DataFrame, toxic: int, clean: int) -> tuple[str, ...]:
@@ -251,7 +267,7 @@ def _ordinary_words(sample: DataFrame, stems: tuple[str, ...]) -> frozenset[str]
 
 
 def _matched(texts: DataFrame, stems: tuple[str, ...], ordinary: frozenset[str]) -> DataFrame:
-    """Replace the column ``text`` by ``kinds``, the sorted kinds of match in it."""
+    """Replace the column ``text`` by ``matches``, their numbers in the order of KINDS, and ``words``, the number of words."""
     rest = [f for f in texts.schema.fields if f.name != "text"]
     shared = texts.sparkSession.sparkContext.broadcast((stems, ordinary))
 
@@ -259,30 +275,44 @@ def _matched(texts: DataFrame, stems: tuple[str, ...], ordinary: frozenset[str])
         stems, ordinary = shared.value
         automaton = StemAutomaton(stems)
         for batch in slices(batches):
-            kinds = [sorted(matches(t or "", automaton, ordinary)) for t in batch.column(0).to_pylist()]
+            found = [matches(t or "", automaton, ordinary) for t in batch.column(0).to_pylist()]
+            numbers = pa.array([[counts[kind] for kind in KINDS] for counts, _ in found], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(kinds, pa.list_(pa.string()))], [*(f.name for f in rest), "kinds"]
+                [*batch.columns[1:], numbers, pa.array([words for _, words in found], pa.int64())],
+                [*(f.name for f in rest), "matches", "words"],
             )
 
-    schema = T.StructType([*rest, T.StructField("kinds", T.ArrayType(T.StringType()))])
+    schema = T.StructType([*rest, T.StructField("matches", T.ArrayType(T.LongType())), T.StructField("words", T.LongType())])
     return texts.select("text", *(f.name for f in rest)).mapInArrow(run, schema)
 
 
+def _matches_of(kind: str) -> Column:
+    return F.col("matches")[list(KINDS).index(kind)]
+
+
+def _no_match() -> Column:
+    return F.forall("matches", lambda n: n == 0)
+
+
 def toxicity_scores(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """Score each document from 0 to 1 by its whole text.
 
+    The score is the chance that a text with so many matches among so many words
+    is toxic, if matches of each kind occur at the learned rates. It is never
+    below that of a text without a match, which null and empty texts get too.
     Returns one row per input row: the id, ``kinds`` (of match), ``score`` and
-    ``predicted`` (1 from a score of 0.5). Null and empty texts get the score of
-    a text without a match.
+    ``predicted`` (1 from a score of 0.5).
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    clean = F.lit(1 - model.base)
-    for kind, share in model.shares.items():
-        clean = clean * F.when(F.array_contains("kinds", kind), 1 - share).otherwise(1.0)
+    odds = F.lit(math.log(model.toxic / (1 - model.toxic)))
+    for kind, (toxic, clean) in model.rates.items():
+        odds = odds + _matches_of(kind) * math.log(toxic / clean) - F.col("words") * (toxic - clean)
+    score = F.when(_no_match(), model.base).otherwise(F.greatest(F.lit(model.base), 1 / (1 + F.exp(-odds))))
+    kinds = F.array_compact(F.array(*(F.when(_matches_of(kind) > 0, kind) for kind in sorted(KINDS))))
     return (
-        _matched(texts, model.stems, model.ordinary).withColumn("score", 1 - clean)
-        .select(F.col("id").alias(id_column), "kinds", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+        _matched(texts, model.stems, model.ordinary).withColumn("score", score)
+        .select(F.col("id").alias(id_column), kinds.alias("kinds"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
     )
 
 

@@ -3,6 +3,8 @@
 The vocabulary is a trie. Where a word leaves it, a failure link leads to the
 place that the rest of the read letters has there, and a stored number tells how many
 pieces were completed on the way. So each letter is read once and no piece is ever built.
+Words that this can't cover, mostly as their last piece has no form with a word end, are
+cut again by the longest pieces that leave a rest which pieces can spell.
 """
 
 from __future__ import annotations
@@ -60,6 +62,7 @@ class PieceCounter:
                 node = children[node][symbol]
             whole[node] = True
         self.children = children
+        self.whole = whole
         self.failure: list[int] = [-1] * len(children)  # -1: what was read can't be cut into pieces
         self.popped = [0] * len(children)
         level = [0]
@@ -80,19 +83,31 @@ class PieceCounter:
             level = following
 
     def count(self, word: bytes) -> int:
-        """Pieces of a word; 1 (an unknown token) if greedy matching can't cover it."""
+        """Pieces of a word; 1 (an unknown token) if no pieces can spell it."""
         node, total = 0, 0
         for symbol in (*word, _END):
             while symbol not in self.children[node]:
                 total += self.popped[node]
                 node = self.failure[node]
                 if node < 0 or (node == 0 and symbol not in self.children[0]):
-                    return 1
+                    return self._count_ahead(word)
             node = self.children[node][symbol]
         while node > 0:
             total += self.popped[node]
             node = self.failure[node]
-        return total if node == 0 else 1
+        return total if node == 0 else self._count_ahead(word)
+
+    def _count_ahead(self, word: bytes) -> int:
+        """The same for a word that greedy matching can't cover: each piece is the longest whose rest can be spelled."""
+        symbols = (*word, _END)
+        counts = [0] * (len(symbols) + 1)  # pieces from each place on; 0 before the end: none can spell the rest
+        for start in range(len(symbols) - 1, -1, -1):
+            node, at = 0, start
+            while at < len(symbols) and (node := self.children[node].get(symbols[at], 0)):
+                at += 1
+                if self.whole[node] and (counts[at] or at == len(symbols)):
+                    counts[start] = counts[at] + 1
+        return counts[0] or 1
 
 
 @lru_cache(maxsize=1)

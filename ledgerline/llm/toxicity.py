@@ -27,9 +27,10 @@ from ledgerline.llm.shingles import slices
 
 # Labelled documents used for learning, at most: enough for stems found in one of a thousand documents.
 TRAINING_ROWS = 20_000
-STEM_LENGTHS = range(4, 11)
+STEM_LENGTHS = range(4, 11)  # longer words are also tried as a whole
 MAX_STEMS = 2_000
 FUZZY_LENGTH = 5  # shorter stems must match exactly
+LONG_LENGTH = 8  # from here on, an ending may also follow a misspelled last letter
 WINDOW = 60  # characters of context on each side of a term
 
 _WORDS = re.compile(r"[^\W_]+")
@@ -47,7 +48,7 @@ _RATED = 4  # matches are counted in one of so many labelled texts, with words l
 class ToxicityModel:
     """What was learned: see the fields.
 
-    ``ordinary`` are words of clean documents that are one edit away from a stem.
+    ``ordinary`` are beginnings of words in clean documents that are one edit away from a stem.
     ``rates`` has the matches per word in toxic and in clean documents, by kind.
     ``toxic`` is the share of toxic documents, ``base`` that among documents
     without a match.
@@ -61,13 +62,19 @@ class ToxicityModel:
 
 
 class StemAutomaton:
-    """Accepts words that start with a stem, and words that are one edit away from a stem.
+    """Accepts words that start with a stem, or with something one edit away from a stem.
+
+    If the edit concerns the last letter of a stem shorter than LONG_LENGTH, the
+    word must end there: too many words share all letters but one of a short stem.
 
     A state is the set of (trie node, edits) that the letters read so far can
-    have led to. States are built when first reached and then reused, so most
-    words fail after a few dictionary lookups.
+    have led to, where edits is 0, 1, or _LAST for one edit at the letter read last.
+    States are built when first reached and then reused, so most words fail
+    after a few dictionary lookups.
     """
 
+    _LAST = 2
+
     def __init__(self, stems: tuple[str, ...]):
         self.children: list[dict[str, int]] = [{}]
         self.length: dict[int, int] = {}
@@ -80,51 +87,65 @@ class StemAutomaton:
                 node = self.children[node][letter]
             self.length[node] = len(stem)
         self.states: list[frozenset] = []
-        self.accepted: list[int | None] = []
+        self.exact: list[bool] = []
+        self.near: list[bool] = []  # one edit away, whatever follows
+        self.near_end: list[bool] = []  # one edit away if the word ends here
         self.next: list[dict[str, int]] = []
         self.numbers: dict[frozenset, int] = {}
         self.start = self._number({(0, 0)})
 
     def _number(self, reached: set[tuple[int, int]]) -> int:
-        reached |= {(child, 1) for node, edits in reached if not edits for child in self.children[node].values()}
-        state = frozenset((n, e) for n, e in reached if not e or (n, 0) not in reached)
+        reached |= {(child, self._LAST) for node, edits in reached if not edits for child in self.children[node].values()}
+        state = frozenset((n, e) for n, e in reached if not any((n, less) in reached for less in range(e)))
         if state not in self.numbers:
             self.numbers[state] = len(self.states)
             self.states.append(state)
             self.next.append({})
-            ends = [e for n, e in state if n in self.length and (not e or self.length[n] >= FUZZY_LENGTH)]
-            self.accepted.append(min(ends, default=None))
+            ends = [(self.length[n], e) for n, e in state if n in self.length]
+            self.exact.append(any(not e for _, e in ends))
+            self.near_end.append(any(e and size >= FUZZY_LENGTH for size, e in ends))
+            self.near.append(any(e and size >= (LONG_LENGTH if e == self._LAST else FUZZY_LENGTH) for size, e in ends))
         return self.numbers[state]
 
     def _step(self, state: int, letter: str) -> int:
         reached = set()
         for node, edits in self.states[state]:
             if letter in self.children[node]:
-                reached.add((self.children[node][letter], edits))
+                reached.add((self.children[node][letter], min(edits, 1)))
             if not edits:
-                reached.add((node, 1))
-                reached |= {(child, 1) for child in self.children[node].values()}
+                reached.add((node, self._LAST))
+                reached |= {(child, self._LAST) for child in self.children[node].values()}
         self.next[state][letter] = number = self._number(reached)
         return number
 
-    def edits(self, word: str) -> int | None:
-        """0 if ``word`` starts with a stem, 1 if one edit makes it a stem, else None."""
-        state = self.start
-        for letter in word:
+    def find(self, word: str) -> tuple[int, str] | None:
+        """Edits (0 or 1) and the shortest beginning of ``word`` that so many edits make a stem, or None."""
+        state, near = self.start, None
+        for i, letter in enumerate(word, 1):
             following = self.next[state].get(letter)
             state = self._step(state, letter) if following is None else following
+            if self.exact[state]:
+                return 0, word[:i]
+            if near is None and self.near[state]:
+                near = i
             if not self.states[state]:
-                return None
-            if self.accepted[state] == 0:
-                return 0
-        return self.accepted[state]
+                break
+        if near is None and self.near_end[state]:
+            near = len(word)
+        return None if near is None else (1, word[:near])
+
+    def edits(self, word: str) -> int | None:
+        """0 if ``word`` starts with a stem, 1 if it does after one edit, else None."""
+        found = self.find(word)
+        return found and found[0]
 
 
 def matches(text: str, automaton: StemAutomaton, ordinary: frozenset[str] = frozenset()) -> tuple[Counter, int]:
     """Number of matches of each kind in a text, and of its words."""
     text = text.lower()
     words = _WORDS.findall(text)
-    edits = {w: e for w in set(words) if (e := automaton.edits(w)) is not None and w not in ordinary}
+    found = {w: f for w in set(words) if (f := automaton.find(w))}
+    edits = {w: e for w, (e, beginning) in found.items() if not e or beginning not in ordinary}
     if not edits:
         return Counter(), len(words)
     return Counter(
@@ -194,7 +215,7 @@ def _stems(sample: DataFrame, toxic: int, clean: int) -> tuple[str, ...]:
         for batch in batches:
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = set(_WORDS.findall(text.lower()))
-                counts.update((s, label) for s in {w[:k] for w in words for k in STEM_LENGTHS if len(w) >= k})
+                counts.update((s, label) for s in {s for w in words for s in _beginnings(w)})
                 if len(counts) > 500_000:
                     yield _counted(counts)
                     counts = Counter()
@@ -229,6 +250,12 @@ def _stems(sample: DataFrame, toxic: int, clean: int) -> tuple[str, ...]:
     return tuple(sorted(kept, key=lambda k: (-support[k], k))[:MAX_STEMS])
 
 
+def _beginnings(word: str) -> list[str]:
+    """What may become a stem: a long term that shares its first letters with ordinary words counts as a whole."""
+    found = [word[:k] for k in STEM_LENGTHS if len(word) >= k]
+    return [*found, word] if len(word) >= STEM_LENGTHS.stop else found
+
+
 def _counted(counts: Counter) -> pa.RecordBatch:
     stems = list({s for s, _ in counts})
     return pa.RecordBatch.from_arrays(
@@ -246,7 +273,7 @@ def _places(sample: DataFrame, stems: set[str]) -> dict[str, int]:
             for text in batch.column(0).to_pylist():
                 words = _WORDS.findall(text.lower())
                 around = zip(["", *words], words, [*words[1:], ""])
-                found |= {(w[:k], f"{b} {a}") for b, w, a in around for k in STEM_LENGTHS if w[:k] in stems}
+                found |= {(s, f"{b} {a}") for b, w, a in around for s in _beginnings(w) if s in stems}
             rows = sorted(found)
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in (0, 1)], ["stem", "place"])
 
@@ -255,12 +282,13 @@ def _places(sample: DataFrame, stems: set[str]) -> dict[str, int]:
 
 
 def _ordinary_words(sample: DataFrame, stems: tuple[str, ...]) -> frozenset[str]:
-    """Words of clean documents that are one edit away from a stem."""
+    """Beginnings of words in clean documents that are one edit away from a stem."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = StemAutomaton(stems)
         for batch in batches:
-            words = {w for t in batch.column(0).to_pylist() for w in set(_WORDS.findall(t.lower())) if automaton.edits(w) == 1}
+            words = {w for t in batch.column(0).to_pylist() for w in set(_WORDS.findall(t.lower()))}
+            words = {f[1] for w in words if (f := automaton.find(w)) and f[0]}
             yield pa.RecordBatch.from_arrays([pa.array(sorted(words), pa.string())], ["word"])
 
     return frozenset(r.word for r in sample.filter("toxic = 0").select("text").mapInArrow(run, "word string").distinct().collect())

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import mixing, quality, secrets, toxicity, warc
+from ledgerline.llm import mixing, quality, secrets, sharding, toxicity, warc
 from ledgerline.llm.decontamination import leaked_items
 from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.shared import stored
@@ -112,3 +112,26 @@ def document_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_counts(read_table(spark, tables_dir, "documents"), read_vocabulary(path))
+
+
+# What a document takes up in a shard besides its text.
+SHARD_ROW_BYTES = 8
+
+
+def _places(shards: range, racks_per_region: int = 2, shards_per_rack: int = 4) -> sharding.Tree:
+    """Shards with equal weights, dealt to racks and regions in order of their numbers."""
+    tree: dict[str, dict[str, dict[str, float]]] = {}
+    for shard in shards:
+        rack = shard // shards_per_rack
+        tree.setdefault(f"region-{rack // racks_per_region}", {}).setdefault(f"rack-{rack}", {})[str(shard)] = 1
+    return tree
+
+
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
+    """Every document's shard and slot, and its shard if one more is added."""
+    placed = sharding.sharded(read_table(spark, tables_dir, "documents"), _places(range(shards)), _places(range(shards + 1)))
+    number = lambda path: F.substring_index(path, "/", -1).cast("int")
+    return placed.select(
+        F.col("id").alias("doc_id"), (F.col("size") + SHARD_ROW_BYTES).alias("size"), "text_crc32", F.lit("key").alias("law"),
+        number("path").alias("shard"), "slot", number("grown_path").alias("grown_shard"),
+    )

@@ -29,6 +29,7 @@ from ledgerline.llm.shared import stored
 RELABEL, DELETE, INSERT, CUT_OFF = 2, 3, 2, 1  # costs; the last is added for a truncated turn that stays
 ROLES = {"s": "system", "u": "user", "a": "assistant"}
 BLOCK_BITS = 12  # a block holds up to 2**12 turns
+MOST_ROWS = 10_000  # rows after which a task hands on what it has
 
 
 class Stack(NamedTuple):
@@ -187,14 +188,21 @@ def _repair_conversations(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
 def _edited_turns(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A row for each turn of the repaired conversations: where it came from (null if inserted), and its new role if it has one."""
     for frame in frames:
+        rows = []
         for id_, place, turn, edits, roles in frame.itertuples(index=False):
-            rows = []
             for edit, role in zip(edits, roles):
                 if edit != "D":
                     rows.append((id_, turn, None if edit == "I" else place, None if edit == "K" else ROLES[role]))
                     turn += 1
                 place += edit != "I"
-            yield pd.DataFrame(rows, columns=["id", "turn", "place", "new_role"]).astype({"place": "Int64"})
+            if len(rows) > MOST_ROWS:
+                yield _edited_frame(rows)
+                rows = []
+        yield _edited_frame(rows)
+
+
+def _edited_frame(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=["id", "turn", "place", "new_role"]).astype({"place": "Int64"})
 
 
 def repaired_conversations(turns: DataFrame, id_column: str = "conv_id") -> tuple[DataFrame, DataFrame]:
@@ -233,7 +241,7 @@ def repaired_conversations(turns: DataFrame, id_column: str = "conv_id") -> tupl
         F.col("id").alias(id_column), "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit"
     )
     parts = repaired.select("id", F.explode("parts").alias("part")).select("id", "part.*")
-    edited = parts.mapInPandas(_edited_turns, f"{_type(parts, 'id')}, turn long, place long, new_role string")
+    edited = stored(parts.mapInPandas(_edited_turns, f"{_type(parts, 'id')}, turn long, place long, new_role string"), "edited-turns")
     kept = edited.filter("place is not null").join(ordered.select("place", "role", "text"), "place")
     inserted = edited.filter("place is null").select("id", "turn", F.col("new_role").alias("role"), F.lit("").alias("text"))
     result = kept.select("id", "turn", F.coalesce("new_role", "role").alias("role"), "text").unionByName(inserted)

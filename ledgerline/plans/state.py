@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from ledgerline.operators import extract, staging
 from ledgerline.session import configure, new_run_dir
 from ledgerline.sources import snapshots
-from ledgerline.sources.tables import RAW_SCHEMA, WATERMARK_SCHEMA, conform, read_table, table_path
+from ledgerline.sources.cursors import Cursors
+from ledgerline.sources.tables import RAW_SCHEMA, conform, read_table, read_watermarks, table_path
 from ledgerline.sources.topics import FileTopicLog
 from ledgerline.specs import SPECS, EntitySpec
 
@@ -63,19 +64,12 @@ class PipelineState:
             return self.source_reader.rows_above(spec, bounds)
         return extract.extract(self.source(spec), spec, bounds.previous_watermark, bounds.max_id)
 
-    def watermarks(self) -> DataFrame:
-        return conform(
-            snapshots.read_latest(
-                self.spark, f"{self.root}/pipeline_watermark", table_path(self.tables_dir, "pipeline_watermark")
-            ),
-            WATERMARK_SCHEMA,
-        )
+    @property
+    def cursors(self) -> Cursors:
+        return Cursors(self.spark, f"{self.root}/cursors", read_watermarks(self.spark, self.tables_dir))
 
-    def save_watermarks(self, df: DataFrame) -> str:
-        # The control table has one row per source: it is collected and rewritten whole,
-        # so the new snapshot never depends on files it replaces.
-        rows = df.collect()
-        return snapshots.write(self.spark.createDataFrame(rows, WATERMARK_SCHEMA).coalesce(1), f"{self.root}/pipeline_watermark")
+    def watermarks(self) -> DataFrame:
+        return self.cursors.table()
 
     # Topic log ---------------------------------------------------------------------------
 

@@ -9,31 +9,44 @@ from __future__ import annotations
 
 import time
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as that names it."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return fs.exists(jpath)
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path`` (empty when it does not exist)."""
+    fs, jpath = file_system(spark, path)
+    try:
+        return sorted(s.getPath().getName() for s in fs.listStatus(jpath))
+    except Py4JJavaError as exc:
+        if "FileNotFoundException" not in str(exc.java_exception):
+            raise
+        return []
+
+
 def make_dir(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists; returns its path."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     fs.mkdirs(jpath)
     return path
 

@@ -20,10 +20,11 @@ import math
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sources import snapshots
+from ledgerline.sources.commits import CommitLog
 from ledgerline.sources.tables import TOPIC_SCHEMA, conform
 
 
@@ -35,16 +36,16 @@ def merge_messages(*streams: DataFrame) -> DataFrame:
     return out
 
 
-def id_waves(messages: DataFrame, most: int) -> list[tuple[int, int]]:
-    """Consecutive ranges of ``event_id`` (first, last) that hold at most ``most`` rows each, also where ids cluster.
+def id_waves(messages: DataFrame, most: int, order: str = "event_id") -> list[tuple[int, int]]:
+    """Consecutive ranges of ``order`` (first, last) that hold at most ``most`` rows each, also where ids cluster.
 
-    Ids must be distinct. The ranges are cut at approximate quantiles, with room for their error.
+    Its values must be distinct. The ranges are cut at approximate quantiles, with room for their error.
     """
-    n, lowest, highest = messages.agg(F.count("*"), F.min("event_id"), F.max("event_id")).collect()[0]
+    n, lowest, highest = messages.agg(F.count("*"), F.min(order), F.max(order)).collect()[0]
     if not n:
         return []
     waves = 1 if n <= most else math.ceil(1.5 * n / most)
-    cuts = messages.approxQuantile("event_id", [i / waves for i in range(1, waves)], 0.2 / waves) if waves > 1 else []
+    cuts = messages.approxQuantile(order, [i / waves for i in range(1, waves)], 0.2 / waves) if waves > 1 else []
     starts = sorted({lowest, *(int(c) for c in cuts)})
     return list(zip(starts, [s - 1 for s in starts[1:]] + [highest]))
 
@@ -68,14 +69,9 @@ class FileTopicLog:
 
     def appended(self) -> DataFrame | None:
         """Messages of completed publishes to this log (not those of the base logs), or None."""
-        return self._folders([d for d in self._appends() if snapshots.exists(self.spark, f"{self.path}/{d}/_SUCCESS")])
-
-    def _appends(self) -> list[str]:
-        """Folders of all publishes, also of one that failed or is still writing, oldest first."""
-        return [d for d in snapshots.list_dirs(self.spark, self.path) if d.startswith("append=")]
-
-    def _folders(self, names: list[str]) -> DataFrame | None:
-        return self.spark.read.schema(TOPIC_SCHEMA).parquet(*[f"{self.path}/{d}" for d in names]) if names else None
+        folders = [f"{self.path}/{d}" for d in snapshots.list_dirs(self.spark, self.path) if d.startswith("append=")]
+        done = [f for f in folders if snapshots.exists(self.spark, f"{f}/_SUCCESS")]
+        return self.spark.read.schema(TOPIC_SCHEMA).parquet(*done) if done else None
 
     def read(self) -> DataFrame:
         frames = [conform(self.spark.read.parquet(p), TOPIC_SCHEMA) for p in self.base_paths]
@@ -96,95 +92,64 @@ class FileTopicLog:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(self.path)
 
-    def offsets_path(self, topic: str) -> str:
-        return f"{self.path}/_offsets/topic={topic}"
+    def _reserve(self, topic: str, width: int) -> dict[int, int]:
+        """Take ``width`` offsets of every partition of ``topic`` for one publish; returns where they start.
 
-    def next_offsets(self, topic: str) -> dict[int, int]:
-        """Next free offset of each partition of ``topic`` (bounded by the partition count).
-
-        Every publish records the offsets it reached in a small side table per
-        topic, so the log itself is scanned (offset columns of one topic only)
-        just once, on the first publish to a topic that already holds messages.
-        Publishes to different topics never touch the same side table. A publish
-        that stopped before it recorded its offsets may have left messages: the
-        folders that are newer than the record are read as well, so no offset is used twice.
+        The next free offsets are an entry of a commit log, so publishes at the same time get ranges of their own, and
+        offsets of a publish that failed are never used again. The messages are scanned (partition and offset
+        only) just once, on the first publish to a topic that holds some already.
         """
-        latest = snapshots.latest(self.spark, self.offsets_path(topic))
-        if latest is not None:
-            recorded = self.spark.read.parquet(latest)
-            stamp = latest.rsplit("=", 1)[1]
-            newer = self._folders([d for d in self._appends() if d.split("=", 1)[1] > stamp])
-            if newer is not None:
-                used = newer.where(F.col("topic") == topic).select("partition", (F.col("offset") + 1).alias("next_offset"))
-                recorded = recorded.unionByName(used)
-            rows = recorded.groupBy("partition").agg(F.max("next_offset").alias("next_offset")).collect()
-        else:
-            rows = (
-                self.read()
-                .where(F.col("topic") == topic)
-                .groupBy("partition")
-                .agg((F.max("offset") + 1).alias("next_offset"))
-                .collect()
-            )
-        return {int(r["partition"]): int(r["next_offset"]) for r in rows}
 
-    def keys_path(self, topic: str) -> str:
-        return f"{self.path}/_keys/topic={topic}"
+        def taken(free: dict) -> dict:
+            free = free or self._next_offsets(topic)
+            partitions = {*free, *map(str, range(self.partitions))}
+            return {p: free.get(p, 0) + width for p in partitions}
 
-    def key_partitions(self, topic: str) -> DataFrame:
-        """(key, partition) for every key the topic already holds, one row per key.
+        log = CommitLog(self.spark, f"{self.path}/_offsets/{topic}")
+        return {int(p): end - width for p, end in log.update(taken).items()}
 
-        Like the offsets, this index is kept in a side table per topic and built
-        from the log only on the first publish. Later ones add their new keys.
+    def _next_offsets(self, topic: str) -> dict[str, int]:
+        used = self.read().where(F.col("topic") == topic).groupBy("partition").agg(F.max("offset").alias("last")).collect()
+        return {str(r["partition"]): r["last"] + 1 for r in used}
+
+    def _placed_keys(self, topic: str) -> DataFrame:
+        """(key, partition) of the keys that the base logs hold in another partition than the one their hash names.
+
+        Built once per topic. All other keys go where their hash says.
         """
-        base = self.keys_path(topic)
+        base = f"{self.path}/_keys/{topic}"
         if snapshots.latest(self.spark, base) is None:
-            built = (
-                self.read()
-                .where((F.col("topic") == topic) & F.col("key").isNotNull())
-                .groupBy(F.col("key").cast("string").alias("key"))
-                .agg(F.min("partition").alias("partition"))
-            )
-            snapshots.write(built, base)
-        return self.spark.read.parquet(*snapshots.committed(self.spark, base))
+            messages = [conform(self.spark.read.parquet(p), TOPIC_SCHEMA) for p in self.base_paths]
+            known = merge_messages(self.spark.createDataFrame([], TOPIC_SCHEMA), *messages).where(
+                (F.col("topic") == topic) & F.col("key").isNotNull()
+            ).groupBy(F.col("key").cast("string").alias("key")).agg(F.min("partition").alias("_known"))
+            snapshots.write(known.where(F.col("_known") != self._hashed()), base)
+        return snapshots.read_latest(self.spark, base)
 
-    def publish(self, messages: DataFrame, now, topic: str, min_id: int | None = None) -> DataFrame:
+    def _hashed(self) -> Column:
+        return F.pmod(F.xxhash64(F.col("key")), F.lit(self.partitions)).cast("int")
+
+    def publish(self, messages: DataFrame, now, topic: str, order: str = "event_id") -> DataFrame:
         """Append messages (topic, key, event_id, value) of one topic; return them with their positions.
 
         A key keeps the partition the topic already holds it in, so its events
         stay in one ordered partition; a new key goes to its hash modulo the
-        partition count. Offset = the partition's next offset plus the event id's
-        distance from the run's smallest id: unique, and increasing with the id
-        inside a partition, so one key's events keep their id order. The offsets
-        reached are observed while the messages are written, with no extra pass.
+        partition count. Offsets are spaced like the values of the column ``order``, which must be
+        distinct: they are unique, and one key's events keep that order. A dense column uses up fewer offsets.
         """
-        if min_id is None:
-            min_id = messages.agg(F.min("event_id")).collect()[0][0]
-            if min_id is None:
-                return messages
-        # A stored snapshot, so it cannot see the messages this publish writes.
-        current = self.key_partitions(topic)
-        index = current.select("key", F.col("partition").alias("_known"))
-        hashed = F.pmod(F.xxhash64(F.col("key")), F.lit(self.partitions)).cast("int")
-        keyed = (
-            messages.join(index, "key", "left")
-            .withColumn("partition", F.coalesce(F.col("_known"), hashed))
-            .withColumn("_new_key", F.col("_known").isNull() & F.col("key").isNotNull())
-            .drop("_known")
-        )
-        known = self.next_offsets(topic)
-        base = F.lit(0).cast("bigint")
-        for p, o in known.items():
-            base = F.when(F.col("partition") == p, F.lit(o)).otherwise(base)
-        positioned = keyed.withColumn("offset", base + (F.col("event_id") - F.lit(min_id)))
-        partitions = sorted(set(range(self.partitions)) | set(known))
-        reached = Observation(f"offsets-{uuid.uuid4().hex}")
-        observed = positioned.observe(
-            reached,
-            F.count_if(F.col("_new_key")).alias("new_keys"),
-            *[F.max(F.when(F.col("partition") == p, F.col("offset"))).alias(f"p{p}") for p in partitions],
+        first, last = messages.agg(F.min(order), F.max(order)).collect()[0]
+        if first is None:
+            return messages
+        partition = F.coalesce("_known", self._hashed())
+        start = F.lit(0).cast("bigint")
+        for p, offset in self._reserve(topic, last - first + 1).items():
+            start = F.when(F.col("partition") == p, F.lit(offset)).otherwise(start)
+        positioned = (
+            messages.join(self._placed_keys(topic), "key", "left").withColumn("partition", partition).drop("_known")
+            .withColumn("offset", start + (F.col(order) - F.lit(first)))
         )
-        out = observed.select(
+        # Each publish is its own folder, named like a partition so readers discover it.
+        positioned.select(
             F.col("key").cast("binary").alias("key"),
             F.col("value").cast("binary").alias("value"),
             "topic",
@@ -192,26 +157,8 @@ class FileTopicLog:
             F.col("offset").cast("bigint").alias("offset"),
             F.lit(now).cast("timestamp").alias("timestamp"),
             F.lit(0).alias("timestampType"),
-        )
-        # Each publish is its own folder, named like a partition so readers discover it.
-        target = f"{self.path}/append={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        out.write.mode("errorifexists").parquet(target)
-        merged = dict(known)
-        for p in partitions:
-            top = reached.get.get(f"p{p}")
-            if top is not None:
-                merged[p] = max(int(top) + 1, merged.get(p, 0))
-        snapshots.write(
-            self.spark.createDataFrame(list(merged.items()), "partition int, next_offset bigint").coalesce(1),
-            self.offsets_path(topic),
-        )
-        if reached.get.get("new_keys"):
-            written = self.spark.read.parquet(target).where(F.col("key").isNotNull())
-            new_keys = written.select(F.col("key").cast("string").alias("key"), "partition").join(
-                current.select("key"), "key", "left_anti"
-            )
-            snapshots.write(new_keys.dropDuplicates(["key"]), self.keys_path(topic))
-        return positioned.drop("_new_key")
+        ).write.parquet(f"{self.path}/append={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+        return positioned
 
 
 class KafkaTopicLog:
@@ -242,7 +189,7 @@ class KafkaTopicLog:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return reader.load()
 
-    def publish(self, messages: DataFrame, now, topic: str | None = None, min_id: int | None = None,
+    def publish(self, messages: DataFrame, now, topic: str | None = None, order: str = "event_id",
                 max_rows_per_wave: int = 5_000_000) -> DataFrame:
         """Write keyed messages; the job fails unless every record is acknowledged by all replicas.
 
@@ -253,11 +200,11 @@ class KafkaTopicLog:
         acknowledged before the next starts, which keeps the order across waves
         and bounds the largest task.
         """
-        for first, last in id_waves(messages, max_rows_per_wave):
+        for first, last in id_waves(messages, max_rows_per_wave, order):
             (
-                messages.where(F.col("event_id").between(first, last))
+                messages.where(F.col(order).between(first, last))
                 .repartition("key")
-                .sortWithinPartitions("key", "event_id")
+                .sortWithinPartitions("key", order)
                 .select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
                 .write.format("kafka")
                 .options(**self.options)

@@ -106,7 +106,7 @@ def test_advance_never_moves_back_and_stamps_only_changes(spark):
 
 
 class FailingLog:
-    def publish(self, messages, now, topic, min_id=None):
+    def publish(self, messages, now, topic):
         raise PublishError("made-up broker outage")
 
 

@@ -1,6 +1,7 @@
 """One saved state over several runs: stops, failed writes and empty runs must not lose or repeat events."""
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from ledgerline.plans.staging import claim_batch, drain, merge_outcomes, run_sta
 from ledgerline.plans.state import PipelineState
 from ledgerline.sources.tables import WATERMARK_SCHEMA, read_table
 from ledgerline.sources.topics import FileTopicLog, id_waves
-from ledgerline.specs import SPECS
+from ledgerline.specs import PAYMENTS, SPECS, TRANSACTIONS
 from tests.helpers import tables_dir
 
 NOW = dt.datetime(2026, 4, 1)
@@ -82,20 +83,59 @@ def test_failed_write_does_not_block_the_log(spark):
     assert log.read().count() == 5
 
 
-def test_stop_before_the_offsets_are_recorded_reuses_none(spark, monkeypatch):
+def test_failed_publish_reuses_no_offset(spark):
     log = FileTopicLog(spark, f"{fresh(spark, 'log').root}/topics", partitions=2)
     log.publish(made_up_messages(spark, range(10, 20)), NOW, "t")
-    with monkeypatch.context() as patched:
-        patched.setattr("ledgerline.sources.topics.snapshots.write", lambda *a, **k: (_ for _ in ()).throw(OSError("stopped")))
-        with pytest.raises(OSError):
-            log.publish(made_up_messages(spark, range(20, 30)), NOW, "t")
+    with pytest.raises(Exception, match="disk full"):
+        log.publish(made_up_messages(spark, range(20, 30), fail=True), NOW, "t")
     log.publish(made_up_messages(spark, [5, *range(20, 30)]), NOW, "t")
     positions = log.read().select("topic", "partition", "offset")
-    assert positions.count() == 31 == positions.distinct().count()
+    assert positions.count() == 21 == positions.distinct().count()
     keys = log.read().groupBy("key").agg(F.countDistinct("partition").alias("n"))
     assert keys.where("n > 1").count() == 0
 
 
+def test_publishes_at_the_same_time_share_no_position(spark):
+    log = FileTopicLog(spark, f"{fresh(spark, 'log').root}/topics", partitions=2)
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda i: log.publish(made_up_messages(spark, range(20)), NOW, "t"), range(4)))
+    positions = log.read().select("topic", "partition", "offset")
+    assert positions.count() == 80 == positions.distinct().count()
+
+
+def test_payments_run_inside_a_transactions_run_keeps_both_cursors(spark):
+    state, outer = fresh(spark, "overlap"), []
+
+    class SlowLog(FileTopicLog):
+        """Lets a whole payments run pass while transactions are being published."""
+
+        def publish(self, messages, now, topic, order="event_id"):
+            outer.append(run_extraction(state, (PAYMENTS,)).collect()[0].published)
+            return super().publish(messages, now, topic, order)
+
+    log = state.topic_log()
+    run_extraction(state, (TRANSACTIONS,), log=SlowLog(spark, log.path, log.base_paths, log.partitions))
+    for spec in (PAYMENTS, TRANSACTIONS):
+        top = state.source(spec).agg(F.max(spec.id_column)).collect()[0][0]
+        assert extract.last_processed_id(state.watermarks(), spec) == top
+    assert outer[0] > 0 == run_extraction(state, (PAYMENTS,)).collect()[0].published
+
+
+def test_two_runs_of_one_source_send_each_row_once(spark):
+    state = fresh(spark, "twice")
+    with ThreadPoolExecutor(2) as pool:
+        sent = [f.collect()[0].published for f in pool.map(lambda _: run_extraction(state, (TRANSACTIONS,)), range(2))]
+    assert min(sent) == 0 < max(sent) == state.topic_log().appended().count()
+
+
+def test_cursors_never_move_back(spark):
+    cursors = fresh(spark, "cursors").cursors
+    cursors.advance(PAYMENTS, 10**9, NOW)
+    cursors.advance(PAYMENTS, 5, NOW + dt.timedelta(days=1))
+    saved = {r.source_table: r for r in cursors.table().collect()}["payments"]
+    assert (saved.last_processed_id, saved.updated_at) == (10**9, NOW)
+
+
 def test_changed_cursors_share_one_stamp(spark):
     rows = [("core", t, "id", 1, dt.datetime(2026, 1, d)) for t, d in (("a", 1), ("b", 31), ("c", 30))]
     moved = extract.advance(spark.createDataFrame(rows, WATERMARK_SCHEMA), {("core", "a"): 5, ("core", "b"): 6}, dt.datetime(2026, 1, 2))

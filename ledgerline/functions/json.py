@@ -111,6 +111,23 @@ def as_text(f: Column) -> Column:
     return F.when(present(f), F.try_variant_get(f, "$", "string"))
 
 
+# All before the next number (strings are passed over whole), and the number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]|\\.)*+"|[^"0-9-])*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def as_written(text: Column, v: Column, path: str) -> Column:
+    """``as_text`` of the field at ``path``, with a number exactly as the JSON text has it (``12.50``, ``1e3``).
+
+    ``v`` is the parsed ``text``. A VARIANT holds a number's value only. So where the field is a number that can be
+    written in several ways, the text is parsed again with its numbers as strings.
+    """
+    f = get(v, path)
+    t = F.schema_of_variant(f)
+    several = is_number_type(t) & (t.startswith("D") | t.startswith("F") | (F.try_variant_get(f, "$", "double") == 0))
+    quoted = F.try_parse_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
+    return F.when(several, F.try_variant_get(quoted, path, "string")).otherwise(as_text(f))
+
+
 def truthy(f: Column, t: Column | None = None) -> Column:
     """Python-style truthiness of a JSON value: null, '', 0, false, [] and {} are false.
 

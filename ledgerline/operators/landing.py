@@ -8,14 +8,22 @@ partition).
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
 
 POSITION = ["kafka_topic", "partition_id", "kafka_offset"]
+MESSAGE_POSITION = ["topic", "partition", "offset"]
+
+# Repeated positions that may be sent to every executor (about 100 MB).
+BROADCAST_ROWS = 1_000_000
+
+# Topic, partition, first and last offset.
+Range = tuple[str, int, int, int]
 
 
 def to_raw(messages: DataFrame, now=None) -> DataFrame:
@@ -34,9 +42,11 @@ def to_raw(messages: DataFrame, now=None) -> DataFrame:
     )
     payload = F.col("_payload")
     env = F.when(J.is_object(F.col("_d")), F.col("_d"))
+    # Text that holds the envelope: the payload, or the JSON string that it consists of.
+    text = F.when(J.is_object(F.col("_p")), payload).otherwise(F.try_variant_get("_p", "$", "string"))
     return decoded.select(
-        J.as_text(J.get(env, "$.event_id")).alias("event_id"),
-        J.as_text(J.get(env, "$.event_type")).alias("event_type"),
+        J.as_written(text, env, "$.event_id").alias("event_id"),
+        J.as_written(text, env, "$.event_type").alias("event_type"),
         payload.alias("payload"),
         F.col("topic").alias("kafka_topic"),
         F.col("partition").cast("int").alias("partition_id"),
@@ -48,32 +58,67 @@ def to_raw(messages: DataFrame, now=None) -> DataFrame:
     )
 
 
-def offset_ranges(messages: DataFrame) -> list[tuple[str, int, int, int]]:
+def as_messages(raw: DataFrame) -> DataFrame:
+    """Positions of raw rows, named as those of messages."""
+    return raw.select(*[F.col(old).alias(new) for old, new in zip(POSITION, MESSAGE_POSITION)])
+
+
+def offset_ranges(messages: DataFrame) -> list[Range]:
     """(topic, partition, first offset, last offset) of a batch, one entry per topic partition, in order."""
     ranges = messages.groupBy("topic", "partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
     return sorted(map(tuple, ranges.dropna().collect()))
 
 
-def unseen(messages: DataFrame, raw: DataFrame, ranges: list[tuple[str, int, int, int]]) -> DataFrame:
-    """Messages whose position is not in ``raw``, one copy per position.
+def overlap(ranges: list[Range], landed: list[Range]) -> bool:
+    """Whether a batch has offsets of a range that landed already."""
+    known = {(topic, partition): (first, last) for topic, partition, first, last in landed}
+    spans = [(first, last, *known.get((topic, partition), (0, -1))) for topic, partition, first, last in ranges]
+    return any(first <= landed_last and landed_first <= last for first, last, landed_first, landed_last in spans)
+
+
+def merged(ranges: list[Range], landed: list[Range]) -> list[Range]:
+    """One range per topic partition that covers both."""
+    out = {(topic, partition): (first, last) for topic, partition, first, last in landed}
+    for topic, partition, first, last in ranges:
+        low, high = out.get((topic, partition), (first, last))
+        out[topic, partition] = min(low, first), max(high, last)
+    return sorted((*key, *span) for key, span in out.items())
+
 
-    The raw side is cut to the batch's ``ranges``: the scan to the offsets between
-    the lowest and the highest, so that Parquet statistics skip most of a large
+def single(messages: DataFrame) -> DataFrame:
+    """One copy per position. Only copies of repeated positions are shuffled with their payloads, unless these are many."""
+    repeated = messages.groupBy(MESSAGE_POSITION).count().where("count > 1").select(MESSAGE_POSITION)
+    if repeated.count() > BROADCAST_ROWS:
+        return messages.dropDuplicates(MESSAGE_POSITION)
+    few = F.broadcast(repeated)
+    copies = messages.join(few, MESSAGE_POSITION, "left_semi").dropDuplicates(MESSAGE_POSITION)
+    return messages.join(few, MESSAGE_POSITION, "left_anti").unionByName(copies)
+
+
+def unseen(messages: DataFrame, raw: DataFrame | None, ranges: list[Range]) -> DataFrame:
+    """Messages whose position is not in ``raw``, one copy per position; without ``raw``, all positions are new.
+
+    The raw side is cut to the batch's ``ranges``: the scan to the offsets of each
+    topic, so that Parquet statistics skip most of a large
     table, and its rows to the range of their own topic partition. Raw rows with a
     null position match nothing.
     """
-    position = ["topic", "partition", "offset"]
+    if raw is None or not ranges:
+        return single(messages)
+    spans: dict[str, tuple[int, int]] = {}
+    for topic, _, first, last in ranges:
+        low, high = spans.get(topic, (first, last))
+        spans[topic] = min(low, first), max(high, last)
+    near = reduce(Column.__or__, [(F.col("kafka_topic") == t) & F.col("kafka_offset").between(*span) for t, span in spans.items()])
     table = messages.sparkSession.createDataFrame(ranges, "topic string, partition int, first bigint, last bigint")
-    lowest, highest = min((r[2] for r in ranges), default=0), max((r[3] for r in ranges), default=0)
-    landed = raw.where(F.col("kafka_offset").between(lowest, highest)).select(
-        F.col("kafka_topic").alias("topic"), F.col("partition_id").alias("partition"), F.col("kafka_offset").alias("offset")
-    )
     # One row per topic partition.
-    in_range = landed.join(F.broadcast(table), ["topic", "partition"]).where(F.col("offset").between(F.col("first"), F.col("last")))
-    return messages.dropDuplicates(position).join(in_range.select(position), position, "left_anti")
+    in_range = as_messages(raw.where(near)).join(F.broadcast(table), ["topic", "partition"]).where(
+        F.col("offset").between(F.col("first"), F.col("last"))
+    )
+    return single(messages).join(in_range.select(MESSAGE_POSITION), MESSAGE_POSITION, "left_anti")
 
 
-def assign_ids(rows: DataFrame, ranges: list[tuple[str, int, int, int]], after: int) -> DataFrame:
+def assign_ids(rows: DataFrame, ranges: list[Range], after: int) -> DataFrame:
     """Give raw rows ids above ``after``: distinct, and increasing with the offset inside
     each topic partition.
 
@@ -91,9 +136,12 @@ def assign_ids(rows: DataFrame, ranges: list[tuple[str, int, int, int]], after:
     )
 
 
-def land(messages: DataFrame, raw: DataFrame, after: int, now=None) -> DataFrame:
-    """Raw rows to append for a batch of topic messages (columns of the raw table)."""
-    ranges = offset_ranges(messages)
+def land(messages: DataFrame, raw: DataFrame | None, after: int, now=None, ranges: list[Range] | None = None) -> DataFrame:
+    """Raw rows to append for a batch of topic messages (columns of the raw table).
+
+    ``ranges`` are the batch's ``offset_ranges`` if known.
+    """
+    ranges = offset_ranges(messages) if ranges is None else ranges
     rows = assign_ids(to_raw(unseen(messages, raw, ranges), now), ranges, after)
     # Sorted by position inside each file, so later duplicate checks can skip row groups.
     return rows.sortWithinPartitions(*POSITION).select(

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from ledgerline.plans.state import PipelineState
 from ledgerline.sources import snapshots
-from ledgerline.sources.tables import RAW_SCHEMA, TOPIC_SCHEMA, conform, parquet_stream, table_path
+from ledgerline.sources.tables import TOPIC_SCHEMA, conform, parquet_stream, table_path
 from ledgerline.sources.topics import merge_messages
 from ledgerline.streaming.landing import LandingJob
 from ledgerline.streaming.rates import arrivals, per_minute_counts, start_rate_stream
@@ -46,19 +46,18 @@ def topic_stream(state: PipelineState, max_files_per_trigger: int | None = None,
 def run_landing(state: PipelineState, stream: DataFrame | None = None, checkpoint: str | None = None,
                 job: LandingJob | None = None) -> None:
     """Land everything the topic stream holds now (``availableNow``) and wait for it."""
-    spark = state.spark
-    base = conform(spark.read.parquet(state.raw_base_path), RAW_SCHEMA)
-    job = job or LandingJob(spark, base, state.landed_path)
-    stream = stream if stream is not None else topic_stream(state)
-    query = job.start(stream, checkpoint or f"{state.root}/_checkpoints/landing")
-    query.awaitTermination()
+    raw = state.raw_table
+    job = job or LandingJob(state.spark, raw.base(), raw.landed.table_path)
+    with state.claim("landing"):
+        query = job.start(stream if stream is not None else topic_stream(state), checkpoint or f"{state.root}/_checkpoints/landing")
+        query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"landing stream failed: {query.exception()}")
 
 
 def landed_rows(state: PipelineState) -> DataFrame:
     """Rows the landing job added to the raw table."""
-    return state.landed().select(*LANDED_COLUMNS)
+    return state.raw_table.landed_rows().select(*LANDED_COLUMNS)
 
 
 def land_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,9 +20,9 @@ def run_pipeline(state: PipelineState) -> DataFrame:
     Returns what this run did in one row: published, landed, processed, errors.
     """
     published = sum(r["published"] for r in run_extraction(state).collect())
-    before = set(state.landed_batches())
+    before = state.raw_table.landed.last()[0]
     run_landing(state)
-    landed = state.landed([b for b in state.landed_batches() if b not in before]).count()
+    landed = state.raw_table.landed_rows(before).count()
     return run_staging(state).select(
         F.lit(published).cast("bigint").alias("published"), F.lit(landed).cast("bigint").alias("landed"), "processed", "errors"
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import extract
 from ledgerline.operators.monitoring import reconcile
+from ledgerline.operators.ordering import dense_rank_by
 from ledgerline.plans.extraction import utc_now
 from ledgerline.plans.landing import run_landing
 from ledgerline.plans.staging import run_staging
@@ -46,7 +47,9 @@ def resync(state: PipelineState) -> DataFrame:
         _outdated(state, spec, extract.last_processed_id(cursors, spec)).write.parquet(f"{work}/{spec.entity}")
         rows = state.spark.read.parquet(f"{work}/{spec.entity}")
         messages = extract.envelopes(rows, spec)
-        log.publish(messages, utc_now(), topic=spec.topic)
+        # Scattered ids are ranked, so that their messages take up no more offsets than they need.
+        ranked = dense_rank_by(messages, "event_id", f"{work}/{spec.entity}-sorted")
+        log.publish(ranked, utc_now(), topic=spec.topic, order="rank")
         findings = rows.select(F.col(spec.id_column).alias("event_id"), "finding")
         sent.append(messages.join(findings, "event_id").select(
             F.lit(spec.source_table).alias("source_table"), F.col("event_id").alias("id"), "finding", "topic", "key", "event_type"

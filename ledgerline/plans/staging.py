@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,6 @@ from pyspark.sql import types as T
 
 from ledgerline.operators import staging
 from ledgerline.operators.ordering import dense_rank_by
-from ledgerline.operators.validate import pending
 from ledgerline.plans.state import PipelineState
 from ledgerline.sources import snapshots
 from ledgerline.sources.tables import RAW_SCHEMA, conform, parquet_stream
@@ -21,6 +19,8 @@ from ledgerline.streaming.staging import StagingJob
 
 # Batch size of one scheduled staging run, as the project schedules it.
 CLAIM_SIZE = 100
+# Outcome batches after which a staging run merges them into the raw table.
+MERGE_AFTER = 20
 
 
 def _now() -> dt.datetime:
@@ -32,39 +32,46 @@ def raw_stream(state: PipelineState, max_files_per_trigger: int | None = None) -
 
     Both are sources from the first run on, since a stream resumes only with the sources it began with.
     """
-    spark = state.spark
+    spark, raw = state.spark, state.raw_table
     with_batch = T.StructType([*RAW_SCHEMA.fields, T.StructField("batch_id", T.StringType())])
-    landed = parquet_stream(spark, snapshots.make_dir(spark, state.landed_path), with_batch, max_files_per_trigger)
-    return parquet_stream(spark, state.raw_base_path, RAW_SCHEMA, max_files_per_trigger).unionByName(conform(landed, RAW_SCHEMA))
+    landed = parquet_stream(spark, snapshots.make_dir(spark, raw.landed.table_path), with_batch, max_files_per_trigger)
+    return parquet_stream(spark, raw.base_path, RAW_SCHEMA, max_files_per_trigger).unionByName(conform(landed, RAW_SCHEMA))
 
 
 def run_staging(state: PipelineState, stream: DataFrame | None = None, checkpoint: str | None = None,
                 job: StagingJob | None = None, write_stages: bool = True) -> DataFrame:
-    """Stage everything pending now (``availableNow``), wait, then write the stage snapshots.
+    """Stage everything pending now (``availableNow``), wait, then merge the outcomes into the stage tables.
 
-    Returns the run summary (processed, errors, total) over the outcome batches
-    this run wrote.
+    The raw table's outcomes are merged when ``MERGE_AFTER`` batches have some. Returns the run
+    summary (processed, errors, total) over the outcome batches this run wrote.
     """
-    before = set(state.outcome_batches())
-    job = job or StagingJob(state.spark, state.outcomes_path)
-    stream = stream if stream is not None else raw_stream(state)
-    query = job.start(stream, checkpoint or f"{state.root}/_checkpoints/staging")
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"staging stream failed: {query.exception()}")
-    if write_stages:
-        state.write_stages()
-    written = [b for b in state.outcome_batches() if b not in before]
-    if not written:
+    log = state.raw_table.outcomes
+    job = job or StagingJob(state.spark, log.table_path)
+    with state.claim("staging"):
+        before = log.last()[0]
+        query = job.start(stream if stream is not None else raw_stream(state), checkpoint or f"{state.root}/_checkpoints/staging")
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(f"staging stream failed: {query.exception()}")
+        written = log.read(log.since(before))
+        if write_stages:
+            _merge(state)
+    if written is None:
         return state.spark.createDataFrame([(0, 0, 0)], "processed bigint, errors bigint, total bigint")
-    return staging.summary(state.outcomes(written))
+    return staging.summary(written)
+
+
+def _merge(state: PipelineState) -> None:
+    state.write_stages()
+    if len(state.raw_table.unmerged()) >= MERGE_AFTER:
+        state.raw_table.merge()
 
 
 def stage_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw table after one staging run: outcome, error and run time of every raw row."""
     state = PipelineState.fresh(spark, tables_dir, "staging")
     run_staging(state)
-    return state.raw_current().select("id", "processing_status", "error_message", "processed_at")
+    return state.raw_table.current().select("id", "processing_status", "error_message", "processed_at")
 
 
 def stage_upsert(spark: SparkSession, tables_dir: str, spec: EntitySpec) -> DataFrame:
@@ -87,18 +94,30 @@ def stage_credit_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_upsert(spark, tables_dir, CREDIT)
 
 
-def claim_batch(state: PipelineState, size: int = CLAIM_SIZE, label: str | None = None) -> DataFrame:
+def _claimed(last: dict, low: int | None, high: int | None) -> dict:
+    """What an entry carries on from the one before it, after a claim of all waiting ids from ``low`` to ``high``."""
+    if low is None:
+        return {key: last[key] for key in ("streams", "claimed", "below") if key in last}
+    known = last.get("claimed") or [low, high]
+    return {"streams": last.get("streams", {}), "claimed": [min(low, known[0]), max(high, known[1])], "below": high}
+
+
+def claim_batch(state: PipelineState, size: int = CLAIM_SIZE) -> DataFrame:
     """One scheduled run: the ``size`` oldest pending events are validated and staged.
 
-    Their outcomes are written as one batch of the outcome log; the stage
-    snapshots are rewritten from it. Returns the batch's outcomes.
+    Their outcomes are one batch of the outcome log, which counts from the moment its entry is added. A run that
+    stops earlier leaves its events pending. Returns the batch's outcomes.
     """
-    batch = pending(state.raw_waiting(), limit=size)
-    out = staging.outcomes(batch, _now())
-    path = f"{state.outcomes_path}/batch_id={label or f'claim{time.time_ns():020d}'}"
-    out.write.mode("overwrite").parquet(path)
-    state.write_stages()
-    return state.spark.read.parquet(path)
+    log = state.raw_table.outcomes
+    with state.claim("staging"):
+        number, last = log.last()
+        written = log.write(staging.outcomes(state.raw_table.oldest(size), _now()), f"claim{number + 1}")
+        batch = state.spark.read.parquet(f"{log.table_path}/{written['written']}")
+        n, low, high = batch.agg(F.count("*"), F.min("id"), F.max("id")).collect()[0]
+        entry = {**_claimed(last, low, high), "rows": n, "ids": [low, high], **written}
+        log.add(entry, number)
+        _merge(state)
+    return state.spark.read.parquet(log.folder(entry))
 
 
 def staging_claim_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,27 +129,30 @@ def drain(state: PipelineState, size: int = CLAIM_SIZE) -> DataFrame:
     """Claim-and-stage runs of ``size`` events in id order until nothing is pending.
 
     Pending rows are validated and ranked once (distributed, see
-    ``dense_rank_by``) into a working table; each run then appends its own slice
-    to the outcome log, committed before the next run starts. Returns one row per
-    run of this drain: run, first_id, last_id, processed, errors, total.
+    ``dense_rank_by``) and written as one table, sorted by id. Each run is then an entry of the outcome log
+    for its range of ids, so it is committed before the next starts, without a job of its own. Returns one row
+    per run of this drain: run, first_id, last_id, processed, errors, total.
     """
-    spark = state.spark
-    label = f"drain{time.time_ns():020d}"
-    ranked = dense_rank_by(staging.outcomes(pending(state.raw_waiting()), _now()), "id", f"{state.root}/_work/{label}-sorted")
-    ranked = ranked.withColumn("run", (F.floor((F.col("rank") - 1) / size) + 1).cast("int")).drop("rank")
-    work_path = f"{state.root}/_work/{label}"
-    ranked.write.partitionBy("run").parquet(work_path)
-    work = spark.read.schema(ranked.schema).parquet(work_path)
-    for run in range(1, math.ceil(work.count() / size) + 1):
-        work.where(F.col("run") == run).drop("run").write.parquet(f"{state.outcomes_path}/batch_id={label}-{run:09d}")
-    state.write_stages()
-    return work.groupBy("run").agg(
-        F.min("id").alias("first_id"),
-        F.max("id").alias("last_id"),
-        F.count_if(F.col("error_message").isNull()).cast("bigint").alias("processed"),
-        F.count_if(F.col("error_message").isNotNull()).cast("bigint").alias("errors"),
-        F.count(F.lit(1)).cast("bigint").alias("total"),
-    )
+    raw = state.raw_table
+    with state.claim("staging"):
+        number, last = raw.outcomes.last()
+        checked = staging.outcomes(raw.waiting().where("processing_status = 'NEW'"), _now())
+        ranked = dense_rank_by(checked, "id", f"{state.root}/_work/drain{time.time_ns():020d}")
+        in_runs = ranked.withColumn("run", (F.floor((F.col("rank") - 1) / size) + 1).cast("int"))
+        report = in_runs.groupBy("run").agg(
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+            F.count_if(F.col("error_message").isNull()).cast("bigint").alias("processed"),
+            F.count_if(F.col("error_message").isNotNull()).cast("bigint").alias("errors"),
+            F.count(F.lit(1)).cast("bigint").alias("total"),
+        )
+        written = raw.outcomes.write(ranked.drop("rank"), f"drain{number + 1}")
+        for run in report.orderBy("run").toLocalIterator():  # one entry each
+            last = {**_claimed(last, run.first_id, run.last_id), "rows": run.total, "ids": [run.first_id, run.last_id], "shared": True, **written}
+            raw.outcomes.add(last, number)
+            number += 1
+        _merge(state)
+    return report
 
 
 def drain_pending_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,33 +161,30 @@ def drain_pending_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_outcomes(state: PipelineState) -> DataFrame:
-    """Merge the outcome log into new snapshots of the stage tables and of the raw table.
+    """Merge the outcome log into the stage tables and the raw table.
 
     Every table reads the same before and after; later reads have less to apply.
     Returns a row per table: table_name, batches (merged micro-batches that handled
     events), rows_total, rows_rewritten, rows_changed.
     """
-    batches = {spec.entity: state.unmerged(spec) for spec in SPECS}
-    raw_batches = state.unmerged_raw()
-    written = state.write_stages()
-    changed, rewritten = state.write_raw()
-    rows = [("raw_events", _with_events(state, raw_batches), state.raw_current().count(), rewritten, changed)]
+    raw = state.raw_table
+    with state.claim("staging"):
+        rows = []
+        entries = {spec.entity: raw.outcomes.since(state.stage_table(spec).merged()) for spec in SPECS}
+        batches, written, (changed, rewritten) = raw.unmerged(), state.write_stages(), raw.merge()
+    rows.append(("raw_events", batches, raw.current().count(), rewritten, changed))
     for spec in SPECS:
-        total, log = state.stage(spec).count(), state.outcomes(batches[spec.entity])
+        log = raw.outcomes.read(entries[spec.entity])
         ids = 0 if log is None else staging.changes(log, spec).select(spec.id_column).distinct().count()
-        rows.append((spec.stage_name, _with_events(state, batches[spec.entity]), total, total if spec.entity in written else 0, ids))
+        names = [str(number) for number, entry in entries[spec.entity] if entry["rows"]]
+        rows.append((spec.stage_name, names, state.stage(spec).count(), written[spec.entity], ids))
     return state.spark.createDataFrame(
         rows, "table_name string, batches array<string>, rows_total bigint, rows_rewritten bigint, rows_changed bigint"
     )
 
 
-def _with_events(state: PipelineState, batches: list[str]) -> list[str]:
-    log = state.outcomes(batches)
-    return [] if log is None else sorted(r[0] for r in log.select(F.col("batch_id").cast("string")).distinct().collect())
-
-
 def stage_snapshot_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage every pending event, then merge the outcomes into new snapshots and report what that took."""
+    """Stage every pending event, then merge the outcomes into the tables and report what that took."""
     state = PipelineState.fresh(spark, tables_dir, "compaction")
     run_staging(state, write_stages=False)
     return merge_outcomes(state)

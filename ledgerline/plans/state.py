@@ -2,40 +2,30 @@
 
 ``PipelineState`` pairs a read-only folder of initial tables with a writable run
 folder. Jobs never modify the initial tables: they append topic messages,
-landed raw rows and staging outcomes below the run folder, and write new
-snapshots of the control and stage tables. The current state of every table is
+landed raw rows and staging outcomes below the run folder, and write the changed parts of
+the other tables there. The current state of every table is
 derived from the initial table plus what the run folder holds.
 """
 
 from __future__ import annotations
 
-import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.operators import extract, staging
+from ledgerline.plans.raw_table import RawTable
+from ledgerline.plans.stage_table import ROWS_PER_RANGE, StageTable
 from ledgerline.session import configure, new_run_dir
-from ledgerline.sources import snapshots
+from ledgerline.sources.commits import CommitLog
 from ledgerline.sources.cursors import Cursors
-from ledgerline.sources.tables import RAW_SCHEMA, conform, read_table, read_watermarks, table_path
+from ledgerline.sources.tables import read_table, read_watermarks, table_path
 from ledgerline.sources.topics import FileTopicLog
 from ledgerline.specs import SPECS, EntitySpec
 
 
-@dataclass(frozen=True)
-class RawParts:
-    """The raw table as settled rows and open ones, with what its newest snapshot covers and lacks."""
-
-    settled: DataFrame
-    open: DataFrame
-    covered: set[str]
-    landed: list[str]
-    outcomes: list[str]
-
-
 @dataclass
 class PipelineState:
     spark: SparkSession
@@ -44,6 +34,7 @@ class PipelineState:
     topic_partitions: int = 6
     # Optional reader of the source tables (for instance a JdbcSource); Parquet files otherwise.
     source_reader: object = None
+    rows_per_range: int = ROWS_PER_RANGE
 
     @classmethod
     def fresh(cls, spark: SparkSession, tables_dir: str, label: str) -> "PipelineState":
@@ -81,137 +72,39 @@ class PipelineState:
             partitions=self.topic_partitions,
         )
 
-    # Raw table ---------------------------------------------------------------------------
+    # Raw and stage tables ----------------------------------------------------------------
 
     @property
-    def raw_base_path(self) -> str:
-        return table_path(self.tables_dir, "raw_events")
-
-    @property
-    def landed_path(self) -> str:
-        return f"{self.root}/raw_landed"
-
-    def landed_batches(self) -> list[str]:
-        return snapshots.finished_batches(self.spark, self.landed_path)
-
-    def landed(self, batches: list[str] | None = None) -> DataFrame:
-        """Rows that landing added: those of ``batches``, or all."""
-        names = self.landed_batches() if batches is None else batches
-        return self._raw_rows([f"{self.landed_path}/{b}" for b in names])
+    def raw_table(self) -> RawTable:
+        return RawTable(self.spark, table_path(self.tables_dir, "raw_events"), self.root)
 
-    def _raw_rows(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(RAW_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], RAW_SCHEMA)
-
-    def raw_base(self) -> DataFrame:
-        return conform(self.spark.read.parquet(self.raw_base_path), RAW_SCHEMA)
-
-    def raw(self) -> DataFrame:
-        """Raw rows as landed (statuses as they were when landed)."""
-        return self.raw_base().unionByName(self.landed())
-
-    # Staging outcomes and stage tables ---------------------------------------------------
-
-    @property
-    def outcomes_path(self) -> str:
-        return f"{self.root}/outcomes"
-
-    def outcome_batches(self) -> list[str]:
-        return snapshots.finished_batches(self.spark, self.outcomes_path)
-
-    def outcomes(self, batches: list[str] | None = None) -> DataFrame | None:
-        """The outcome log, or some ``batches`` of it; None when there are none."""
-        names = self.outcome_batches() if batches is None else batches
-        if not names:
-            return None
-        return self.spark.read.option("basePath", self.outcomes_path).parquet(*[f"{self.outcomes_path}/{b}" for b in names])
-
-    def _raw_parts(self) -> RawParts:
-        base, is_open = self.raw_base(), F.col("processing_status").eqNullSafe("NEW")
-        path = snapshots.latest(self.spark, f"{self.root}/raw_open")
-        covered = snapshots.covered(self.spark, path) if path else set()
-        # Outcomes first: the rows that they are about have landed by then.
-        outcomes = [b for b in self.outcome_batches() if f"outcomes/{b}" not in covered]
-        landed = [b for b in self.landed_batches() if f"raw_landed/{b}" not in covered]
-        settled = self._raw_rows([f"{self.root}/{c}" for c in sorted(covered) if c.startswith("raw_settled/")])
-        waiting = self._raw_rows([path]) if path else base.where(is_open)
-        return RawParts(base.where(~is_open).unionByName(settled), waiting.unionByName(self.landed(landed)), covered, landed, outcomes)
-
-    def raw_current(self) -> DataFrame:
-        """Raw table with every handled row's outcome applied."""
-        parts = self._raw_parts()
-        log = self.outcomes(parts.outcomes)
-        return parts.settled.unionByName(parts.open if log is None else staging.with_outcomes(parts.open, log))
-
-    def raw_waiting(self) -> DataFrame:
-        """Raw rows that no staging run has handled yet; settled rows are not read."""
-        parts = self._raw_parts()
-        log = self.outcomes(parts.outcomes)
-        return parts.open if log is None else parts.open.join(log.select("id"), "id", "left_anti")
-
-    def unmerged_raw(self) -> list[str]:
-        """Outcome batches that the newest raw snapshot lacks."""
-        return self._raw_parts().outcomes
-
-    def write_raw(self) -> tuple[int, int]:
-        """Compact the raw table; returns the numbers of rows changed and of rows written.
-
-        A handled row never changes again, so it is written once, to a folder of
-        settled rows. A snapshot holds only the rows that are still open, and names
-        the folders that count. The work doesn't grow with the rows settled earlier.
-        """
-        parts = self._raw_parts()
-        log = self.outcomes(parts.outcomes)
-        if log is None:
-            return 0, 0
-        segment = f"raw_settled/segment={time.time_ns():020d}"
-        staging.with_outcomes(parts.open.join(log.select("id"), "id", "left_semi"), log).write.parquet(f"{self.root}/{segment}")
-        covers = parts.covered | {segment} | {f"outcomes/{b}" for b in parts.outcomes} | {f"raw_landed/{b}" for b in parts.landed}
-        still_open = parts.open.join(log.select("id"), "id", "left_anti")
-        path = snapshots.write(still_open, f"{self.root}/raw_open", covers=sorted(covers))
-        changed = self._raw_rows([f"{self.root}/{segment}"]).count()
-        return changed, changed + self._raw_rows([path]).count()
-
-    def stage_base(self, spec: EntitySpec) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, spec.stage_name).select(*spec.stage_columns)
-
-    def _stage_parts(self, spec: EntitySpec) -> tuple[DataFrame, list[str], list[str]]:
-        """(newest stage snapshot or initial table, batches it covers, batches still to apply)."""
-        path = snapshots.latest(self.spark, f"{self.root}/{spec.stage_name}")
-        if path is None:
-            base, done = self.stage_base(spec), set()
-        else:
-            base, done = self.spark.read.parquet(path), snapshots.covered(self.spark, path)
-        batches = self.outcome_batches()
-        return base, sorted(done), [b for b in batches if b not in done]
-
-    def unmerged(self, spec: EntitySpec) -> list[str]:
-        """Outcome batches that the newest snapshot of the stage table lacks."""
-        return self._stage_parts(spec)[2]
-
-    def _apply(self, base: DataFrame, spec: EntitySpec, batches: list[str]) -> DataFrame:
-        log = self.outcomes(batches)
-        return base if log is None else staging.apply(base, log, spec)
+    def stage_table(self, spec: EntitySpec) -> StageTable:
+        base = read_table(self.spark, self.tables_dir, spec.stage_name)
+        return StageTable(self.spark, spec, base, f"{self.root}/{spec.stage_name}", self.rows_per_range)
 
     def stage(self, spec: EntitySpec) -> DataFrame:
-        """The current stage table: the newest snapshot with the outcome batches it lacks applied."""
-        base, _, todo = self._stage_parts(spec)
-        return self._apply(base, spec, todo)
+        """The current stage table, with the outcomes that are not merged yet."""
+        table = self.stage_table(spec)
+        log = self.raw_table.outcomes
+        outcomes = log.read(log.since(table.merged()))
+        return table.read() if outcomes is None else staging.apply(table.read(), outcomes, spec)
 
-    def write_stages(self, specs: tuple[EntitySpec, ...] = SPECS) -> dict[str, str]:
-        """Compact: write a new snapshot of every stage table that has outcome batches to apply.
+    def write_stages(self, specs: tuple[EntitySpec, ...] = SPECS) -> dict[str, int]:
+        """Merge new outcomes into the stage tables; returns the number of rows written by entity.
 
-        Only the previous snapshot and the batches it lacks are read, so the work
-        does not grow with the length of the outcome log. The tables are
+        Only outcomes that a table lacks are read, and only ranges of ids that they touch. The tables are
         independent and are written concurrently.
         """
+        log = self.raw_table.outcomes
 
-        def compact(spec: EntitySpec) -> str | None:
-            base, done, todo = self._stage_parts(spec)
-            if not todo and snapshots.latest(self.spark, f"{self.root}/{spec.stage_name}") is not None:
-                return None
-            table = self._apply(base, spec, todo)
-            return snapshots.write(table, f"{self.root}/{spec.stage_name}", covers=done + todo)
+        def merge(spec: EntitySpec) -> int:
+            table = self.stage_table(spec)
+            entries = log.since(table.merged())
+            return table.apply(log.read(entries), entries[-1][0]) if entries else 0
 
         with ThreadPoolExecutor(max_workers=len(specs)) as pool:
-            written = dict(zip([s.entity for s in specs], pool.map(compact, specs)))
-        return {k: v for k, v in written.items() if v is not None}
+            return dict(zip([s.entity for s in specs], pool.map(merge, specs)))
+
+    def claim(self, job: str) -> AbstractContextManager[None]:
+        """Keep other runs of the same job waiting meanwhile."""
+        return CommitLog(self.spark, f"{self.root}/_claims/{job}").claim()

@@ -2,11 +2,10 @@
 
 Each micro-batch drops positions that are already in the raw table (or repeated
 inside the batch), keeps the payload text, lifts event id and type, and gives
-the new rows ids above every earlier raw id. The batch's rows are written to
-their own folder ``batch_id=<n>``; a replayed batch (after a crash or a stop
-while writing) overwrites that folder, and leaves its own earlier output out of
-the duplicate check and the id maximum, so a restart never lands a position
-twice. The stream's checkpoint takes the place of a consumer group's offsets.
+the new rows ids above every earlier raw id. A batch counts from the moment its entry is
+in the commit log. A replayed batch that has one is skipped; one without is done again, and
+what its first attempt wrote is never read. The entries also say which offsets landed so far, so a
+batch of new offsets is not compared with the raw table.
 """
 
 from __future__ import annotations
@@ -14,10 +13,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators import landing
-from ledgerline.sources import snapshots
+from ledgerline.sources.tables import RAW_SCHEMA
+from ledgerline.streaming.batches import BatchLog, start_batches
 
 
 def _now() -> dt.datetime:
@@ -33,39 +34,38 @@ class LandingJob:
     def __init__(self, spark: SparkSession, raw_base: DataFrame, landed_path: str):
         self.spark = spark
         self.raw_base = raw_base.select("id", *landing.POSITION)
-        self.landed_path = landed_path.rstrip("/")
-        self._base_max: int | None = None
+        self.log = BatchLog(spark, landed_path)
+        self.stream = ""
 
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.landed_path}/batch_id={batch_id}"
-
-    def _earlier(self, batch_id: int) -> DataFrame | None:
-        """Rows landed by earlier micro-batches of this job (never the batch being replayed)."""
-        names = [n for n in snapshots.list_dirs(self.spark, self.landed_path) if n.startswith("batch_id=")]
-        paths = [f"{self.landed_path}/{n}" for n in names if int(n.split("=", 1)[1]) < batch_id]
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths).select("id", *landing.POSITION)
-
-    def batch_output(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """Raw rows a micro-batch of messages adds to the raw table."""
-        if self._base_max is None:
-            self._base_max = landing.max_id(self.raw_base)
-        known = self.raw_base
-        after = self._base_max
-        earlier = self._earlier(batch_id)
-        if earlier is not None:
-            known = known.unionByName(earlier)
-            after = max(after, landing.max_id(earlier))
-        return landing.land(messages, known, after, _now())
+    def _landed_so_far(self, last: dict) -> tuple[int, list[list]]:
+        """Highest raw id, and first and last landed offset of each topic partition."""
+        if last:
+            return last["last_id"], last["landed"]
+        return landing.max_id(self.raw_base), [list(r) for r in landing.offset_ranges(landing.as_messages(self.raw_base))]
 
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
-        self.batch_output(messages, batch_id).write.mode("overwrite").parquet(self.batch_path(batch_id))
+        number, last = self.log.last()
+        if self.log.is_done(last, self.stream, batch_id):
+            return
+        after, landed = self._landed_so_far(last)
+        ranges = landing.offset_ranges(messages)
+        known = None
+        if landing.overlap(ranges, landed):
+            earlier = [self.log.folder(entry) for _, entry in self.log.since()]
+            known = self.raw_base
+            if earlier:
+                known = known.unionByName(self.spark.read.schema(RAW_SCHEMA).parquet(*earlier).select("id", *landing.POSITION))
+        width = sum(last - first + 1 for _, _, first, last in ranges)
+        self.commit(landing.land(messages, known, after, _now(), ranges), number, {
+            "streams": {**last.get("streams", {}), self.stream: batch_id},
+            "last_id": after + width, "landed": landing.merged(ranges, landed),
+        })
+
+    def commit(self, rows: DataFrame, after: int, entry: dict) -> None:
+        """Write a batch's rows and add its entry."""
+        self.log.add({**entry, **self.log.write(rows, str(after + 1))}, after)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-            processingTime=processing_time or "1 minute"
-        )
-        return writer.start()
+        self.stream = checkpoint
+        return start_batches(stream, self.process_batch, checkpoint, available_now, processing_time)

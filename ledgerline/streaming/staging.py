@@ -1,11 +1,10 @@
 """The staging stream: pending raw events -> outcome log -> stage tables and raw status.
 
 Each micro-batch validates its NEW raw rows and writes their outcomes (status,
-first error, run time and typed stage columns) to the folder
-``batch_id=<n>`` of the outcome log. That single write commits the batch's stage
-changes and raw outcomes together; a replayed batch overwrites it. Stage tables
-and raw statuses are derived from the outcome log (``PipelineState``), where the
-highest raw id of an id wins whatever the micro-batch split.
+first error, run time and typed stage columns) as one batch of the outcome log. The batch's entry
+commits its stage changes and raw outcomes together; a batch that stopped before it is done
+again, and what it wrote is never read. Stage tables and raw statuses are derived from
+the outcome log (``PipelineState``), where the highest raw id of an id wins whatever the micro-batch split.
 """
 
 from __future__ import annotations
@@ -18,57 +17,70 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators import staging
 from ledgerline.operators.validate import pending
-from ledgerline.sources import snapshots
+from ledgerline.streaming.batches import BatchLog, start_batches
 
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-class StagingJob:
-    def __init__(self, spark: SparkSession, outcomes_path: str):
-        self.spark = spark
-        self.outcomes_path = outcomes_path.rstrip("/")
-
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.outcomes_path}/batch_id={batch_id}"
+class OutcomeLog(BatchLog):
+    """Outcomes of staging by batch.
 
-    def _handled_earlier(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
-        """Ids of ``rows`` that other batches of the outcome log already handled.
+    An entry names its batch's folder, its number of ``rows`` and the range of their ``ids``; several entries may share a
+    folder, each with a range of its own. ``claimed`` is the range of ids that runs outside the stream have handled.
+    """
 
-        Only the outcome files whose id statistics overlap the batch's id range
-        are read (outcome files are sorted by id).
-        """
-        names = [n for n in snapshots.list_dirs(self.spark, self.outcomes_path)
-                 if n.startswith("batch_id=") and n != f"batch_id={batch_id}"]
-        if not names:
-            return None
-        lo, hi = rows.agg(F.min("id"), F.max("id")).collect()[0]
-        if lo is None:
+    def read(self, entries: list[tuple[int, dict]]) -> DataFrame | None:
+        """Outcomes of some consecutive entries; None when they handled nothing."""
+        ranges: dict[str, tuple[int, int]] = {}
+        for _, entry in entries:
+            if entry["rows"]:
+                (low, high), folder = entry["ids"], self.folder(entry)
+                known = ranges.get(folder, (low, high))
+                ranges[folder] = min(low, known[0]), max(high, known[1])
+        if not ranges:
             return None
-        log = self.spark.read.parquet(*[f"{self.outcomes_path}/{n}" for n in names])
-        return log.where(F.col("id").between(lo, hi)).select("id")
+        shared = {self.folder(e) for _, e in entries if e.get("shared")}
+        whole = [f for f in ranges if f not in shared]
+        frames = [self.spark.read.parquet(*whole)] if whole else []
+        frames += [self.spark.read.parquet(f).where(F.col("id").between(*ranges[f])) for f in ranges if f in shared]
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return out
 
-    def batch_output(self, raw_batch: DataFrame, batch_id: int) -> DataFrame:
-        """Outcomes of the micro-batch's pending rows, stamped with this run's time.
 
-        Rows another run already handled (a scheduled claim, for instance) are
-        skipped: an outcome is final.
-        """
-        rows = pending(raw_batch)
-        done = self._handled_earlier(rows, batch_id)
-        if done is not None:
-            rows = rows.join(done, "id", "left_anti")
-        return staging.outcomes(rows, _now())
+class StagingJob:
+    def __init__(self, spark: SparkSession, outcomes_path: str):
+        self.spark = spark
+        self.log = OutcomeLog(spark, outcomes_path)
+        self.stream = ""
 
     def process_batch(self, raw_batch: DataFrame, batch_id: int) -> None:
-        out = self.batch_output(raw_batch, batch_id).sortWithinPartitions("id")
-        out.write.mode("overwrite").parquet(self.batch_path(batch_id))
+        """Write the outcomes of the micro-batch's pending rows, stamped with this run's time.
+
+        Rows that a run outside the stream handled (a scheduled claim, for instance) are
+        skipped: an outcome is final.
+        """
+        number, last = self.log.last()
+        if self.log.is_done(last, self.stream, batch_id):
+            return
+        rows, claimed = pending(raw_batch), last.get("claimed")
+        n, low, high = rows.agg(F.count("*"), F.min("id"), F.max("id")).collect()[0]
+        if n and claimed and low <= claimed[1] and claimed[0] <= high:
+            done = self.log.read(self.log.since())
+            rows = rows.join(done.where(F.col("id").between(low, high)).select("id"), "id", "left_anti")
+            n, low, high = rows.agg(F.count("*"), F.min("id"), F.max("id")).collect()[0]
+        self.commit(staging.outcomes(rows, _now()).sortWithinPartitions("id"), number, {
+            "streams": {**last.get("streams", {}), self.stream: batch_id}, "claimed": claimed, "rows": n, "ids": [low, high],
+        })
+
+    def commit(self, rows: DataFrame, after: int, entry: dict) -> None:
+        """Write a batch's outcomes and add its entry."""
+        self.log.add({**entry, **self.log.write(rows, str(after + 1))}, after)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-            processingTime=processing_time or "1 minute"
-        )
-        return writer.start()
+        self.stream = checkpoint
+        return start_batches(stream, self.process_batch, checkpoint, available_now, processing_time)

@@ -49,7 +49,7 @@ def test_landing_and_staging_resume_after_new_messages(spark):
     for _ in range(2):  # the second time there is nothing new
         run_landing(steps)
         run_staging(steps)
-    assert steps.raw().count() == once.raw().count()
+    assert steps.raw_table.current().count() == once.raw_table.current().count()
     assert staged(steps) == staged(once)
 
 
@@ -59,7 +59,7 @@ def test_second_drain_takes_only_what_landed_since(spark):
     run_extraction(state)
     run_landing(state)
     assert first and drain(state).count()
-    assert state.raw_current().where("processing_status = 'NEW'").count() == 0
+    assert state.raw_table.current().where("processing_status = 'NEW'").count() == 0
     assert drain(state).collect() == []
     once = fresh(spark, "drains-once")
     run_extraction(once)
@@ -165,14 +165,14 @@ def test_merged_outcomes_change_no_table(spark):
     state = fresh(spark, "merge")
     claim_batch(state, size=20)
     run_staging(state, write_stages=False)
-    raw, stages, waiting = sorted(map(str, state.raw_current().collect())), staged(state), state.raw_base().where("processing_status = 'NEW'").count()
+    raw, stages, waiting = sorted(map(str, state.raw_table.current().collect())), staged(state), state.raw_table.base().where("processing_status = 'NEW'").count()
     report = {r.table_name: r for r in merge_outcomes(state).collect()}
     assert report["raw_events"].rows_changed == waiting and report["raw_events"].rows_total == len(raw)
-    assert sorted(map(str, state.raw_current().collect())) == raw and staged(state) == stages
+    assert sorted(map(str, state.raw_table.current().collect())) == raw and staged(state) == stages
     assert all(r.batches == [] and r.rows_changed == 0 == r.rows_rewritten for r in merge_outcomes(state).collect())
     run_extraction(state)
     run_landing(state)
-    assert state.raw_waiting().count() == state.raw_current().where("processing_status = 'NEW'").count() > 0
+    assert state.raw_table.waiting().count() == state.raw_table.current().where("processing_status = 'NEW'").count() > 0
     claim_batch(state, size=10)  # merged while other events still wait
     merge_outcomes(state)
     run_staging(state)
@@ -180,7 +180,7 @@ def test_merged_outcomes_change_no_table(spark):
     run_pipeline(once)
     assert staged(state) == staged(once)
     columns = ["processing_status", "error_message", "payload"]
-    assert state.raw_current().select(columns).exceptAll(once.raw_current().select(columns)).count() == 0
+    assert state.raw_table.current().select(columns).exceptAll(once.raw_table.current().select(columns)).count() == 0
 
 
 def test_repaired_stage_agrees_with_the_sources(spark):

@@ -82,16 +82,16 @@ def test_micro_batch_split_does_not_change_the_result(spark):
     run_staging(whole)
     split = PipelineState.fresh(spark, folder, "test-stage-split")
     files = f"{split.root}/_input/raw"
-    conform(spark.read.parquet(split.raw_base_path), RAW_SCHEMA).repartition(5).write.parquet(files)
+    conform(spark.read.parquet(split.raw_table.base_path), RAW_SCHEMA).repartition(5).write.parquet(files)
     run_staging(split, parquet_stream(spark, files, RAW_SCHEMA, 1))
-    assert len([d for d in spark.read.parquet(split.outcomes_path).select("batch_id").distinct().collect()]) == 5
+    assert len([d for d in spark.read.parquet(split.raw_table.outcomes.table_path).select("batch_id").distinct().collect()]) == 5
     for spec in SPECS:
         a, b = _stage_without_load_time(whole, spec), _stage_without_load_time(split, spec)
         assert a.count() == b.count() and a.exceptAll(b).count() == 0
     cols = ["id", "processing_status", "error_message"]
-    assert whole.raw_current().select(cols).exceptAll(split.raw_current().select(cols)).count() == 0
+    assert whole.raw_table.current().select(cols).exceptAll(split.raw_table.current().select(cols)).count() == 0
     # Nothing is left pending, and rows that were final before are unchanged.
-    assert whole.raw_current().where(F.col("processing_status") == "NEW").count() == 0
+    assert whole.raw_table.current().where(F.col("processing_status") == "NEW").count() == 0
 
 
 def test_drain_in_runs_of_100_equals_one_run(spark):
@@ -100,7 +100,7 @@ def test_drain_in_runs_of_100_equals_one_run(spark):
     run_staging(once)
     runs = PipelineState.fresh(spark, folder, "test-drain-runs")
     report = drain(runs).orderBy("run").collect()
-    pending = spark.read.parquet(runs.raw_base_path).where(F.col("processing_status") == "NEW")
+    pending = spark.read.parquet(runs.raw_table.base_path).where(F.col("processing_status") == "NEW")
     ids = sorted(r[0] for r in pending.select("id").collect())
     assert [r["total"] for r in report][:-1] == [100] * (len(report) - 1)
     assert sum(r["total"] for r in report) == len(ids)
@@ -115,14 +115,14 @@ def test_drain_in_runs_of_100_equals_one_run(spark):
 def test_claim_takes_the_oldest_pending_events_and_reports_the_run(spark):
     folder = tables_dir("sf0.001")
     state = PipelineState.fresh(spark, folder, "test-claim")
-    pending = spark.read.parquet(state.raw_base_path).where(F.col("processing_status") == "NEW")
+    pending = spark.read.parquet(state.raw_table.base_path).where(F.col("processing_status") == "NEW")
     oldest = sorted(r[0] for r in pending.select("id").collect())[:100]
     claimed = claim_batch(state).collect()
     assert sorted(r["id"] for r in claimed) == oldest
     assert all((r["processing_status"] == "PROCESSED") == (r["error_message"] is None) for r in claimed)
-    after = state.raw_current().where(F.col("processing_status") == "NEW").count()
+    after = state.raw_table.current().where(F.col("processing_status") == "NEW").count()
     assert after == pending.count() - len(oldest)
     # The stream then stages what is left, and only that: an outcome is final.
     summary = run_staging(state).collect()[0]
     assert summary["processed"] + summary["errors"] == summary["total"] == after
-    assert state.outcomes().groupBy("id").count().where("count > 1").count() == 0
+    assert state.raw_table.outcomes.read(state.raw_table.outcomes.since()).groupBy("id").count().where("count > 1").count() == 0

@@ -55,13 +55,14 @@ def run_staging(state: PipelineState, stream: DataFrame | None = None, checkpoin
             raise RuntimeError(f"staging stream failed: {query.exception()}")
         written = log.read(log.since(before))
         if write_stages:
-            _merge(state)
+            merge_due(state)
     if written is None:
         return state.spark.createDataFrame([(0, 0, 0)], "processed bigint, errors bigint, total bigint")
     return staging.summary(written)
 
 
-def _merge(state: PipelineState) -> None:
+def merge_due(state: PipelineState) -> None:
+    """Merge new outcomes into the stage tables, and into the raw table when enough batches wait for it."""
     state.write_stages()
     if len(state.raw_table.unmerged()) >= MERGE_AFTER:
         state.raw_table.merge()
@@ -116,7 +117,7 @@ def claim_batch(state: PipelineState, size: int = CLAIM_SIZE) -> DataFrame:
         n, low, high = batch.agg(F.count("*"), F.min("id"), F.max("id")).collect()[0]
         entry = {**_claimed(last, low, high), "rows": n, "ids": [low, high], **written}
         log.add(entry, number)
-        _merge(state)
+        merge_due(state)
     return state.spark.read.parquet(log.folder(entry))
 
 
@@ -151,7 +152,7 @@ def drain(state: PipelineState, size: int = CLAIM_SIZE) -> DataFrame:
             last = {**_claimed(last, run.first_id, run.last_id), "rows": run.total, "ids": [run.first_id, run.last_id], "shared": True, **written}
             raw.outcomes.add(last, number)
             number += 1
-        _merge(state)
+        merge_due(state)
     return report
 
 

@@ -15,11 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.shared import WORD, small_side, stored
+from ledgerline.llm.sharding import numbered
 
 MOST_COPIES = 3
 WEIGHTS = (1, 2, 3)
 _GROUP = 4096  # documents of all sources that share a first group's hash; its members of one source and size are fewer
 _FAN_IN = 64  # groups whose leftovers meet in the next round
+_FEW = 1000  # in a source of fewer units single ones weigh much: of several attempts, the nearest to the target counts
+_TRIES = 16
+_KEYS = ["source", "source_size", "target", "attempt"]
 _SLACK = 1e-9  # parts this close to a whole number are whole
 
 
@@ -39,15 +43,19 @@ def mixed(units: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST
     input gives equal output, however it is partitioned, unless equal rows
     are repeated: these are interchangeable.
     """
-    units = stored(units.select("id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size")), "mix-units")
+    units = units.select("id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
+    # Equal rows are told apart by a number, so that they spread over the groups like others.
+    units = numbered(units.withColumn("key", F.xxhash64("id", "source", "size")), "key", "repeat").drop("key")
+    units = stored(units, "mix-units")
     targets = stored(_targets(units, weights, most), "mix-targets").withColumnRenamed("source", "name")
     asked = units.join(small_side(targets), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     average = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.floor(average + _SLACK)
-    open_units = asked.select(
-        "source", "source_size", "target",
+    tries = F.sequence(F.lit(0), F.when(F.col("units") < _FEW, _TRIES - 1).otherwise(0))
+    open_units = asked.withColumn("attempt", F.explode(tries)).select(
+        *_KEYS,
         F.struct(
-            "size", F.xxhash64("id", "size").alias("hash"), "id", whole.cast("long").alias("copies"),
+            "size", F.xxhash64("id", "size", "repeat", "attempt").alias("hash"), "id", whole.cast("long").alias("copies"),
             F.greatest(average - whole, F.lit(0.0)).alias("part"),
         ).alias("unit"),
     )
@@ -68,12 +76,17 @@ def mixed(units: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST
     result = settled[0]
     for more in settled[1:]:
         result = result.unionByName(more)
-    return result.select("unit.id", "source", "unit.size", "source_size", "target", "unit.copies")
+    taken = result.groupBy(*_KEYS).agg(F.sum(F.col("unit.size") * F.col("unit.copies")).alias("taken"))
+    best = taken.groupBy(F.col("source").alias("of")).agg(F.min(F.struct(F.abs(F.col("taken") - F.col("target")), "attempt"))["attempt"].alias("best"))
+    best = small_side(stored(best, "mix-attempts"))
+    return result.join(best, F.col("source").eqNullSafe(F.col("of")) & (F.col("attempt") == F.col("best"))).select(
+        "unit.id", "source", "unit.size", "source_size", "target", "unit.copies"
+    )
 
 
 def mixed_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     source_column: str = "source", **options) -> DataFrame:
-    """The documents in the mix, each as often as it has copies, numbered by a column ``copy`` from 1.
+    """The documents in the mix, each as often as it has copies, numbered from 1 by a last column ``copy``.
 
     Rows with equal id, text and source are one unit and have equal copies.
     """
@@ -82,13 +95,14 @@ def mixed_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     units = documents.select(key.alias("id"), F.col(source_column).alias("source"), word_count(text).alias("size"))
     units = units.groupBy("id").agg(F.first("source").alias("source"), F.sum("size").alias("size"))
     copies = stored(mixed(units, **options).filter("copies > 0").select(F.col("id").alias("_key"), F.col("copies").alias("_copies")), "mix-copies")
-    taken = documents.join(small_side(copies), key == F.col("_key"))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).drop("_key", "_copies")
+    copies = small_side(copies)
+    number = F.explode(F.sequence(F.lit(1), copies["_copies"].cast("int"))).alias("copy")
+    return documents.join(copies, key == copies["_key"]).select(*[documents[c] for c in documents.columns if c != "copy"], number)
 
 
 def _targets(units: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
     """Size and target of each source; the windows and sums see one row per source."""
-    sources = units.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = units.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("units"))
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight = F.element_at(F.array(*map(F.lit, weights)), (place % len(weights) + 1).cast("int"))
     sources = stored(sources.withColumn("weight", weight), "mix-sources")
@@ -105,7 +119,7 @@ def _targets(units: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame
             break
         full, share = row.full, (row.total - row.given) / row.weight
     target = F.least(limit.cast("double"), F.col("weight") * share)
-    return sources.select("source", "source_size", target.alias("target"))
+    return sources.select("source", "source_size", "units", target.alias("target"))
 
 
 def _chance(*of: Column) -> Column:
@@ -117,14 +131,13 @@ def _round(within: list[Column], open_units: DataFrame) -> tuple[DataFrame, Data
     """Round the units of each source and group; returns each group's leftover, and the settled units."""
     named = [c.alias(f"group_{i}") for i, c in enumerate(within)]
     grouped = open_units.select("*", *named).groupBy(
-        "source", "source_size", "target", *(f"group_{i}" for i in range(len(within)))
+        *_KEYS, *(f"group_{i}" for i in range(len(within)))
     ).agg(F.sort_array(F.collect_list("unit")).alias("units"))
     kind = open_units.schema["unit"].dataType.simpleString()
     start = F.struct(F.col("units")[0].alias("left"), F.array().cast(f"array<{kind}>").alias("done"))
     folded = F.aggregate(F.slice("units", 2, F.greatest(F.size("units") - 1, F.lit(0))), start, _pair)
-    result = stored(grouped.select("source", "source_size", "target", folded.alias("result")), "mix-round")
-    keys = ["source", "source_size", "target"]
-    return result.select(*keys, F.col("result.left").alias("unit")), result.select(*keys, F.explode("result.done").alias("unit"))
+    result = stored(grouped.select(*_KEYS, folded.alias("result")), "mix-round")
+    return result.select(*_KEYS, F.col("result.left").alias("unit")), result.select(*_KEYS, F.explode("result.done").alias("unit"))
 
 
 def _pair(state: Column, other: Column) -> Column:

@@ -76,14 +76,14 @@ def one_of_each_group(documents: DataFrame, id_column: str = "doc_id", text_colu
     key = F.xxhash64(F.col(id_column), F.col(text_column).cast("string"))
     rows = documents.select(F.struct(F.col(id_column).alias("id"), key.alias("key")).alias("row"), F.col(text_column).alias("text"))
     groups = stored(near_duplicate_groups(rows, "row", "text", **options).filter("n_shingles > 0"), "near-duplicates")
-    copies = groups.filter("not row <=> component_id").select(F.col("row.key").alias("copy")).distinct()
-    first = documents.join(small_side(copies), key == F.col("copy"), "left_anti")
-    repeated = groups.filter("row <=> component_id").groupBy("row.key").count().filter("count > 1").select(F.col("key").alias("copy"))
+    copies = small_side(groups.filter("not row <=> component_id").select(F.col("row.key").alias("key")).distinct())
+    first = documents.join(copies, key == copies["key"], "left_anti")
+    repeated = groups.filter("row <=> component_id").groupBy("row.key").count().filter("count > 1").select("key")
     if repeated.isEmpty():
         return first
     repeated = small_side(repeated)
-    once = first.join(repeated, key == F.col("copy"), "left_semi").dropDuplicates([id_column, text_column])
-    return first.join(repeated, key == F.col("copy"), "left_anti").unionByName(once)
+    once = first.join(repeated, key == repeated["key"], "left_semi").dropDuplicates([id_column, text_column])
+    return first.join(repeated, key == repeated["key"], "left_anti").unionByName(once)
 
 
 def allowed(n: Column | int, percent: int) -> Column | int:

@@ -28,8 +28,6 @@ FEATURES = {
     "copied_lines": "double(n_dup_lines)",
 }
 BINS = 20
-MAX_RULES = 8
-MAX_CONDITIONS = 3
 PRECISION = 0.95  # share of bad documents among those that a rule covers, at least
 SUPPORT = 5  # bad documents that a rule covers, at least
 
@@ -96,10 +94,12 @@ def _repeated_words(words: Column) -> Column:
     return let(windows, covered)
 
 
-def learn_rules(statistics: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_column: str = "quality") -> list[Rule]:
+def learn_rules(statistics: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_column: str = "quality",
+                most_rules: int | None = None, most_conditions: int | None = None) -> list[Rule]:
     """Rules that recognise documents labelled 0, learned from all labelled documents.
 
-    Labels other than 0 and 1 are ignored. Without enough bad documents there is no rule.
+    Labels other than 0 and 1 are ignored. Without enough bad documents there is no rule. Learning ends when no
+    further rule is precise enough, or at ``most_rules``; a rule grows while that helps, or to ``most_conditions``.
     """
     known = labels.filter(F.col(label_column).isin(0, 1)).select(F.col(id_column).alias("labelled"), (F.col(label_column) == 0).alias("bad"))
     table = statistics.join(known, F.col("id") == F.col("labelled")).drop("labelled")
@@ -115,8 +115,8 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, id_column: str = "doc_
     table = stored(table.withColumn("bins", bins), "quality-binned")
     rules: list[Rule] = []
     left = table
-    while len(rules) < MAX_RULES:
-        rule = _pruned(left.filter("prunes"), _grown(left.filter("not prunes"), cuts))
+    while most_rules is None or len(rules) < most_rules:
+        rule = _pruned(left.filter("prunes"), _grown(left.filter("not prunes"), cuts, most_conditions))
         if not rule:
             break
         rules.append(rule)
@@ -144,10 +144,10 @@ def verdict(rules: list[Rule]) -> Column:
     return column
 
 
-def _grown(rows: DataFrame, cuts: dict[str, list[float]]) -> Rule:
+def _grown(rows: DataFrame, cuts: dict[str, list[float]], most: int | None) -> Rule:
     """Add the condition that gains most information about bad documents, until hardly a good one is covered."""
     rule: Rule = ()
-    while len(rule) < MAX_CONDITIONS:
+    while most is None or len(rule) < most:
         counts = rows.filter(covers(rule)).select("bad", F.inline("bins")).groupBy("feature", "bin").agg(
             F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")
         ).collect()

@@ -9,6 +9,7 @@ completes it as a credential stands within reach of it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ class Part:
 
     ``needs`` names the kinds of which one must be within reach; a part without
     it is a secret by itself. ``hint`` is a condition on the text that is quick to test and
-    holds wherever the pattern matches.
+    holds wherever the pattern matches. The group must also contain a match of each pattern in ``has``.
     """
 
     kind: str
@@ -34,6 +35,7 @@ class Part:
     group: int = 0
     needs: tuple[str, ...] = ()
     hint: str = ""
+    has: tuple[str, ...] = ()
 
 
 PARTS = (
@@ -44,8 +46,8 @@ PARTS = (
          needs=("assign", "hex", "key"), hint="[:=]"),
     Part("endpoint", r"""\b(?:jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|https?)://[^\s"'<>]+""",
          needs=("assign", "access"), hint="://"),
-    Part("key", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_-]{20,}",
-         needs=("access", "user", "endpoint"), hint="[0-9]"),
+    Part("key", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", needs=("access", "user", "endpoint"), hint="[0-9]",
+         has=("[0-9]", "[A-Z]", "[a-z]")),
 )
 STRONG = tuple(p.kind for p in PARTS if not p.needs)
 
@@ -111,11 +113,12 @@ def without_secrets(documents: DataFrame, id_column: str = "doc_id", text_column
             F.max("end").alias("_tail"),
         ).withColumnRenamed("key", "_key")
     )
-    text = F.col(text_column)
-    kept = F.transform("_kept", lambda k: F.substring(text, (k["after"] + 1).cast("int"), (k["start"] - k["after"]).cast("int")))
-    clean = F.concat(F.array_join(kept, mask), F.lit(mask), F.substring(text, (F.col("_tail") + 1).cast("int"), F.length(text)))
-    joined = documents.join(stored(cuts, "secret-cuts"), F.xxhash64(F.col(id_column), text.cast("string")) == F.col("_key"), "left")
-    return joined.withColumn(text_column, F.when(F.col("_key").isNull(), text).otherwise(clean)).drop("_key", "_kept", "_tail")
+    cuts, text = stored(cuts, "secret-cuts"), documents[text_column]
+    kept = F.transform(cuts["_kept"], lambda k: F.substring(text, (k["after"] + 1).cast("int"), (k["start"] - k["after"]).cast("int")))
+    clean = F.concat(F.array_join(kept, mask), F.lit(mask), F.substring(text, (cuts["_tail"] + 1).cast("int"), F.length(text)))
+    masked = F.when(cuts["_key"].isNull(), text).otherwise(clean).alias(text_column)
+    same = F.xxhash64(documents[id_column], text.cast("string")) == cuts["_key"]
+    return documents.join(cuts, same, "left").select(*[masked if c == text_column else documents[c] for c in documents.columns])
 
 
 def _matches(text: Column, part: Part) -> Column:
@@ -133,7 +136,8 @@ def _matches(text: Column, part: Part) -> Column:
             F.arrays_zip(found.alias("match"), F.slice(pieces, 1, F.size(found)).alias("piece"), values.alias("value")),
             lambda m, i: F.struct(
                 F.lit(part.kind).alias("kind"), i.alias("place"), F.length(m["piece"]).alias("gap"),
-                F.length(m["match"]).alias("size"), (F.length(m["value"]) >= part.least).alias("valid"),
+                F.length(m["match"]).alias("size"),
+                reduce(Column.__and__, [m["value"].rlike(p) for p in part.has], F.length(m["value"]) >= part.least).alias("valid"),
             ),
         )
         return F.when(F.size(found) > 0, joined).otherwise(none)

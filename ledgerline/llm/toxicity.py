@@ -28,7 +28,6 @@ from ledgerline.llm.shingles import slices
 # Labelled documents used for learning, at most: enough for stems found in one of a thousand documents.
 TRAINING_ROWS = 20_000
 STEM_LENGTHS = range(4, 11)  # longer words are also tried as a whole
-MAX_STEMS = 2_000
 FUZZY_LENGTH = 5  # shorter stems must match exactly
 LONG_LENGTH = 8  # from here on, an ending may also follow a misspelled last letter
 WINDOW = 60  # characters of context on each side of a term
@@ -233,7 +232,7 @@ def _stems(sample: DataFrame, toxic: int, clean: int) -> tuple[str, ...]:
     enough = 2 * math.log(max(2, counted.count())) + 10  # so that chance finds hardly any among all stems
     pure = (
         counted.filter(F.col("toxic") * clean > 10 * F.col("clean") * toxic)
-        .filter(g2 >= enough).orderBy(F.desc("toxic"), "stem").limit(10 * MAX_STEMS).collect()
+        .filter(g2 >= enough).collect()  # few: the sample is bounded
     )
     support = {r.stem: r.toxic for r in pure}
     longest = set(support)
@@ -247,7 +246,7 @@ def _stems(sample: DataFrame, toxic: int, clean: int) -> tuple[str, ...]:
     places = _places(sample, set(kept))
     least = enough / (2 * math.log((toxic + clean) / toxic)) if clean else 1
     kept = [k for k in kept if places.get(k, 0) >= max(least, support[k] / 2)]
-    return tuple(sorted(kept, key=lambda k: (-support[k], k))[:MAX_STEMS])
+    return tuple(sorted(kept, key=lambda k: (-support[k], k)))
 
 
 def _beginnings(word: str) -> list[str]:

@@ -44,14 +44,14 @@ def archive_pages(pages: DataFrame, id_column: str = "page_id", url_column: str
     revisit it; repeated rows of that page hold it too.
     """
     html = F.coalesce(F.col(html_column).cast("string"), F.lit(""))
-    digest, size = F.sha1(html.cast("binary")), F.octet_length(html)
-    repeated = pages.filter(size >= least).groupBy(digest.alias("digest")).agg(
-        F.min(id_column).alias("first"), F.count("*").alias("pages")
+    rows = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url_column).cast("string").alias("url"), html.alias("html"))
+    digest, size = F.sha1(F.col("html").cast("binary")), F.octet_length("html")
+    repeated = rows.filter(size >= least).groupBy(digest.alias("digest")).agg(
+        F.min("id").alias("first"), F.count("*").alias("pages")
     ).filter("pages > 1").select("digest", "first")
     repeated = small_side(stored(repeated, "repeated-payloads"))
-    records = pages.join(repeated, (digest == F.col("digest")) & (size >= least), "left").select(
-        F.col(id_column).cast("long").alias("id"), F.col(url_column).cast("string").alias("url"), html.alias("html"),
-        F.when(~F.col(id_column).eqNullSafe(F.col("first")), F.col("first")).cast("long").alias("refers_to"),
+    records = rows.join(repeated, (digest == F.col("digest")) & (size >= least), "left").select(
+        "id", "url", "html", F.when(~F.col("id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to")
     )
     folder = new_run_dir(pages.sparkSession, "warc")
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions import json as J
 from ledgerline.operators.layout import spread
 from ledgerline.operators.validate import validate
 from ledgerline.session import configure, new_run_dir
@@ -118,3 +121,53 @@ def stage_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("next_raw_id", F.lead("first_raw_id").over(in_order))
         .select("entity", "id", "version", "first_raw_id", "next_raw_id", "event_timestamp", "status", "amount")
     )
+
+
+def _carriers(rows: DataFrame, *columns: Column) -> DataFrame:
+    """``topic``, ``id`` and ``columns`` of rows (topic, text) that carry a source row's id: in the envelope, or else in its data."""
+    steps = rows.withColumn("_v", J.parse("text")).withColumn("_v", J.decode_parsed(F.col("_v"))).where(J.is_object(F.col("_v")))
+    own = J.get(F.col("_v"), "$.event_id")
+    inside = F.coalesce(*[F.when(F.col("topic") == s.topic, J.get(F.col("_v"), f"$.data.{s.id_column}")) for s in SPECS])
+    steps = steps.withColumn("_id", F.when(J.present(own) & (F.try_variant_get(own, "$", "string") != ""), own).otherwise(inside))
+    return steps.select("topic", J.carried_id(F.col("_id")).alias("id"), *columns)
+
+
+def source_row_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every source row got: staged, pending, failed, published, waiting for extraction, or lost.
+
+    Messages and raw events are reduced to a row per id before they meet the source rows.
+    """
+    configure(spark)
+    read = lambda name: read_table(spark, tables_dir, name)
+    sources, staged = [], []
+    for spec in SPECS:
+        sources.append(read(spec.source_name).select(
+            F.lit(spec.source_table).alias("source_table"), F.lit(spec.topic).alias("topic"), F.col(spec.id_column).alias("id")
+        ))
+        staged.append(read(spec.stage_name).select(F.lit(spec.topic).alias("topic"), F.col(spec.id_column).alias("id"), F.col("loaded_at").alias("staged_at")))
+    messages = _carriers(spread(read("topic_messages").select("topic", F.col("value").cast("string").alias("text"), "timestamp")), F.col("timestamp"))
+    sent = messages.groupBy("topic", "id").agg(F.min("timestamp").alias("published_at"))
+    raw = _carriers(
+        spread(read("raw_events").select(F.col("kafka_topic").alias("topic"), F.col("payload").alias("text"), F.col("id").alias("raw_id"), "processing_status", "error_message")),
+        F.col("raw_id"), F.col("processing_status"), F.col("error_message"),
+    )
+    status = F.col("processing_status")
+    landed = raw.groupBy("topic", "id").agg(
+        F.lit(True).alias("landed"), F.bool_or(status == "NEW").alias("pending"),
+        F.max(F.when(status == "ERROR", F.struct("raw_id", "error_message"))).alias("failed"),
+    )
+    # One row per source.
+    cursors = read_watermarks(spark, tables_dir).where("source_schema = 'core'").groupBy("source_table").agg(F.max("last_processed_id").alias("cursor"))
+    found = (
+        reduce(DataFrame.unionByName, sources).join(F.broadcast(cursors), "source_table", "left")
+        .join(reduce(DataFrame.unionByName, staged), ["topic", "id"], "left").join(sent, ["topic", "id"], "left").join(landed, ["topic", "id"], "left")
+    )
+    progress = (
+        F.when(F.col("staged_at").isNotNull(), "staged").when(F.col("pending"), "pending").when(F.col("failed").isNotNull(), "failed")
+        .when(F.col("published_at").isNotNull() | F.col("landed"), "published")
+        .when(F.col("cursor").isNull() | (F.col("id") > F.col("cursor")), "waiting").otherwise("lost")
+    )
+    return found.withColumn("progress", progress).select(
+        "source_table", "id", "progress", "published_at", "staged_at",
+        F.when(F.col("progress") == "failed", F.col("failed.error_message")).alias("error_message"),
+    )

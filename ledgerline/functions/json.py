@@ -186,15 +186,17 @@ def as_int_rounded(f: Column, t: Column | None = None) -> Column:
     )
 
 
-def as_bounded_text(f: Column, width: int, t: Column | None = None) -> Column:
+def as_bounded_text(f: Column, width: int | None, t: Column | None = None) -> Column:
     """Text that fits a column of ``width`` characters.
 
     Trailing spaces are cut first. Numbers and booleans become their JSON text;
-    objects and arrays are invalid, and so is text that is still too long.
+    objects and arrays are invalid, and so is text that is still too long. Without a ``width``, text is kept exactly.
     """
     t = json_type(f) if t is None else t
-    text = F.rtrim(F.when(~is_container_type(t) & (t != "VOID"), F.try_variant_get(f, "$", "string")))
-    return F.when(F.char_length(text) <= width, text)
+    text = F.when(~is_container_type(t) & (t != "VOID"), F.try_variant_get(f, "$", "string"))
+    if width is None:
+        return text
+    return F.when(F.char_length(F.rtrim(text)) <= width, F.rtrim(text))
 
 
 def as_date(f: Column, t: Column | None = None) -> Column:

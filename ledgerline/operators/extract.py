@@ -79,7 +79,7 @@ def envelopes(rows: DataFrame, spec: EntitySpec) -> DataFrame:
     """Wrap source rows as event envelopes and keyed messages.
 
     Returns topic, key (decimal text of the message key column), event_id,
-    event_type, event_timestamp (= created_at) and value (UTF-8 JSON text).
+    event_type, event_timestamp (the time column) and value (UTF-8 JSON text).
     """
     data = F.struct(*json_ready(rows.select(*spec.source_columns)))
     envelope = F.struct(
@@ -88,7 +88,7 @@ def envelopes(rows: DataFrame, spec: EntitySpec) -> DataFrame:
         F.lit(SOURCE_SYSTEM).alias("source_system"),
         F.lit(spec.source_schema).alias("source_schema"),
         F.lit(spec.source_table).alias("source_table"),
-        iso_instant(F.col("created_at")).alias("event_timestamp"),
+        iso_instant(F.col(spec.time_column)).alias("event_timestamp"),
         data.alias("data"),
     )
     return rows.select(
@@ -96,7 +96,7 @@ def envelopes(rows: DataFrame, spec: EntitySpec) -> DataFrame:
         F.col(spec.key_column).cast("string").alias("key"),
         F.col(spec.id_column).cast("bigint").alias("event_id"),
         spec.event_type(F.col("status")).alias("event_type"),
-        F.col("created_at").cast("timestamp").alias("event_timestamp"),
+        F.col(spec.time_column).cast("timestamp").alias("event_timestamp"),
         to_json_text(envelope).alias("value"),
     )
 

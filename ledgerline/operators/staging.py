@@ -16,16 +16,16 @@ from ledgerline.operators.validate import validate
 from ledgerline.specs import SPECS, EntitySpec
 
 
-def outcomes(pending_raw: DataFrame, now) -> DataFrame:
+def outcomes(pending_raw: DataFrame, now, specs: tuple[EntitySpec, ...] = SPECS, time_from_data: bool = False) -> DataFrame:
     """The outcome of every given raw row: validation result plus ``processed_at = now``."""
-    checked = validate(pending_raw)
+    checked = validate(pending_raw, specs, time_from_data)
     return checked.select(
         "id",
         "entity",
         "error_message",
         F.when(F.col("error_message").isNull(), "PROCESSED").otherwise("ERROR").alias("processing_status"),
         F.lit(now).cast("timestamp").alias("processed_at"),
-        *[spec.entity for spec in SPECS],
+        *[spec.entity for spec in specs],
     )
 
 
@@ -73,21 +73,13 @@ def with_outcomes(raw: DataFrame, outcome_log: DataFrame) -> DataFrame:
     """Raw table with handled rows marked PROCESSED (error cleared) or ERROR (with message).
 
     Rows without an outcome are returned unchanged. A raw row stored twice has
-    two identical outcomes; one is kept, so every raw row appears once.
+    two identical outcomes; one is kept, so every raw row appears once. Outcomes
+    of a repair also replace the event's id and type.
     """
-    o = outcome_log.dropDuplicates(["id"]).select(
-        F.col("id"),
-        F.col("processing_status").alias("_status"),
-        F.col("error_message").alias("_error"),
-        F.col("processed_at").alias("_processed_at"),
-    )
-    handled = F.col("_status").isNotNull()
-    replaced = {"processing_status": "_status", "error_message": "_error", "processed_at": "_processed_at"}
+    replaced = [c for c in raw.columns if c in outcome_log.columns and c != "id"]
+    o = outcome_log.dropDuplicates(["id"]).select("id", F.struct(*replaced).alias("_new"))
     return raw.join(o, "id", "left").select(
-        *[
-            F.when(handled, F.col(replaced[c])).otherwise(F.col(c)).alias(c) if c in replaced else F.col(c)
-            for c in raw.columns
-        ]
+        *[F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in replaced else F.col(c) for c in raw.columns]
     )
 
 

@@ -97,7 +97,7 @@ def _entity_error(spec: EntitySpec) -> Column:
     )
 
 
-def _steps(specs: tuple[EntitySpec, ...]) -> list[list]:
+def _steps(specs: tuple[EntitySpec, ...], time_from_data: bool) -> list[list]:
     """The projections of ``validate``, in order; each is a list of columns.
 
     They refer to columns by name only, so one set serves every input.
@@ -105,6 +105,9 @@ def _steps(specs: tuple[EntitySpec, ...]) -> list[list]:
     names = list(dict.fromkeys(f.name for spec in specs for f in spec.fields))
     event_id, event_type = F.col("event_id"), F.col("event_type")
     v, data = F.col("_v"), F.col("_data")
+    event_time = J.get(v, "$.event_timestamp")
+    if time_from_data:
+        event_time = F.when(J.truthy(event_time), event_time).otherwise(J.get(v, "$.data.created_at"))
     steps = [
         # 1. Parse the payload (twice when it is an encoded JSON string).
         [*RAW_COLUMNS, J.parse("payload").alias("_p")],
@@ -114,7 +117,7 @@ def _steps(specs: tuple[EntitySpec, ...]) -> list[list]:
             *RAW_COLUMNS,
             J.is_object(v).alias("_payload_is_object"),
             J.get(v, "$.data").alias("_data"),
-            J.get(v, "$.event_timestamp").alias("_ts"),
+            event_time.alias("_ts"),
         ],
         # 3. Business fields of the data object as JSON values, and the event time's type.
         [
@@ -145,7 +148,7 @@ def _steps(specs: tuple[EntitySpec, ...]) -> list[list]:
         ]
     )
     # 6. Routing and the first error.
-    routed = entity_of(event_type)
+    routed = entity_of(event_type, specs)
     header_error = _first(
         [
             (event_id.isNull() | (event_id == ""), F.lit("event_id is missing")),
@@ -192,20 +195,21 @@ def _steps(specs: tuple[EntitySpec, ...]) -> list[list]:
 _STEP_CACHE: dict[tuple, tuple] = {}
 
 
-def validate(raw: DataFrame, specs: tuple[EntitySpec, ...] = SPECS) -> DataFrame:
+def validate(raw: DataFrame, specs: tuple[EntitySpec, ...] = SPECS, time_from_data: bool = False) -> DataFrame:
     """Validate raw rows.
 
     Returns the raw columns plus ``entity`` (null only when rules 1 to 3 fail),
     ``error_message`` (null for a valid event) and one struct column per entity
     (named after the entity) holding the typed stage columns of valid events.
+    With ``time_from_data``, the data's ``created_at`` stands in for a missing event time.
 
     The work is laid out as successive projections so that the payload is
     parsed once and every field is looked up once per row.
     """
     jvm = raw.sparkSession.sparkContext._jvm
-    key = (id(jvm), *(id(s) for s in specs))
+    key = (id(jvm), time_from_data, *(id(s) for s in specs))
     if key not in _STEP_CACHE:
-        _STEP_CACHE[key] = (jvm, specs, _steps(specs))
+        _STEP_CACHE[key] = (jvm, specs, _steps(specs, time_from_data))
     out = raw
     for columns in _STEP_CACHE[key][-1]:
         out = out.select(*columns)

@@ -15,11 +15,13 @@ from ledgerline.plans.landing import run_landing
 from ledgerline.plans.staging import MERGE_AFTER, merge_due, run_staging
 from ledgerline.plans.state import PipelineState
 from ledgerline.session import configure, new_run_dir
-from ledgerline.sources.tables import RAW_SCHEMA, TOPIC_SCHEMA, conform, read_topic_log, table_path
-from ledgerline.specs import SPECS
+from ledgerline.sources.tables import RAW_SCHEMA, TOPIC_SCHEMA, WATERMARK_SCHEMA, conform, read_topic_log, table_path
+from ledgerline.specs import SPECS, EntitySpec
 from ledgerline.streaming.landing import LandingJob
 from ledgerline.streaming.staging import StagingJob
 
+BELOW_EVERY_ID = -(1 << 63)
+
 
 def run_together(state: PipelineState, times: int = 2) -> None:
     """Extraction of each source, landing and staging at the same time, each ``times`` times; then land and stage what is left.
@@ -57,15 +59,16 @@ def overlapping_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sent_messages(state)
 
 
-def empty_state(spark: SparkSession) -> PipelineState:
-    """A state whose raw and stage tables are empty."""
+def empty_state(spark: SparkSession, specs: tuple[EntitySpec, ...] = SPECS, sources_dir: str | None = None) -> PipelineState:
+    """A state whose topics, raw and stage tables are empty, with cursors below every id of the sources."""
     configure(spark)
-    root = new_run_dir(spark, "rebuild")
+    root = new_run_dir(spark, "empty")
     tables = f"{root}/_initial"
-    spark.createDataFrame([], RAW_SCHEMA).write.parquet(table_path(tables, "raw_events"))
-    for spec in SPECS:
-        spark.createDataFrame([], spec.stage_ddl).write.parquet(table_path(tables, spec.stage_name))
-    return PipelineState(spark, tables, root)
+    cursors = [(s.source_schema, s.source_table, s.id_column, BELOW_EVERY_ID, dt.datetime(1970, 1, 1)) for s in specs]
+    initial = {"topic_messages": ([], TOPIC_SCHEMA), "raw_events": ([], RAW_SCHEMA), "pipeline_watermark": (cursors, WATERMARK_SCHEMA)}
+    for name, (rows, schema) in (initial | {spec.stage_name: ([], spec.stage_ddl) for spec in specs}).items():
+        spark.createDataFrame(rows, schema).write.parquet(table_path(tables, name))
+    return PipelineState(spark, tables, root, specs=specs, sources_dir=sources_dir)
 
 
 def rebuild(state: PipelineState, messages: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from ledgerline.operators.ordering import dense_rank_by
 from ledgerline.plans.state import PipelineState
 from ledgerline.sources import snapshots
 from ledgerline.sources.tables import RAW_SCHEMA, conform, parquet_stream
-from ledgerline.specs import CREDIT, PAYMENTS, SPECS, TRANSACTIONS, EntitySpec
+from ledgerline.specs import CREDIT, PAYMENTS, TRANSACTIONS, EntitySpec
 from ledgerline.streaming.staging import StagingJob
 
 # Batch size of one scheduled staging run, as the project schedules it.
@@ -46,7 +46,7 @@ def run_staging(state: PipelineState, stream: DataFrame | None = None, checkpoin
     summary (processed, errors, total) over the outcome batches this run wrote.
     """
     log = state.raw_table.outcomes
-    job = job or StagingJob(state.spark, log.table_path)
+    job = job or StagingJob(state.spark, log.table_path, state.specs)
     with state.claim("staging"):
         before = log.last()[0]
         query = job.start(stream if stream is not None else raw_stream(state), checkpoint or f"{state.root}/_checkpoints/staging")
@@ -95,7 +95,7 @@ def stage_credit_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_upsert(spark, tables_dir, CREDIT)
 
 
-def _claimed(last: dict, low: int | None, high: int | None) -> dict:
+def carried_on(last: dict, low: int | None, high: int | None) -> dict:
     """What an entry carries on from the one before it, after a claim of all waiting ids from ``low`` to ``high``."""
     if low is None:
         return {key: last[key] for key in ("streams", "claimed", "below") if key in last}
@@ -112,10 +112,10 @@ def claim_batch(state: PipelineState, size: int = CLAIM_SIZE) -> DataFrame:
     log = state.raw_table.outcomes
     with state.claim("staging"):
         number, last = log.last()
-        written = log.write(staging.outcomes(state.raw_table.oldest(size), _now()), f"claim{number + 1}")
+        written = log.write(staging.outcomes(state.raw_table.oldest(size), _now(), state.specs), f"claim{number + 1}")
         batch = state.spark.read.parquet(f"{log.table_path}/{written['written']}")
         n, low, high = batch.agg(F.count("*"), F.min("id"), F.max("id")).collect()[0]
-        entry = {**_claimed(last, low, high), "rows": n, "ids": [low, high], **written}
+        entry = {**carried_on(last, low, high), "rows": n, "ids": [low, high], **written}
         log.add(entry, number)
         merge_due(state)
     return state.spark.read.parquet(log.folder(entry))
@@ -137,7 +137,7 @@ def drain(state: PipelineState, size: int = CLAIM_SIZE) -> DataFrame:
     raw = state.raw_table
     with state.claim("staging"):
         number, last = raw.outcomes.last()
-        checked = staging.outcomes(raw.waiting().where("processing_status = 'NEW'"), _now())
+        checked = staging.outcomes(raw.waiting().where("processing_status = 'NEW'"), _now(), state.specs)
         ranked = dense_rank_by(checked, "id", f"{state.root}/_work/drain{time.time_ns():020d}")
         in_runs = ranked.withColumn("run", (F.floor((F.col("rank") - 1) / size) + 1).cast("int"))
         report = in_runs.groupBy("run").agg(
@@ -149,7 +149,7 @@ def drain(state: PipelineState, size: int = CLAIM_SIZE) -> DataFrame:
         )
         written = raw.outcomes.write(ranked.drop("rank"), f"drain{number + 1}")
         for run in report.orderBy("run").toLocalIterator():  # one entry each
-            last = {**_claimed(last, run.first_id, run.last_id), "rows": run.total, "ids": [run.first_id, run.last_id], "shared": True, **written}
+            last = {**carried_on(last, run.first_id, run.last_id), "rows": run.total, "ids": [run.first_id, run.last_id], "shared": True, **written}
             raw.outcomes.add(last, number)
             number += 1
         merge_due(state)
@@ -171,10 +171,10 @@ def merge_outcomes(state: PipelineState) -> DataFrame:
     raw = state.raw_table
     with state.claim("staging"):
         rows = []
-        entries = {spec.entity: raw.outcomes.since(state.stage_table(spec).merged()) for spec in SPECS}
+        entries = {spec.entity: raw.outcomes.since(state.stage_table(spec).merged()) for spec in state.specs}
         batches, written, (changed, rewritten) = raw.unmerged(), state.write_stages(), raw.merge()
     rows.append(("raw_events", batches, raw.current().count(), rewritten, changed))
-    for spec in SPECS:
+    for spec in state.specs:
         log = raw.outcomes.read(entries[spec.entity])
         ids = 0 if log is None else staging.changes(log, spec).select(spec.id_column).distinct().count()
         names = [str(number) for number, entry in entries[spec.entity] if entry["rows"]]

@@ -35,6 +35,9 @@ class PipelineState:
     # Optional reader of the source tables (for instance a JdbcSource); Parquet files otherwise.
     source_reader: object = None
     rows_per_range: int = ROWS_PER_RANGE
+    specs: tuple[EntitySpec, ...] = SPECS
+    # Folder of the source tables, if not ``tables_dir``.
+    sources_dir: str | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, tables_dir: str, label: str) -> "PipelineState":
@@ -47,7 +50,7 @@ class PipelineState:
     def source(self, spec: EntitySpec) -> DataFrame:
         if self.source_reader is not None:
             return self.source_reader.table(spec)
-        return read_table(self.spark, self.tables_dir, spec.source_name)
+        return read_table(self.spark, self.sources_dir or self.tables_dir, spec.source_name)
 
     def source_rows_above(self, spec: EntitySpec, bounds) -> DataFrame:
         """Source rows a run publishes: ``previous_watermark < id <= max_id``."""
@@ -89,13 +92,13 @@ class PipelineState:
         outcomes = log.read(log.since(table.merged()))
         return table.read() if outcomes is None else staging.apply(table.read(), outcomes, spec)
 
-    def write_stages(self, specs: tuple[EntitySpec, ...] = SPECS) -> dict[str, int]:
+    def write_stages(self, specs: tuple[EntitySpec, ...] | None = None) -> dict[str, int]:
         """Merge new outcomes into the stage tables; returns the number of rows written by entity.
 
         Only outcomes that a table lacks are read, and only ranges of ids that they touch. The tables are
         independent and are written concurrently.
         """
-        log = self.raw_table.outcomes
+        log, specs = self.raw_table.outcomes, specs or self.specs
 
         def merge(spec: EntitySpec) -> int:
             table = self.stage_table(spec)

@@ -25,7 +25,8 @@ class Field:
         long     JSON integer, number (fraction dropped), true/false or integer text
         money    number or decimal text, DECIMAL(precision, 2), rounded half away from zero
         integer  number rounded half away from zero, or integer text (INT)
-        text     string (numbers and booleans as their JSON text), at most ``width`` characters
+        text     string (numbers and booleans as their JSON text), at most ``width`` characters without
+                 trailing spaces; without a ``width``, text of any length is kept exactly
         date     'YYYY-MM-DD' text of a real calendar date
     """
 
@@ -64,6 +65,9 @@ class EntitySpec:
     default_status: str = ""
     date_column: str | None = None
     amount_column: str = "amount"
+    time_column: str = "created_at"  # source column that gives the event time
+    audit_columns: tuple[str, ...] = ("created_at", "updated_at")  # source columns after the business columns
+    file_name: str | None = None  # name of the source table in a table folder, if not schema_table
 
     @property
     def topic(self) -> str:
@@ -72,7 +76,7 @@ class EntitySpec:
     @property
     def source_name(self) -> str:
         """File name of the source table in a table folder."""
-        return f"{self.source_schema}_{self.source_table}"
+        return self.file_name or f"{self.source_schema}_{self.source_table}"
 
     @property
     def stage_name(self) -> str:
@@ -80,7 +84,7 @@ class EntitySpec:
 
     @property
     def source_columns(self) -> list[str]:
-        return [f.name for f in self.fields] + ["created_at", "updated_at"]
+        return [f.name for f in self.fields] + list(self.audit_columns)
 
     @property
     def stage_columns(self) -> list[str]:
@@ -99,8 +103,9 @@ class EntitySpec:
         return [f.name for f in self.fields if f.name != self.id_column]
 
     def event_type(self, status: Column) -> Column:
-        """Event type published for a source row with the given status."""
-        return _EVENT_TYPE_RULES[self.entity](status)
+        """Event type published for a source row with the given status; the first of its types if no rule says otherwise."""
+        rule = _EVENT_TYPE_RULES.get(self.entity)
+        return rule(status) if rule else F.lit(self.event_types[0])
 
 
 # Columns every stage table has after its business columns.
@@ -211,10 +216,10 @@ SPECS: tuple[EntitySpec, ...] = (TRANSACTIONS, PAYMENTS, CREDIT)
 SPECS_BY_ENTITY = {s.entity: s for s in SPECS}
 
 
-def entity_of(event_type: Column) -> Column:
+def entity_of(event_type: Column, specs: tuple[EntitySpec, ...] = SPECS) -> Column:
     """Entity an event type routes to, or null for any other type."""
     expr = None
-    for spec in SPECS:
+    for spec in specs:
         cond = event_type.isin(*spec.event_types)
         expr = F.when(cond, spec.entity) if expr is None else expr.when(cond, spec.entity)
     return expr

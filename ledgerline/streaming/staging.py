@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators import staging
 from ledgerline.operators.validate import pending
+from ledgerline.specs import SPECS, EntitySpec
 from ledgerline.streaming.batches import BatchLog, start_batches
 
 
@@ -29,6 +30,7 @@ class OutcomeLog(BatchLog):
 
     An entry names its batch's folder, its number of ``rows`` and the range of their ``ids``; several entries may share a
     folder, each with a range of its own. ``claimed`` is the range of ids that runs outside the stream have handled.
+    The entry of a repair also names the folder of the ``repairs``: new headers and outcomes of events that had failed.
     """
 
     def read(self, entries: list[tuple[int, dict]]) -> DataFrame | None:
@@ -52,8 +54,9 @@ class OutcomeLog(BatchLog):
 
 
 class StagingJob:
-    def __init__(self, spark: SparkSession, outcomes_path: str):
+    def __init__(self, spark: SparkSession, outcomes_path: str, specs: tuple[EntitySpec, ...] = SPECS):
         self.spark = spark
+        self.specs = specs
         self.log = OutcomeLog(spark, outcomes_path)
         self.stream = ""
 
@@ -72,7 +75,7 @@ class StagingJob:
             done = self.log.read(self.log.since())
             rows = rows.join(done.where(F.col("id").between(low, high)).select("id"), "id", "left_anti")
             n, low, high = rows.agg(F.count("*"), F.min("id"), F.max("id")).collect()[0]
-        self.commit(staging.outcomes(rows, _now()).sortWithinPartitions("id"), number, {
+        self.commit(staging.outcomes(rows, _now(), self.specs).sortWithinPartitions("id"), number, {
             "streams": {**last.get("streams", {}), self.stream: batch_id}, "claimed": claimed, "rows": n, "ids": [low, high],
         })
 

@@ -22,6 +22,7 @@ TABLES = [
     "stage_credit",
     "publish_log",
     "staging_outcomes",
+    "orders",
 ]
 
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,7 @@ SHORTEST_TILE = 5
 COVERAGE = 0.5
 _FILTER_BITS = 24  # size of the table that is sent to the executors: 2 MB, whatever the benchmark's size
 _FIRST_LENGTH = 20  # run length that a search starts with
+_MATCHES = 1 << 20  # matching windows compared at a time, which bounds the memory of texts that repeat themselves
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -35,21 +36,21 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
     Returns one row per document and leaked item: both ids, ``text_hash`` (which
     tells documents of one id apart), ``item_words``, ``covered_words`` and
     ``coverage``. Words are compared without case (A-Z) and ASCII punctuation.
-    Repeated rows give one result. Items with fewer than ``shortest`` words, and
-    null or empty texts, match nothing; null ids are kept as they are.
+    Repeated rows give one result. Items with fewer than ``shortest`` words match only
+    as a whole. Null or empty texts match nothing; null ids are kept as they are.
     """
     items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).cast("string").alias("item_text"))
     items = items.distinct().withColumn("item_key", F.xxhash64("item", "item_text"))
     seeds = stored(_item_seeds(items, shortest), "benchmark-seeds")
     docs = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("doc_text"))
-    hits = stored(_documents_with_seeds(docs, _seed_filter(seeds), shortest), "seeded-documents")
+    short = seeds.where(F.col("item_words") < shortest).select("item_words").distinct().collect()  # one row per length
+    hits = stored(_documents_with_seeds(docs, _seed_filter(seeds), [shortest, *sorted(r[0] for r in short)]), "seeded-documents")
     hits = hits.withColumn("text_hash", F.xxhash64("doc_text")).withColumn("doc_key", F.xxhash64("id", "text_hash"))
-    # A tile of t words holds t - shortest + 1 seeds, so at least one for each ``shortest`` covered words.
     pairs = (
         hits.select("doc_key", F.explode("seeds").alias("seed")).distinct()
-        .join(seeds, "seed")
-        .groupBy("doc_key", "item_key").agg(F.count("*").alias("shared"), F.first("item_words").alias("words"))
-        .filter(F.col("shared") * shortest >= F.col("words") * coverage)
+        .join(_rare_seeds(seeds, hits, coverage, shortest), "seed")
+        .groupBy("doc_key", "item_key").agg(F.count("*").alias("shared"), F.first("needed").alias("needed"))
+        .filter(F.col("shared") >= F.col("needed"))
         .select("doc_key", "item_key")
     )
     texts = hits.drop("seeds").dropDuplicates(["doc_key"])
@@ -70,12 +71,12 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "
 
 
 def _item_seeds(items: DataFrame, shortest: int) -> DataFrame:
-    """A row for each run of ``shortest`` words of each item."""
+    """A row for each run of ``shortest`` words of each item; a shorter item is one run."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = word_hashes(text_bytes(batch.column(1)), punctuation=False)
-            runs = [shingles(w, shortest) if len(w) >= shortest else w.view(np.int64)[:0] for w in words]
+            runs = [shingles(w, shortest) for w in words]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(w) for w in words], pa.int64()), list_array(runs)],
                 ["item_key", "item_words", "seeds"],
@@ -85,6 +86,21 @@ def _item_seeds(items: DataFrame, shortest: int) -> DataFrame:
     return found.select("item_key", "item_words", F.explode("seeds").alias("seed"))
 
 
+def _rare_seeds(seeds: DataFrame, hits: DataFrame, coverage: float, shortest: int) -> DataFrame:
+    """The seeds that pair items with documents, and how many of them a pair must share.
+
+    A tile of t words holds t - shortest + 1 seeds, so at least one for each ``shortest`` covered words. Half as many
+    seeds as a leaked item must share are left out, those found in most documents; the rest must then hold the
+    other half. So a phrase that many documents and items have in common makes no pairs.
+    """
+    found = hits.select(F.explode("seeds").alias("seed")).groupBy("seed").agg(F.count("*").alias("found"))
+    must_share = F.ceil(F.col("item_words") * F.lit(coverage) / shortest - 1e-9)
+    left_out = F.floor(must_share / 2)
+    most_found_first = Window.partitionBy("item_key").orderBy(F.desc("found"), "seed")
+    ranked = seeds.join(found, "seed").withColumn("place", F.row_number().over(most_found_first))
+    return ranked.where(F.col("place") > left_out).select("seed", "item_key", F.greatest(must_share - left_out, F.lit(1)).alias("needed"))
+
+
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
     """Bit table of the seeds' hashes; a set bit means that a run may be a seed."""
     bits = np.zeros(1 << _FILTER_BITS, bool)
@@ -93,8 +109,8 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
     return np.packbits(bits)
 
 
-def _documents_with_seeds(docs: DataFrame, table: np.ndarray, shortest: int) -> DataFrame:
-    """Documents with runs that may be seeds, and those runs."""
+def _documents_with_seeds(docs: DataFrame, table: np.ndarray, lengths: list[int]) -> DataFrame:
+    """Documents with runs of these lengths that may be seeds, and those runs."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +118,7 @@ def _documents_with_seeds(docs: DataFrame, table: np.ndarray, shortest: int) ->
         for batch in slices(batches):
             found = []
             for words in word_hashes(text_bytes(batch.column(1)), punctuation=False):
-                runs = shingles(words, shortest)
+                runs = np.concatenate([shingles(words, length) for length in lengths])
                 found.append(np.unique(runs[bits[runs & ((1 << _FILTER_BITS) - 1)]]))
             keep = pa.array([len(f) > 0 for f in found], pa.bool_())
             columns = [*batch.columns, list_array(found)]
@@ -120,7 +136,7 @@ def _tiled(pairs: DataFrame, shortest: int) -> DataFrame:
         for batch in slices(batches, 100):
             docs = word_hashes(text_bytes(batch.column(3)), punctuation=False)
             items = word_hashes(text_bytes(batch.column(4)), punctuation=False)
-            covered = [sum(length for length, _, _ in tiles(i, d, shortest)) for i, d in zip(items, docs)]
+            covered = [sum(length for length, _, _ in tiles(i, d, min(shortest, max(len(i), 1)))) for i, d in zip(items, docs)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array([len(i) for i in items], pa.int64()), pa.array(covered, pa.int64())],
                 ["id", "text_hash", "item", "item_words", "covered_words"],
@@ -164,13 +180,26 @@ def _common_runs(one: np.ndarray, two: np.ndarray, free_one: np.ndarray, free_tw
     count = high - low
     if not count.sum():
         return []
-    j = np.repeat(at_two, count)
-    i = at_one[np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())]
-    order = np.lexsort((i, j - i))  # neighbours on a diagonal belong to one run
-    i, j = i[order], j[order]
-    first = np.flatnonzero(np.r_[True, (np.diff(i) != 1) | (np.diff(j) != 1)])
-    sizes = np.diff(np.r_[first, len(i)]) + length - 1
-    return sorted(zip(sizes.tolist(), i[first].tolist(), j[first].tolist()), key=lambda r: (-r[0], r[1], r[2]))
+    total = np.cumsum(count)
+    cuts = np.unique(np.searchsorted(total, np.arange(_MATCHES, total[-1], _MATCHES)) + 1)
+    pieces = []
+    for low, count, at_two in zip(np.split(low, cuts), np.split(count, cuts), np.split(at_two, cuts)):
+        j = np.repeat(at_two, count)
+        i = at_one[np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())]
+        pieces.append(_joined(i, j, np.ones(len(i), np.int64)))
+    i, j, windows = _joined(*map(np.concatenate, zip(*pieces)))
+    sizes = windows + length - 1
+    return sorted(zip(sizes.tolist(), i.tolist(), j.tolist()), key=lambda r: (-r[0], r[1], r[2]))
+
+
+def _joined(i: np.ndarray, j: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs from (i, j), so many windows long, with those joined that follow each other on a diagonal."""
+    if not len(i):
+        return i, j, windows
+    order = np.lexsort((i, j - i))
+    i, j, windows = i[order], j[order], windows[order]
+    first = np.flatnonzero(np.r_[True, (np.diff(i) != windows[:-1]) | (np.diff(j) != windows[:-1])])
+    return i[first], j[first], np.add.reduceat(windows, first)
 
 
 def _windows(words: np.ndarray, free: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -129,15 +129,18 @@ def staging_claim_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drain(state: PipelineState, size: int = CLAIM_SIZE) -> DataFrame:
     """Claim-and-stage runs of ``size`` events in id order until nothing is pending.
 
-    Pending rows are validated and ranked once (distributed, see
-    ``dense_rank_by``) and written as one table, sorted by id. Each run is then an entry of the outcome log
+    Pending rows are dealt out by id, validated once and written as one table, sorted by id. Their ids are
+    then ranked (distributed, see ``dense_rank_by``). Each run is an entry of the outcome log
     for its range of ids, so it is committed before the next starts, without a job of its own. Returns one row
     per run of this drain: run, first_id, last_id, processed, errors, total.
     """
     raw = state.raw_table
     with state.claim("staging"):
         number, last = raw.outcomes.last()
-        checked = staging.outcomes(raw.waiting().where("processing_status = 'NEW'"), _now(), state.specs)
+        # Dealt out before validation: Spark computes what it deals by range twice, and new events lie together in few files.
+        waiting = raw.waiting().where("processing_status = 'NEW'").repartitionByRange("id").sortWithinPartitions("id")
+        written = raw.outcomes.write(staging.outcomes(waiting, _now(), state.specs), f"drain{number + 1}")
+        checked = state.spark.read.parquet(f"{raw.outcomes.table_path}/{written['written']}").select("id", "error_message")
         ranked = dense_rank_by(checked, "id", f"{state.root}/_work/drain{time.time_ns():020d}")
         in_runs = ranked.withColumn("run", (F.floor((F.col("rank") - 1) / size) + 1).cast("int"))
         report = in_runs.groupBy("run").agg(
@@ -147,7 +150,6 @@ def drain(state: PipelineState, size: int = CLAIM_SIZE) -> DataFrame:
             F.count_if(F.col("error_message").isNotNull()).cast("bigint").alias("errors"),
             F.count(F.lit(1)).cast("bigint").alias("total"),
         )
-        written = raw.outcomes.write(ranked.drop("rank"), f"drain{number + 1}")
         for run in report.orderBy("run").toLocalIterator():  # one entry each
             last = {**carried_on(last, run.first_id, run.last_id), "rows": run.total, "ids": [run.first_id, run.last_id], "shared": True, **written}
             raw.outcomes.add(last, number)

@@ -9,8 +9,10 @@ import json
 from pyspark.sql import functions as F
 
 from ledgerline.operators import staging
+from ledgerline.operators.ordering import dense_rank_by
 from ledgerline.plans.staging import claim_batch, drain, run_staging
 from ledgerline.plans.state import PipelineState
+from ledgerline.sources.snapshots import file_system
 from ledgerline.sources.tables import RAW_SCHEMA, conform, parquet_stream
 from ledgerline.specs import CREDIT, SPECS, TRANSACTIONS
 from tests.helpers import tables_dir
@@ -112,6 +114,29 @@ def test_drain_in_runs_of_100_equals_one_run(spark):
         assert x.count() == y.count() and x.exceptAll(y).count() == 0
 
 
+def test_drain_validates_once_and_commits_runs_without_calls_to_the_file_system_each(spark, monkeypatch):
+    ranked, calls = [], []
+
+    def rank(rows, *args):
+        ranked.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return dense_rank_by(rows, *args)
+
+    def counted(*args):
+        calls.append(args)
+        return file_system(*args)
+
+    monkeypatch.setattr("ledgerline.plans.staging.dense_rank_by", rank)
+    for module in ("sources.commits", "streaming.batches"):
+        monkeypatch.setattr(f"ledgerline.{module}.file_system", counted)
+    runs, needed = [], []
+    for size in (10, 1):
+        calls.clear()
+        runs.append(drain(PipelineState.fresh(spark, tables_dir("sf0.001"), "test-drain-calls"), size).count())
+        needed.append(len(calls))
+    assert "payload" not in "".join(ranked)  # dealing rows out by range computes them twice
+    assert runs[1] > runs[0] and needed[1] - needed[0] < runs[1] - runs[0]
+
+
 def test_claim_takes_the_oldest_pending_events_and_reports_the_run(spark):
     folder = tables_dir("sf0.001")
     state = PipelineState.fresh(spark, folder, "test-claim")
